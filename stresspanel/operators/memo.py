@@ -1,0 +1,36 @@
+"""Per-session reuse of fitted models.
+
+A fitted model depends only on its input files and parameters.  Jobs that
+need the same model in one session fit it once; the key includes the input
+files' names, sizes and modification times, so changed input refits.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+_CACHE: dict[tuple, Any] = {}
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> tuple:
+    files = sorted(spark.read.parquet(path).inputFiles())
+    stamp = []
+    for f in files:
+        local = f.removeprefix("file:")
+        if os.path.exists(local):
+            st = os.stat(local)
+            stamp.append((f, st.st_size, st.st_mtime_ns))
+        else:
+            stamp.append((f,))
+    return tuple(stamp)
+
+
+def memoized(spark: SparkSession, kind: str, path: str, params: dict, build: Callable[[], Any]) -> Any:
+    key = (spark.sparkContext.applicationId, kind, input_fingerprint(spark, path), tuple(sorted(params.items())))
+    if key not in _CACHE:
+        _CACHE[key] = build()
+    return _CACHE[key]
