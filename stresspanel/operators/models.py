@@ -97,7 +97,7 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, scales: Seq
     if pos == 0 or pos == n:
         intercept = math.inf if pos == n else -math.inf
         return LinearFit("logistic", features, list(scales), [0.0] * len(features), intercept, int(n))
-    data = _assembled(df, features, scales, label).persist()
+    data = fit_partitions(_assembled(df, features, scales, label), n).persist()
     lr = LogisticRegression(featuresCol="_features", labelCol="_y", family="binomial", regParam=1.0 / (c * n),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=max_iter, tol=tol)
@@ -135,6 +135,18 @@ def fit_ridge(df: DataFrame, features: Sequence[str], label: str, scales: Sequen
                      float(model.intercept), int(n))
 
 
+# Rows per partition of the data an iterative fit passes over.  Each L-BFGS
+# iteration is one Spark job, so tiny inputs run in few tasks and large ones
+# keep one task per chunk of this size.
+FIT_ROWS_PER_PARTITION = 500_000
+
+
+def fit_partitions(df: DataFrame, n_rows: int) -> DataFrame:
+    """``df`` coalesced to about one partition per ``FIT_ROWS_PER_PARTITION`` rows."""
+    want = max(1, -(-int(n_rows) // FIT_ROWS_PER_PARTITION))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+
+
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> Column:
     """True where every column in ``cols`` is present."""
     cond = F.lit(True)

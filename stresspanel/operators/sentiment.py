@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from stresspanel.functions.cleaning import strip_to_null
 from stresspanel.functions.text import english_stop_words, with_terms
+from stresspanel.operators.models import fit_partitions
 
 MIN_DF = 2
 MAX_FEATURES = 50_000
@@ -161,7 +162,7 @@ def fit_sentiment(clean: DataFrame, stop_words: Sequence[str] | None = None, min
     featurize = PipelineModel([cv, scale, norm])
     labelled = with_terms(clean, "text", "_terms", stop)
     labelled = labelled.withColumn("label_idx", (F.array_position(F.lit(classes), F.col("label")) - 1).cast("double"))
-    train = featurize.transform(labelled).select("features", "label_idx").persist()
+    train = fit_partitions(featurize.transform(labelled).select("features", "label_idx"), n_docs).persist()
     lr = LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
                             regParam=1.0 / n_docs, elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=tol)

@@ -185,3 +185,50 @@ def headline_feed_quality(spark: SparkSession, data_dir: str, late_days: int = 3
     return per_day.join(distinct_rows, "ingest_day").select(
         "ingest_day", "rows", "ids", "redeliveries", (F.col("rows") - F.col("_distinct")).alias("exact_copies"),
         "null_or_empty_title", "bad_date", "late")
+
+
+def latest_headlines(spark: SparkSession, data_dir: str, keywords: Sequence[str] = POLICY_KEYWORDS) -> DataFrame:
+    """Latest delivery per headline: policy flag, UTC year and ticker of every row, title of policy rows."""
+    rows = scan_headlines(spark, data_dir, ["headline_id", "title", "date", "stock", "ingested_at"])
+    is_policy = contains_any("title", keywords)
+    rows = rows.select("headline_id", "ingested_at", is_policy.alias("is_policy"),
+                       utc_year(published_at("date")).alias("YEAR"), "stock",
+                       F.when(is_policy, F.col("title")).alias("title"))
+    return latest_delivery(rows)
+
+
+def state_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year: headlines of the state's tickers, policy share and policy tone."""
+    from stresspanel.operators.joins import broadcast_if_bounded
+    from stresspanel.sources.tables import scan_listings
+    lo, hi = news_window(spark, data_dir)
+    latest = latest_headlines(spark, data_dir).filter(F.col("YEAR").between(lo, hi))
+    listings = scan_listings(spark, data_dir).filter(F.col("STNAME").isNotNull()).select("stock", "STNAME")
+    mapped = latest.join(broadcast_if_bounded(listings), "stock", "inner")
+    model = train_classifier(spark, data_dir)
+    policy = mapped.filter(F.col("is_policy")).select("headline_id", "YEAR", "STNAME", "title")
+    scored = model.polarity(policy, "title").select("headline_id", "p_negative", "sent_score")
+    rows = mapped.select("headline_id", "YEAR", "STNAME", "is_policy").join(scored, "headline_id", "left")
+    agg = rows.groupBy("STNAME", "YEAR").agg(
+        F.count(F.lit(1)).alias("all_count"),
+        F.sum(F.col("is_policy").cast("long")).alias("news_count"),
+        F.avg("sent_score").alias("sent_mean"),
+        F.avg("p_negative").alias("sent_neg_share"),
+    )
+    return agg.select("STNAME", F.col("YEAR").cast("int").alias("YEAR"), "all_count", "news_count",
+                      (F.col("news_count") / F.col("all_count")).alias("policy_news_share"),
+                      "sent_mean", "sent_neg_share")
+
+
+def sector_year_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policy-news tone per listed sector and year."""
+    from stresspanel.operators.joins import broadcast_if_bounded
+    from stresspanel.sources.tables import scan_listings
+    policy = policy_headline_filter(spark, data_dir)
+    listings = scan_listings(spark, data_dir).filter(F.col("sector").isNotNull()).select("stock", "sector")
+    mapped = policy.join(broadcast_if_bounded(listings), "stock", "inner")
+    scored = train_classifier(spark, data_dir).polarity(mapped.select("headline_id", "YEAR", "sector", "title"),
+                                                        "title")
+    return scored.groupBy("sector", "YEAR").agg(
+        F.count(F.lit(1)).alias("news_count"), F.avg("sent_score").alias("sent_mean"),
+        F.avg("p_negative").alias("sent_neg_share"))

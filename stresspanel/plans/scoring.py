@@ -147,3 +147,20 @@ def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
 def scored_state_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored panel, built and written once per run, read back from its table."""
     return build_scored_state_panel(spark, data_dir)
+
+
+def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and population deviation of each fundamental feature over labelled panel rows."""
+    from stresspanel.operators.quantiles import exact_medians
+    panel = build_state_panel(spark, data_dir)
+    feats = present(panel, FUNDAMENTAL_FEATURES)
+    rows = panel.filter(F.col("bad_year").isNotNull() & F.col("severity").isNotNull()).persist()
+    medians = exact_medians(rows, feats)
+    devs = rows.agg(*[F.stddev_pop(F.col(f)).alias(f) for f in feats]).first() if feats else None
+    out = []
+    for f in feats:
+        n, med = medians[f]
+        sd = devs[f] if n else None
+        scale = None if sd is None else (1.0 if sd == 0 else float(sd))
+        out.append((f, int(n), med, sd, scale))
+    return spark.createDataFrame(out, "feature string, n bigint, median double, stddev double, scale double")

@@ -1,0 +1,39 @@
+"""Per-key state functions run in Python workers by ``applyInPandasWithState``.
+
+They are shipped to the workers by value, so the workers need pandas but
+not this package.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+
+def latest_contribution(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit -old/+new contributions when a newer delivery of one headline arrives."""
+    best = None
+    for pdf in frames:
+        if len(pdf) == 0:
+            continue
+        row = pdf.loc[pdf["ts"].idxmax()]
+        if best is None or row["ts"] > best["ts"]:
+            best = row
+    if best is None:
+        return
+    old = state.get if state.exists else None
+    if old is not None and int(best["ts"]) <= old[0]:
+        return
+    out = []
+    if old is not None and old[1] is not None:
+        out.append((old[1], -1, -old[2], -old[3]))
+    year = None if pd.isna(best["YEAR"]) else int(best["YEAR"])
+    s = float(best["s"]) if not pd.isna(best["s"]) else 0.0
+    neg = float(best["neg"]) if not pd.isna(best["neg"]) else 0.0
+    if year is not None:
+        out.append((year, 1, s, neg))
+    state.update((int(best["ts"]), year, s, neg))
+    if out:
+        yield pd.DataFrame(out, columns=["YEAR", "n", "s", "neg"])
