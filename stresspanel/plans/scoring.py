@@ -140,8 +140,14 @@ def build_scored_state_panel(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a scored panel CSV with its declared schema."""
-    return spark.read.schema(SCORED_SCHEMA).option("header", True).option("escape", '"').csv(path)
+    """Read a scored panel CSV: text columns by header name, cast to the declared types.
+
+    Columns the panel did not have (optional inputs) are simply absent.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    types = {f.name: f.dataType for f in SCORED_SCHEMA.fields}
+    cols = [F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in raw.columns]
+    return raw.select(*cols)
 
 
 def scored_state_panel(spark: SparkSession, data_dir: str) -> DataFrame:
