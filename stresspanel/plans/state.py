@@ -166,8 +166,14 @@ def news_window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_window(spark: SparkSession, data_dir: str) -> tuple[int, int]:
-    """``news_window_bounds`` as two integers (a one-row aggregate)."""
-    row = news_window_bounds(spark, data_dir).first()
+    """``news_window_bounds`` as two integers.
+
+    The panel keeps one row per cleaned key, so its last year is the last
+    year of the cleaned rows: a narrow scan and a one-row aggregate, without
+    the panel's shuffle and windows.
+    """
+    cleaned = clean_fundamentals(scan_state_summary(spark, data_dir), STATE)
+    row = news_window_bounds_of(cleaned).first()
     return int(row["lo"]), int(row["hi"])
 
 
