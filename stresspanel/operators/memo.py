@@ -29,8 +29,11 @@ def input_fingerprint(spark: SparkSession, path: str) -> tuple:
     return tuple(stamp)
 
 
-def memoized(spark: SparkSession, kind: str, path: str, params: dict, build: Callable[[], Any]) -> Any:
-    key = (spark.sparkContext.applicationId, kind, input_fingerprint(spark, path), tuple(sorted(params.items())))
+def memoized(spark: SparkSession, kind: str, path: str | tuple[str, ...], params: dict,
+             build: Callable[[], Any]) -> Any:
+    paths = (path,) if isinstance(path, str) else tuple(path)
+    stamp = tuple(input_fingerprint(spark, p) for p in paths)
+    key = (spark.sparkContext.applicationId, kind, stamp, tuple(sorted(params.items())))
     if key not in _CACHE:
         _CACHE[key] = build()
     return _CACHE[key]

@@ -161,30 +161,36 @@ def ticker_year_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_feed_quality(spark: SparkSession, data_dir: str, late_days: int = 3) -> DataFrame:
-    """Daily data-quality report of the feed by UTC arrival date."""
-    rows = scan_headlines(spark, data_dir)
-    first = rows.groupBy("headline_id").agg(F.min("ingested_at").alias("_first"))
+    """Daily data-quality report of the feed by UTC arrival date.
+
+    Every per-row flag that needs other rows (re-delivery, exact copy, first
+    row of an id that day) compares rows of one headline_id only, so the feed
+    is shuffled once by headline_id and all windows run inside that
+    partitioning; the per-day totals then aggregate partially.
+    """
+    rows = scan_headlines(spark, data_dir).repartition("headline_id")
+    day = utc_date(F.col("ingested_at"))
+    rows = rows.withColumn("ingest_day", day)
+    by_id = Window.partitionBy("headline_id")
+    same_row = Window.partitionBy("headline_id", "ingested_at", "title", "date", "stock").orderBy("ingest_day")
+    id_day = Window.partitionBy("headline_id", "ingest_day").orderBy("ingested_at")
     pub = published_at("date")
-    marked = rows.join(first, "headline_id").select(
-        utc_date(F.col("ingested_at")).alias("ingest_day"), "headline_id", "title", "date", "stock", "ingested_at",
-        (F.col("ingested_at") > F.col("_first")).alias("redelivery"),
+    marked = rows.select(
+        "ingest_day",
+        (F.col("ingested_at") > F.min("ingested_at").over(by_id)).alias("redelivery"),
+        (F.row_number().over(same_row) > 1).alias("copy"),
+        (F.row_number().over(id_day) == 1).alias("first_of_day"),
         (F.col("title").isNull() | (strip_edges("title") == "")).alias("bad_title"),
         pub.isNull().alias("bad_date"),
         (pub.isNotNull() & (F.col("ingested_at") > pub + F.expr(f"INTERVAL {int(late_days)} DAYS"))).alias("late"),
     )
-    per_day = marked.groupBy("ingest_day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("headline_id").alias("ids"),
-        F.sum(F.col("redelivery").cast("long")).alias("redeliveries"),
-        F.sum(F.col("bad_title").cast("long")).alias("null_or_empty_title"),
-        F.sum(F.col("bad_date").cast("long")).alias("bad_date"),
-        F.sum(F.col("late").cast("long")).alias("late"),
-    )
-    distinct_rows = rows.distinct().groupBy(utc_date(F.col("ingested_at")).alias("ingest_day")) \
-        .agg(F.count(F.lit(1)).alias("_distinct"))
-    return per_day.join(distinct_rows, "ingest_day").select(
-        "ingest_day", "rows", "ids", "redeliveries", (F.col("rows") - F.col("_distinct")).alias("exact_copies"),
-        "null_or_empty_title", "bad_date", "late")
+    def flag(c: str):
+        return F.sum(F.col(c).cast("long"))
+
+    return marked.groupBy("ingest_day").agg(
+        F.count(F.lit(1)).alias("rows"), flag("first_of_day").alias("ids"), flag("redelivery").alias("redeliveries"),
+        flag("copy").alias("exact_copies"), flag("bad_title").alias("null_or_empty_title"),
+        flag("bad_date").alias("bad_date"), flag("late").alias("late"))
 
 
 def latest_headlines(spark: SparkSession, data_dir: str, keywords: Sequence[str] = POLICY_KEYWORDS) -> DataFrame:

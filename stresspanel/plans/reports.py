@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stresspanel.operators.joins import broadcast_if_bounded
 from stresspanel.operators.regression import sensitivity_columns
 from stresspanel.plans.news import headline_sentiment_index
-from stresspanel.plans.scoring import build_scored_state_panel, panel_with_index
+from stresspanel.plans.scoring import panel_with_index, scored_state_panel
 from stresspanel.plans.state import REPORT_WINDOW, build_state_panel, sensitivity_of
 from stresspanel.plans.views import regions_stripped
 
@@ -68,7 +68,7 @@ def lead_lag_sentiment_correlation(spark: SparkSession, data_dir: str, horizons:
 
 def exposure_weighted_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stress score weighted by the state's share of national assets among mapped states that year."""
-    scored = build_scored_state_panel(spark, data_dir)
+    scored = scored_state_panel(spark, data_dir)
     names = regions_stripped(spark, data_dir).select(F.col("NAME").alias("STNAME"), F.lit(True).alias("_mapped"))
     joined = scored.join(broadcast_if_bounded(names.distinct()), "STNAME", "left")
     mapped = F.coalesce(F.col("_mapped"), F.lit(False))

@@ -12,7 +12,9 @@ from stresspanel.operators.models import LinearFit, complete_rows, fit_logistic,
 from stresspanel.plans.news import headline_sentiment_index
 from stresspanel.plans.state import build_state_panel
 from stresspanel.session import scratch_path
+from stresspanel.operators.memo import memoized
 from stresspanel.sources.sinks import sink_csv, sink_parquet
+from stresspanel.sources.tables import table_path
 
 FUNDAMENTAL_FEATURES = ("ROA_L1", "DROA_L1", "DASSET", "DDEP", "DBANKS", "NIM")
 SENTIMENT_FEATURES = ("sent_mean", "sent_neg_share", "news_count")
@@ -150,9 +152,26 @@ def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols)
 
 
+SCORED_INPUTS = ("state_summary", "headlines", "labelled_phrases")
+
+
+def scored_panel_folder(spark: SparkSession, data_dir: str) -> str:
+    """Folder of a scored panel written from the current inputs in this session.
+
+    The end-to-end build runs once per session and input; later jobs read
+    its table (or CSV) instead of refitting the models.
+    """
+    def build() -> str:
+        out_dir = scratch_path(spark, "scored-state-panel")
+        write_scored_panel(score_state_panel(spark, data_dir), out_dir)
+        return out_dir
+    paths = tuple(table_path(data_dir, t) for t in SCORED_INPUTS)
+    return memoized(spark, "scored-state-panel", paths, {}, build)
+
+
 def scored_state_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored panel, built and written once per run, read back from its table."""
-    return build_scored_state_panel(spark, data_dir)
+    """The scored panel as stored by the session's end-to-end build."""
+    return spark.read.parquet(f"{scored_panel_folder(spark, data_dir)}/scored_panel.parquet")
 
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:

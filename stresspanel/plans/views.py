@@ -10,7 +10,7 @@ from stresspanel.operators.geo import area_centroid, boundary_stats
 from stresspanel.operators.joins import broadcast_if_bounded
 from stresspanel.operators.models import complete_rows
 from stresspanel.plans.news import policy_news_volume
-from stresspanel.plans.scoring import SCORE_FEATURES, TARGETS, build_scored_state_panel, present
+from stresspanel.plans.scoring import SCORE_FEATURES, TARGETS, present, scored_state_panel
 from stresspanel.plans.state import REPORT_WINDOW, build_state_panel
 from stresspanel.sources.tables import scan_regions
 
@@ -55,7 +55,7 @@ def _default_year(scored: DataFrame, year: int | None) -> int | None:
 
 def explore_scatter(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """State-years with both news negativity and ROA change; optionally the five years up to ``year``."""
-    scored = build_scored_state_panel(spark, data_dir)
+    scored = scored_state_panel(spark, data_dir)
     rows = scored.filter(F.col("sent_neg_share").isNotNull() & F.col("DROA").isNotNull())
     if year is not None:
         rows = rows.filter(F.col("YEAR").between(year - 5, year))
@@ -64,7 +64,7 @@ def explore_scatter(spark: SparkSession, data_dir: str, year: int | None = None)
 
 def explore_sentiment_trend(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Long-form yearly sent_mean and sent_neg_share for the ten years up to ``year``."""
-    scored = build_scored_state_panel(spark, data_dir).persist()
+    scored = scored_state_panel(spark, data_dir).persist()
     year = _default_year(scored, year)
     index = scored.filter(F.col("YEAR").isNotNull()) \
         .select("YEAR", "sent_mean", "sent_neg_share", "news_count").distinct()
@@ -78,7 +78,7 @@ def explore_region_map(spark: SparkSession, data_dir: str, year: int | None = No
                        metric: str = "StressScore") -> DataFrame:
     """Every region with one metric of one year; regions without a matching state keep NULL."""
     metric = metric if metric in MAP_METRICS else "StressScore"
-    scored = build_scored_state_panel(spark, data_dir).persist()
+    scored = scored_state_panel(spark, data_dir).persist()
     year = _default_year(scored, year)
     values = scored.filter(F.col("YEAR") == F.lit(year)) \
         .select(F.col("STNAME").alias("NAME"), F.col(metric).cast("double").alias("value"))
@@ -88,7 +88,7 @@ def explore_region_map(spark: SparkSession, data_dir: str, year: int | None = No
 
 def explore_state_ranking(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """All states of one year ranked by stress score, highest first, unscored last."""
-    scored = build_scored_state_panel(spark, data_dir).persist()
+    scored = scored_state_panel(spark, data_dir).persist()
     year = _default_year(scored, year)
     rows = scored.filter(F.col("YEAR") == F.lit(year)).select(*RANKING_COLUMNS)
     w = Window.partitionBy("YEAR").orderBy(F.desc_nulls_last("StressScore"), F.asc("STNAME"))
