@@ -37,3 +37,11 @@ def memoized(spark: SparkSession, kind: str, path: str | tuple[str, ...], params
     if key not in _CACHE:
         _CACHE[key] = build()
     return _CACHE[key]
+
+
+def remember(spark: SparkSession, kind: str, path: str | tuple[str, ...], params: dict, value: Any) -> Any:
+    """Store ``value`` as the memoized result for these inputs and parameters."""
+    paths = (path,) if isinstance(path, str) else tuple(path)
+    stamp = tuple(input_fingerprint(spark, p) for p in paths)
+    _CACHE[(spark.sparkContext.applicationId, kind, stamp, tuple(sorted(params.items())))] = value
+    return value

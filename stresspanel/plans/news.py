@@ -123,9 +123,21 @@ def sentiment_index_of(scored: DataFrame) -> DataFrame:
 
 
 def headline_sentiment_index(spark: SparkSession, data_dir: str, model: SentimentModel | None = None) -> DataFrame:
-    """Yearly tone index of policy headlines inside the news window."""
-    model = model or train_classifier(spark, data_dir)
-    return sentiment_index_of(score_headlines(policy_headline_filter(spark, data_dir), model))
+    """Yearly tone index of policy headlines inside the news window.
+
+    With the session's classifier the index (one row per year of the news
+    window) is computed once per session and input and kept cached.
+    """
+    if model is not None:
+        return sentiment_index_of(score_headlines(policy_headline_filter(spark, data_dir), model))
+
+    def build() -> DataFrame:
+        index = sentiment_index_of(score_headlines(policy_headline_filter(spark, data_dir),
+                                                   train_classifier(spark, data_dir))).persist()
+        index.count()
+        return index
+    paths = tuple(table_path(data_dir, t) for t in ("state_summary", "headlines", "labelled_phrases"))
+    return memoized(spark, "sentiment-index", paths, {}, build)
 
 
 def policy_news_volume(spark: SparkSession, data_dir: str) -> DataFrame:

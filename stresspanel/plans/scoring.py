@@ -12,7 +12,7 @@ from stresspanel.operators.models import LinearFit, complete_rows, fit_logistic,
 from stresspanel.plans.news import headline_sentiment_index
 from stresspanel.plans.state import build_state_panel
 from stresspanel.session import scratch_path
-from stresspanel.operators.memo import memoized
+from stresspanel.operators.memo import memoized, remember
 from stresspanel.sources.sinks import sink_csv, sink_parquet
 from stresspanel.sources.tables import table_path
 
@@ -138,6 +138,8 @@ def build_scored_state_panel(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = out_dir or scratch_path(spark, "scored-state-panel")
     scored = score_state_panel(spark, data_dir)
     table, _ = write_scored_panel(scored, out_dir)
+    paths = tuple(table_path(data_dir, t) for t in SCORED_INPUTS)
+    remember(spark, "scored-state-panel", paths, {}, out_dir)
     return spark.read.parquet(table)
 
 
