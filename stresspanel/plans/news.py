@@ -19,6 +19,7 @@ from stresspanel.functions.keywords import POLICY_KEYWORDS, contains_any
 from stresspanel.operators.sentiment import SentimentModel, clean_phrases, fit_sentiment
 from stresspanel.plans.state import news_window
 from stresspanel.operators.memo import memoized
+from stresspanel.sources.sinks import write_side_output
 from stresspanel.sources.tables import scan_headlines, scan_labelled_phrases, table_path
 
 
@@ -33,11 +34,16 @@ def latest_delivery(rows: DataFrame, key: str = "headline_id", order: str = "ing
     return agg.select(key, *[F.col(f"_r.{c}").alias(c) for c in payload])
 
 
-def parse_headline_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publication instant and UTC year of every headline's latest delivery; ok flags parsable dates."""
+def parse_headline_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publication instant and UTC year of every headline's latest delivery; ok flags parsable dates.
+
+    Headlines whose latest delivery has no parsable date are written to a quarantine.
+    """
     rows = scan_headlines(spark, data_dir, ["headline_id", "date", "ingested_at"])
-    rows = rows.select("headline_id", "ingested_at", published_at("date").alias("published_at"))
-    latest = latest_delivery(rows)
+    rows = rows.select("headline_id", "ingested_at", "date", published_at("date").alias("published_at"))
+    latest = latest_delivery(rows).persist()
+    write_side_output(latest.filter(F.col("published_at").isNull()).select("headline_id", "date", "ingested_at"),
+                      out_dir, "headline_date_quarantine")
     return latest.select("headline_id", "published_at", utc_year(F.col("published_at")).alias("YEAR"),
                          F.col("published_at").isNotNull().alias("ok"))
 
@@ -224,9 +230,12 @@ def state_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = scan_listings(spark, data_dir).filter(F.col("STNAME").isNotNull()).select("stock", "STNAME")
     mapped = latest.join(broadcast_if_bounded(listings), "stock", "inner")
     model = train_classifier(spark, data_dir)
-    policy = mapped.filter(F.col("is_policy")).select("headline_id", "YEAR", "STNAME", "title")
-    scored = model.polarity(policy, "title").select("headline_id", "p_negative", "sent_score")
-    rows = mapped.select("headline_id", "YEAR", "STNAME", "is_policy").join(scored, "headline_id", "left")
+    # Titles are kept for policy rows only, so the other rows score as empty
+    # texts and are masked; one pass, no self-join.
+    scored = model.polarity(mapped.select("headline_id", "YEAR", "STNAME", "is_policy", "title"), "title")
+    rows = scored.select("YEAR", "STNAME", "is_policy",
+                         F.when(F.col("is_policy"), F.col("sent_score")).alias("sent_score"),
+                         F.when(F.col("is_policy"), F.col("p_negative")).alias("p_negative"))
     agg = rows.groupBy("STNAME", "YEAR").agg(
         F.count(F.lit(1)).alias("all_count"),
         F.sum(F.col("is_policy").cast("long")).alias("news_count"),

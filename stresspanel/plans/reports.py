@@ -11,28 +11,32 @@ from stresspanel.plans.news import headline_sentiment_index
 from stresspanel.plans.scoring import panel_with_index, scored_state_panel
 from stresspanel.plans.state import REPORT_WINDOW, build_state_panel, sensitivity_of
 from stresspanel.plans.views import regions_stripped
+from stresspanel.sources.sinks import write_side_output
 
 
 def state_sentiment_sensitivity(spark: SparkSession, data_dir: str, lo: int = REPORT_WINDOW[0],
-                                hi: int = REPORT_WINDOW[1]) -> DataFrame:
+                                hi: int = REPORT_WINDOW[1], out_dir: str | None = None) -> DataFrame:
     """Per-state slope, correlation and pair count of DROA on same-year and lagged tone.
 
     Only the panel and the yearly index enter these columns, so no model is fitted.
     """
     out = sensitivity_of(panel_with_index(spark, data_dir), "STNAME", lo, hi)
-    return out.orderBy(F.asc_nulls_last("beta_neg_l1"), F.asc("STNAME"))
+    ordered = out.orderBy(F.asc_nulls_last("beta_neg_l1"), F.asc("STNAME"))
+    return write_side_output(ordered, out_dir, f"state_sentiment_sensitivity_{lo}_{hi}", "csv")
 
 
-def top_hurt_states(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_hurt_states(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """The ``k`` states whose ROA change falls most with last year's negative news share."""
     sens = sensitivity_of(panel_with_index(spark, data_dir), "STNAME", *REPORT_WINDOW)
-    return sens.orderBy(F.asc_nulls_last("beta_neg_l1"), F.asc("STNAME")).limit(k)
+    top = sens.orderBy(F.asc_nulls_last("beta_neg_l1"), F.asc("STNAME")).limit(k)
+    return write_side_output(top, out_dir, "top_states_hurt_by_negative_sentiment", "csv")
 
 
-def top_early_response_states(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_early_response_states(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """The ``k`` states whose ROA change rises most with same-year positive tone."""
     sens = sensitivity_of(panel_with_index(spark, data_dir), "STNAME", *REPORT_WINDOW)
-    return sens.orderBy(F.desc_nulls_last("beta_pos_t"), F.asc("STNAME")).limit(k)
+    top = sens.orderBy(F.desc_nulls_last("beta_pos_t"), F.asc("STNAME")).limit(k)
+    return write_side_output(top, out_dir, "top_states_early_positive_response", "csv")
 
 
 def smoothed_sentiment_index(spark: SparkSession, data_dir: str, years: int = 3) -> DataFrame:

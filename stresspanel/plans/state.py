@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from stresspanel.functions.cleaning import finite_or_null, strip_edges, strip_to_null, whole_number
 from stresspanel.operators.panel import PanelSpec, dedupe_or_fail, derive_panel, period_window
 from stresspanel.operators.regression import sensitivity_columns
+from stresspanel.sources.sinks import write_side_output
 from stresspanel.sources.tables import scan_state_summary
 
 STATE = PanelSpec("STNAME", "YEAR")
@@ -49,7 +50,7 @@ def state_panel_from(raw: DataFrame) -> DataFrame:
     return derive_panel(unique, STATE)
 
 
-def validate_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_state_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every raw row with the first reason it cannot enter the panel, and key conflicts.
 
     reason is one of missing_name, bad_year, missing_asset, missing_netinc, or
@@ -74,7 +75,10 @@ def validate_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lo = F.min(values).over(key)
     hi = F.max(values).over(key)
     conflict = F.col("reason").isNull() & ~lo.eqNullSafe(hi)
-    return rows.select("STNAME", "YEAR_raw", "YEAR", "reason", F.coalesce(conflict, F.lit(False)).alias("conflict"))
+    checked = rows.select("STNAME", "YEAR_raw", "YEAR", "reason", F.coalesce(conflict, F.lit(False)).alias("conflict"))
+    checked = checked.persist()
+    write_side_output(checked.filter(F.col("reason").isNotNull() | F.col("conflict")), out_dir, "state_quarantine")
+    return checked
 
 
 def stress_summary_of(panel: DataFrame, entity: str, lo: int | None, hi: int | None) -> DataFrame:
@@ -103,11 +107,12 @@ def stress_summary_of(panel: DataFrame, entity: str, lo: int | None, hi: int | N
 
 
 def state_stress_summary(spark: SparkSession, data_dir: str, lo: int = REPORT_WINDOW[0],
-                         hi: int = REPORT_WINDOW[1]) -> DataFrame:
-    """Per-state downturn record over a year window, worst shares first."""
+                         hi: int = REPORT_WINDOW[1], out_dir: str | None = None) -> DataFrame:
+    """Per-state downturn record over a year window, worst shares first; also written as CSV."""
     summary = stress_summary_of(build_state_panel(spark, data_dir), "STNAME", lo, hi)
-    return summary.orderBy(F.desc_nulls_last("bad_year_share"), F.desc_nulls_last("cumulative_negative_droa"),
-                           F.asc("STNAME"))
+    ordered = summary.orderBy(F.desc_nulls_last("bad_year_share"), F.desc_nulls_last("cumulative_negative_droa"),
+                              F.asc("STNAME"))
+    return write_side_output(ordered, out_dir, f"state_stress_summary_{lo}_{hi}", "csv")
 
 
 def sensitivity_of(panel_with_index: DataFrame, entity: str, lo: int, hi: int, with_summary: bool = True) -> DataFrame:

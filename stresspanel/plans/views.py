@@ -12,6 +12,7 @@ from stresspanel.operators.models import complete_rows
 from stresspanel.plans.news import policy_news_volume
 from stresspanel.plans.scoring import SCORE_FEATURES, TARGETS, present, scored_state_panel
 from stresspanel.plans.state import REPORT_WINDOW, build_state_panel
+from stresspanel.sources.sinks import write_side_output
 from stresspanel.sources.tables import scan_regions
 
 MAP_METRICS = ("StressScore", "p_bad_year", "sev_hat", "DROA", "ROA", "sent_neg_share", "news_count")
@@ -119,11 +120,16 @@ def region_label_points(spark: SparkSession, data_dir: str, lo: int = REPORT_WIN
     return regions.select("NAME", "STUSPS", c["x"].alias("x"), c["y"].alias("y"), c["area_m2"].alias("area_m2"))
 
 
-def region_boundary_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Polygon, ring, hole and vertex counts per region, closure, validity and trimmed names."""
+def region_boundary_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Polygon, ring, hole and vertex counts per region, closure, validity and trimmed names.
+
+    Invalid regions are written, with their geometry, to a quarantine.
+    """
     regions = scan_regions(spark, data_dir)
     stats = boundary_stats(F.col("geometry"))
     stripped = strip_edges("NAME")
+    valid = stats["closed"] & (stats["min_ring"] >= 4)
+    write_side_output(regions.filter(~F.coalesce(valid, F.lit(False))), out_dir, "region_quarantine")
     return regions.select(
         stripped.alias("NAME"), (stripped != F.col("NAME")).alias("trimmed"),
         stats["polygons"].alias("polygons"), stats["rings"].alias("rings"), stats["holes"].alias("holes"),

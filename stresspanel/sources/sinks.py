@@ -24,3 +24,20 @@ def sink_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as header CSV files, replacing earlier output."""
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     return path
+
+
+def write_side_output(df: DataFrame, out_dir: str | None, name: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` to ``<out_dir>/<name>`` (a fresh shared folder when ``out_dir`` is None).
+
+    Used for quarantines and report files that jobs produce alongside their
+    result; returns ``df`` unchanged so it can be chained.
+    """
+    if out_dir is None:
+        from stresspanel.session import scratch_path
+        out_dir = scratch_path(df.sparkSession, name)
+    path = f"{out_dir.rstrip('/')}/{name}"
+    if fmt == "csv":
+        sink_csv(df.coalesce(1), path)
+    else:
+        sink_parquet(df, path)
+    return df
