@@ -81,11 +81,9 @@ def derive_panel(df: DataFrame, spec: PanelSpec = PanelSpec(), measures: Sequenc
     growth = [finite_or_null(F.try_divide(F.col(m) - F.col(f"{m}_L1"), F.col(f"{m}_L1"))).alias(f"D{m}")
               for m in present]
     step = step.select("*", *growth)
-    threshold = F.percentile(F.col("DROA"), F.lit(quantile)).over(spec.whole())
-    labelled = step.withColumn("_q", threshold)
-    droa = F.col("DROA")
-    labelled = labelled.withColumn("bad_year", F.when(droa < F.col("_q"), F.lit(1)).otherwise(F.lit(0)))
-    labelled = labelled.withColumn("severity", severity(droa))
+    labelled = group_quantile(step, spec, "DROA", quantile, "_q")
+    labelled = tail_label(labelled, spec, "DROA", F.col("_q"))
+    labelled = labelled.withColumn("severity", severity(F.col("DROA")))
     order = list(df.columns) + ["ROA", "ROA_L1", "DROA", "DROA_L1"]
     for m in present:
         order += [f"{m}_L1", f"D{m}"]

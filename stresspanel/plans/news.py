@@ -20,7 +20,8 @@ from stresspanel.operators.sentiment import SentimentModel, clean_phrases, fit_s
 from stresspanel.plans.state import news_window
 from stresspanel.operators.memo import memoized
 from stresspanel.sources.sinks import write_side_output
-from stresspanel.sources.tables import scan_headlines, scan_labelled_phrases, table_path
+from stresspanel.operators.joins import broadcast_if_bounded
+from stresspanel.sources.tables import scan_headlines, scan_labelled_phrases, scan_listings, table_path
 
 
 def latest_delivery(rows: DataFrame, key: str = "headline_id", order: str = "ingested_at") -> DataFrame:
@@ -223,8 +224,6 @@ def latest_headlines(spark: SparkSession, data_dir: str, keywords: Sequence[str]
 
 def state_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and year: headlines of the state's tickers, policy share and policy tone."""
-    from stresspanel.operators.joins import broadcast_if_bounded
-    from stresspanel.sources.tables import scan_listings
     lo, hi = news_window(spark, data_dir)
     latest = latest_headlines(spark, data_dir).filter(F.col("YEAR").between(lo, hi))
     listings = scan_listings(spark, data_dir).filter(F.col("STNAME").isNotNull()).select("stock", "STNAME")
@@ -249,8 +248,6 @@ def state_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_year_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy-news tone per listed sector and year."""
-    from stresspanel.operators.joins import broadcast_if_bounded
-    from stresspanel.sources.tables import scan_listings
     policy = policy_headline_filter(spark, data_dir)
     listings = scan_listings(spark, data_dir).filter(F.col("sector").isNotNull()).select("stock", "sector")
     mapped = policy.join(broadcast_if_bounded(listings), "stock", "inner")

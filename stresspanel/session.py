@@ -7,7 +7,6 @@ cut lineage and keep streaming checkpoints.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,10 +61,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(path.removeprefix("file:"))

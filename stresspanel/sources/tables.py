@@ -8,6 +8,7 @@ Catalyst.  Raw text columns are kept as text: parsing and cleaning happen in
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,7 +121,6 @@ def spread_splits(df: DataFrame) -> DataFrame:
     repartition spreads the rows first; inputs already in enough splits (the
     usual case for large tables of many files) are returned as they are.
     """
-    import os
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     parts = df.rdd.getNumPartitions()

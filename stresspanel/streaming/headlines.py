@@ -22,7 +22,8 @@ from stresspanel.functions.cleaning import strip_edges
 from stresspanel.functions.dates import published_at, utc_date, utc_year
 from stresspanel.functions.keywords import POLICY_KEYWORDS, contains_any
 from stresspanel.operators.sentiment import SentimentModel
-from stresspanel.plans.news import latest_delivery
+from stresspanel.plans.news import latest_delivery, train_classifier
+from stresspanel.plans.state import news_window
 from stresspanel.session import scratch_path
 from stresspanel.sources.tables import HEADLINES_SCHEMA, table_path
 from stresspanel.streaming import state_functions
@@ -158,8 +159,6 @@ def sentiment_index(spark: SparkSession, source: str, out_dir: str, model: Senti
 
 def stream_sentiment_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streamed yearly tone index; the classifier is trained once in batch before the stream starts."""
-    from stresspanel.plans.news import train_classifier
-    from stresspanel.plans.state import news_window
     model = train_classifier(spark, data_dir)
     lo, hi = news_window(spark, data_dir)
     return sentiment_index(spark, table_path(data_dir, "headlines"), out_dir or scratch_path(spark, "tone"),
