@@ -25,6 +25,7 @@ JOBS = {
     "headline_feed_quality": news.headline_feed_quality,
     "state_sentiment_index": news.state_sentiment_index,
     "sector_year_sentiment": news.sector_year_sentiment,
+    "policy_news_dispersion": news.policy_news_dispersion,
     "phrase_terms": corpus.phrase_terms,
     "term_vocabulary": corpus.term_vocabulary,
     "phrase_tfidf": corpus.phrase_tfidf,

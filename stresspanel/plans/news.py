@@ -256,3 +256,25 @@ def sector_year_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.groupBy("sector", "YEAR").agg(
         F.count(F.lit(1)).alias("news_count"), F.avg("sent_score").alias("sent_mean"),
         F.avg("p_negative").alias("sent_neg_share"))
+
+
+def policy_news_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year of the news window: how much policy-news tone disagrees, and how much of the news is policy.
+
+    Over each headline's latest delivery with a parsed UTC year: all_count
+    headlines, news_count policy headlines, policy_share = news_count /
+    all_count, and the population standard deviations of polarity and of the
+    negative probability among policy headlines (NULL without any).  One pass
+    over the feed: non-policy rows are scored as empty texts and masked.
+    """
+    lo, hi = news_window(spark, data_dir)
+    latest = latest_headlines(spark, data_dir).filter(F.col("YEAR").between(lo, hi))
+    model = train_classifier(spark, data_dir)
+    scored = model.polarity(latest.select("headline_id", "YEAR", "is_policy", "title"), "title")
+    rows = scored.select("YEAR", "is_policy", F.when(F.col("is_policy"), F.col("sent_score")).alias("s"),
+                         F.when(F.col("is_policy"), F.col("p_negative")).alias("neg"))
+    agg = rows.groupBy("YEAR").agg(
+        F.count(F.lit(1)).alias("all_count"), F.sum(F.col("is_policy").cast("long")).alias("news_count"),
+        F.stddev_pop("s").alias("sent_std"), F.stddev_pop("neg").alias("neg_std"))
+    return agg.select(F.col("YEAR").cast("int").alias("YEAR"), "all_count", "news_count",
+                      (F.col("news_count") / F.col("all_count")).alias("policy_share"), "sent_std", "neg_std")

@@ -165,3 +165,16 @@ def test_heavy_tickers_are_exactly_the_heavy_ones(spark, sf001):
     want = {k for k, c in counts.items() if c >= 0.01 * totals[k[0]]}
     got = {(r["YEAR"], r["stock"]) for r in approx.approx_heavy_tickers(spark, sf001).collect()}
     assert got == want
+
+
+def test_policy_dispersion_against_pandas(spark, sf001):
+    lo, hi = state.news_window(spark, sf001)
+    model = news.train_classifier(spark, sf001)
+    scored = news.score_headlines(news.policy_headline_filter(spark, sf001), model).toPandas()
+    latest = news.latest_headlines(spark, sf001).filter(F.col("YEAR").between(lo, hi)).toPandas()
+    got = {r["YEAR"]: r for r in news.policy_news_dispersion(spark, sf001).collect()}
+    for y, g in latest.groupby("YEAR"):
+        r = got[int(y)]
+        s = scored[scored.YEAR == y]["sent_score"]
+        assert r["all_count"] == len(g) and r["news_count"] == g["is_policy"].sum() == len(s)
+        assert r["sent_std"] == pytest.approx(float(np.std(s)), abs=1e-9)
