@@ -10,6 +10,7 @@ size is bounded by the vocabulary cap times the number of classes.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -116,6 +117,21 @@ class SentimentModel:
         return scored.select(*keep, pneg.alias("p_negative"), ppos.alias("p_positive"),
                              (ppos - pneg).alias("sent_score"))
 
+    def save(self, path: str) -> str:
+        """Store the fitted pipeline and its metadata under ``path`` (replacing earlier output)."""
+        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        spark = _active_session()
+        meta = [(json.dumps({"vocabulary": self.vocabulary, "idf": self.idf, "df": self.df, "classes": self.classes,
+                             "n_docs": self.n_docs, "stop_words": list(self.stop_words)}),)]
+        spark.createDataFrame(meta, "meta string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
+        return path
+
+    @classmethod
+    def load(cls, spark, path: str) -> "SentimentModel":
+        meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
+        return cls(meta["vocabulary"], meta["idf"], meta["df"], meta["classes"], meta["n_docs"],
+                   tuple(meta["stop_words"]), PipelineModel.load(f"{path}/pipeline"))
+
     def weights(self, spark) -> DataFrame:
         """One row per (term, class) with df, idf and weight, plus an intercept row per class."""
         lr = self.logistic
@@ -171,6 +187,11 @@ def fit_sentiment(clean: DataFrame, stop_words: Sequence[str] | None = None, min
     return SentimentModel(vocabulary, idf, dfs, classes, n_docs, stop, pipeline)
 
 
+def _active_session():
+    from pyspark.sql import SparkSession
+    return SparkSession.getActiveSession()
+
+
 def idf_value(n_docs: int, df: int) -> float:
     """Smoothed inverse document frequency ln((1+n)/(1+df)) + 1."""
     return math.log((1.0 + n_docs) / (1.0 + df)) + 1.0

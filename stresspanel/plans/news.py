@@ -19,6 +19,7 @@ from stresspanel.functions.keywords import POLICY_KEYWORDS, contains_any
 from stresspanel.operators.sentiment import SentimentModel, clean_phrases, fit_sentiment
 from stresspanel.plans.state import news_window
 from stresspanel.operators.memo import memoized
+from stresspanel.session import scratch_path
 from stresspanel.sources.sinks import write_side_output
 from stresspanel.operators.joins import broadcast_if_bounded
 from stresspanel.sources.tables import scan_headlines, scan_labelled_phrases, scan_listings, table_path
@@ -104,9 +105,14 @@ def train_classifier(spark: SparkSession, data_dir: str, **params) -> SentimentM
                     lambda: fit_sentiment(clean_labelled_phrases(spark, data_dir), **params))
 
 
-def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fitted classifier as a table: per (term, class) its df, idf and weight, plus intercepts."""
-    return train_classifier(spark, data_dir).weights(spark)
+def train_sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fitted classifier as a table: per (term, class) its df, idf and weight, plus intercepts.
+
+    The fitted model is also saved under ``out_dir`` (``SentimentModel.load`` reads it back).
+    """
+    model = train_classifier(spark, data_dir)
+    model.save(f"{out_dir or scratch_path(spark, 'tone-model')}/model")
+    return model.weights(spark)
 
 
 def score_headlines(policy: DataFrame, model: SentimentModel) -> DataFrame:

@@ -124,12 +124,31 @@ SCORED_SCHEMA = T.StructType(
 
 
 def write_scored_panel(scored: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write the scored panel as Parquet (partitioned by YEAR) and as header CSV, replacing earlier output."""
-    table = sink_parquet(scored, f"{out_dir}/scored_panel.parquet")
+    """Write the scored panel as Parquet partitioned by YEAR and as header CSV, replacing earlier output.
+
+    The scored rows are computed once and persisted for the two writes.  Year
+    partitions let single-year views read only their folder.
+    """
+    scored = scored.persist()
+    order = scored.columns
+    table = sink_parquet(scored, f"{out_dir}/scored_panel.parquet", partition_by=("YEAR",))
     csv = sink_csv(scored, f"{out_dir}/scored_panel.csv")
+    _ORDER[table] = order
+    scored.unpersist()
     return table, csv
 
 
+# Column order of each written table (a partition column is read back last).
+_ORDER: dict[str, list[str]] = {}
+
+
+def read_scored_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read a scored panel table back with its columns in the written order."""
+    df = spark.read.parquet(table)
+    order = _ORDER.get(table) or [f.name for f in SCORED_SCHEMA.fields if f.name in df.columns]
+    return df.select(*order)
+
+
 def build_scored_state_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """End-to-end build: panel, news window, classifier, index and scores, written twice.
 
@@ -141,7 +160,7 @@ def build_scored_state_panel(spark: SparkSession, data_dir: str, out_dir: str |
     table, _ = write_scored_panel(scored, out_dir)
     paths = tuple(table_path(data_dir, t) for t in SCORED_INPUTS)
     remember(spark, "scored-state-panel", paths, {}, out_dir)
-    return spark.read.parquet(table)
+    return read_scored_table(spark, table)
 
 
 def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -174,7 +193,7 @@ def scored_panel_folder(spark: SparkSession, data_dir: str) -> str:
 
 def scored_state_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored panel as stored by the session's end-to-end build."""
-    return spark.read.parquet(f"{scored_panel_folder(spark, data_dir)}/scored_panel.parquet")
+    return read_scored_table(spark, f"{scored_panel_folder(spark, data_dir)}/scored_panel.parquet")
 
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:

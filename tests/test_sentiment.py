@@ -99,3 +99,13 @@ def test_streamed_index_equals_batch_index(spark, sf0001, tmp_dir):
         assert streamed[y]["news_count"] == r["news_count"]
         assert math.isclose(streamed[y]["sent_mean"], r["sent_mean"], abs_tol=1e-9)
         assert math.isclose(streamed[y]["sent_neg_share"], r["sent_neg_share"], abs_tol=1e-9)
+
+
+def test_saved_model_scores_the_same(spark, corpus_dir, tmp_dir):
+    from stresspanel.operators.sentiment import SentimentModel
+    model = news.train_classifier(spark, corpus_dir)
+    back = SentimentModel.load(spark, model.save(f"{tmp_dir}/model"))
+    texts = spark.createDataFrame([("bank profit rises",), ("loss widens",), ("",)], "t string")
+    a = [r["sent_score"] for r in model.polarity(texts, "t").collect()]
+    b = [r["sent_score"] for r in back.polarity(texts, "t").collect()]
+    assert back.classes == model.classes and a == pytest.approx(b, abs=1e-15)
