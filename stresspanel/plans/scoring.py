@@ -15,7 +15,7 @@ from stresspanel.session import scratch_path
 from stresspanel.operators.memo import memoized, remember
 from stresspanel.operators.quantiles import exact_medians
 from stresspanel.sources.sinks import sink_csv, sink_parquet
-from stresspanel.sources.tables import table_path
+from stresspanel.sources.tables import scan_csv, table_path
 
 FUNDAMENTAL_FEATURES = ("ROA_L1", "DROA_L1", "DASSET", "DDEP", "DBANKS", "NIM")
 SENTIMENT_FEATURES = ("sent_mean", "sent_neg_share", "news_count")
@@ -168,7 +168,7 @@ def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Columns the panel did not have (optional inputs) are simply absent.
     """
-    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    raw = scan_csv(spark, path)
     types = {f.name: f.dataType for f in SCORED_SCHEMA.fields}
     cols = [F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in raw.columns]
     return raw.select(*cols)
