@@ -38,23 +38,40 @@ class PanelSpec:
 GROWTH_MEASURES = ("ASSET", "DEP", "BANKS", "NIM")
 
 
-def dedupe_or_fail(df: DataFrame, spec: PanelSpec, *, cluster_by_entity: bool = True) -> DataFrame:
+def dedupe_or_fail(df: DataFrame, spec: PanelSpec, *, cluster_by_entity: bool = True,
+                   on_conflict: str = "fail") -> DataFrame:
     """One row per key: exact copies collapse, differing rows with one key fail the job.
 
     The check is part of the plan (``raise_error``), so it costs no extra job.
-    With ``cluster_by_entity`` the rows are hash-partitioned by the entity
-    first, which also serves the panel windows that follow.
+    With ``on_conflict="drop"`` conflicting keys are left out instead (see
+    ``conflicting_keys`` for the rows).  With ``cluster_by_entity`` the rows
+    are hash-partitioned by the entity first, which also serves the panel
+    windows that follow.
     """
+    if on_conflict not in ("fail", "drop"):
+        raise ValueError("on_conflict must be 'fail' or 'drop'")
     rest = [c for c in df.columns if c not in spec.keys]
     if cluster_by_entity:
         df = df.repartition(spec.entity)
     if not rest:
         return df.dropDuplicates(spec.keys)
     grouped = df.groupBy(*spec.keys).agg(F.min(F.struct(*rest)).alias("_lo"), F.max(F.struct(*rest)).alias("_hi"))
-    message = F.concat(F.lit("conflicting rows share the key ("), F.col(spec.entity).cast("string"), F.lit(", "),
-                       F.col(spec.period).cast("string"), F.lit(")"))
-    guard = F.when(~F.col("_lo").eqNullSafe(F.col("_hi")), F.raise_error(message)).otherwise(F.lit(True))
-    return grouped.filter(guard).select(*spec.keys, *[F.col(f"_lo.{c}").alias(c) for c in rest])
+    same = F.col("_lo").eqNullSafe(F.col("_hi"))
+    if on_conflict == "drop":
+        kept = grouped.filter(same)
+    else:
+        message = F.concat(F.lit("conflicting rows share the key ("), F.col(spec.entity).cast("string"), F.lit(", "),
+                           F.col(spec.period).cast("string"), F.lit(")"))
+        kept = grouped.filter(F.when(~same, F.raise_error(message)).otherwise(F.lit(True)))
+    return kept.select(*spec.keys, *[F.col(f"_lo.{c}").alias(c) for c in rest])
+
+
+def conflicting_keys(df: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The distinct rows of keys whose rows differ, for review."""
+    rest = [c for c in df.columns if c not in spec.keys]
+    distinct = df.distinct()
+    counts = distinct.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("_versions")).filter(F.col("_versions") > 1)
+    return distinct.join(counts, spec.keys, "left_semi").select(*spec.keys, *rest)
 
 
 def derive_panel(df: DataFrame, spec: PanelSpec = PanelSpec(), measures: Sequence[str] = GROWTH_MEASURES,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stresspanel.functions.cleaning import finite_or_null, strip_edges, strip_to_null, whole_number
-from stresspanel.operators.panel import PanelSpec, dedupe_or_fail, derive_panel, period_window
+from stresspanel.operators.panel import PanelSpec, conflicting_keys, dedupe_or_fail, derive_panel, period_window
 from stresspanel.operators.regression import sensitivity_columns
 from stresspanel.sources.sinks import write_side_output
 from stresspanel.sources.tables import scan_state_summary
@@ -34,19 +34,24 @@ def clean_fundamentals(raw: DataFrame, spec: PanelSpec = STATE) -> DataFrame:
     return raw.select(*cols).dropna(subset=need)
 
 
-def build_state_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_state_panel(spark: SparkSession, data_dir: str, on_conflict: str = "fail",
+                      out_dir: str | None = None) -> DataFrame:
     """State-year panel: cleaned fundamentals plus lags, growth, downturn labels and severity.
 
     Exact repeated rows count once; differing rows with one (STNAME, YEAR)
-    fail the job when the plan runs.
+    fail the job when the plan runs.  With ``on_conflict="drop"`` those keys
+    are written to a quarantine under ``out_dir`` and left out of the panel.
     """
     raw = scan_state_summary(spark, data_dir)
-    return state_panel_from(raw)
+    if on_conflict == "drop":
+        clean = clean_fundamentals(raw, STATE)
+        write_side_output(conflicting_keys(clean, STATE), out_dir, "state_conflicts")
+    return state_panel_from(raw, on_conflict)
 
 
-def state_panel_from(raw: DataFrame) -> DataFrame:
+def state_panel_from(raw: DataFrame, on_conflict: str = "fail") -> DataFrame:
     clean = clean_fundamentals(raw, STATE)
-    unique = dedupe_or_fail(clean, STATE)
+    unique = dedupe_or_fail(clean, STATE, on_conflict=on_conflict)
     return derive_panel(unique, STATE)
 
 

@@ -103,3 +103,13 @@ def test_summary_worst_year_earliest_on_ties(spark, tmp_dir):
     r = state.state_stress_summary(spark, tmp_dir).first()
     assert r["worst_year"] == 2015 and r["worst_droa"] == pytest.approx(-0.02)
     assert r["n_years"] == 4 and r["cumulative_negative_droa"] == pytest.approx(0.04)
+
+
+def test_conflicts_can_be_dropped_and_reviewed(spark, tmp_dir):
+    conflict = _rows() + [("Alpha", "2014", 100.0, 9.0, 50.0, 10.0, 3.0, 1.0, 2.0), _rows("Beta")[0]]
+    write_table(spark, conflict, SUMMARY, tmp_dir, "state_summary")
+    panel = state.build_state_panel(spark, tmp_dir, on_conflict="drop", out_dir=f"{tmp_dir}/out")
+    keys = {(r["STNAME"], r["YEAR"]) for r in panel.collect()}
+    assert ("Alpha", 2014) not in keys and ("Alpha", 2015) in keys and ("Beta", 2014) in keys
+    review = spark.read.parquet(f"{tmp_dir}/out/state_conflicts").collect()
+    assert sorted(r["NETINC"] for r in review) == [2.0, 9.0]
