@@ -77,7 +77,7 @@ def _assembled(df: DataFrame, features: Sequence[str], scales: Sequence[float],
 
 
 def fit_logistic(df: DataFrame, features: Sequence[str], label: str, scales: Sequence[float] | None = None,
-                 c: float = 1.0, max_iter: int = 1000, tol: float = 1e-10) -> LinearFit:
+                 c: float = 1.0, max_iter: int = 1000, tol: float = 1e-14) -> LinearFit:
     """Binary logistic regression minimising summed log-loss + ``1/(2c)`` * squared weights.
 
     Features are divided by ``scales`` (default: their population standard

@@ -147,13 +147,15 @@ class SentimentModel:
 
 
 def fit_sentiment(clean: DataFrame, stop_words: Sequence[str] | None = None, min_df: int = MIN_DF,
-                  max_features: int = MAX_FEATURES, max_iter: int = 2000, tol: float = 1e-10) -> SentimentModel:
+                  max_features: int = MAX_FEATURES, max_iter: int = 2000, tol: float = 1e-14) -> SentimentModel:
     """Fit the tone classifier on cleaned (phrase_id, label, text) rows.
 
     Objective: summed cross-entropy plus half the summed squared weights, with
     free intercepts.  MLlib minimises the mean loss plus ``regParam/2 * |w|^2``,
     so ``regParam = 1/n``; ``standardization=False`` keeps the penalty on the
-    weights of the TF-IDF features themselves.
+    weights of the TF-IDF features themselves.  The tight default tolerance
+    keeps the weights within about 1e-6 of the optimum (a looser 1e-8 leaves
+    errors near 1e-3 on a corpus of a few thousand phrases).
     """
     stop = tuple(english_stop_words() if stop_words is None else stop_words)
     clean = clean.select("phrase_id", "label", "text").persist()

@@ -49,9 +49,8 @@ def test_tfidf_rows_have_unit_norm(spark, corpus_dir):
     assert norms and all(abs(r["s"] - 1.0) < 1e-12 for r in norms)
 
 
-def test_weights_match_newton_and_probabilities_sum_to_one(spark, corpus_dir):
-    clean = clean_phrases(spark.read.parquet(f"{corpus_dir}/labelled_phrases.parquet"))
-    model = fit_sentiment(clean)
+def _newton_multinomial(model, clean):
+    """Exact optimum of summed cross-entropy + half the squared weights (free, centred intercepts)."""
     feats = PipelineModel(model.pipeline.stages[:3]).transform(with_terms(clean, "text", "_terms", model.stop_words))
     rows = feats.select("features", "label").collect()
     x = np.array([r[0].toArray() for r in rows])
@@ -66,6 +65,8 @@ def test_weights_match_newton_and_probabilities_sum_to_one(spark, corpus_dir):
         p = np.exp(z - z.max(1, keepdims=True))
         p /= p.sum(1, keepdims=True)
         g = (xa.T @ (p - y) + pen[:, None] * w).T.reshape(-1)
+        if np.abs(g).max() < 1e-11:
+            break
         h = np.zeros((k * (v + 1), k * (v + 1)))
         for a in range(k):
             for b in range(k):
@@ -74,14 +75,28 @@ def test_weights_match_newton_and_probabilities_sum_to_one(spark, corpus_dir):
         h += np.diag(np.tile(pen, k)) + 1e-12 * np.eye(h.shape[0])
         w -= np.linalg.lstsq(h, g, rcond=None)[0].reshape(k, v + 1).T
     w[-1] -= w[-1].mean()
-    coef = model.logistic.coefficientMatrix.toArray()
-    assert np.abs(coef - w[:-1].T).max() < 1e-4
+    return w
+
+
+def test_weights_match_newton_and_probabilities_sum_to_one(spark, corpus_dir):
+    clean = clean_phrases(spark.read.parquet(f"{corpus_dir}/labelled_phrases.parquet"))
+    model = fit_sentiment(clean)
+    w = _newton_multinomial(model, clean)
+    assert np.abs(model.logistic.coefficientMatrix.toArray() - w[:-1].T).max() < 1e-4
     assert np.abs(model.logistic.interceptVector.toArray() - w[-1]).max() < 1e-4
     scored = model.class_probabilities(clean, "text").collect()
     for r in scored:
         assert sum(r[f"p_{c}"] for c in model.classes) == pytest.approx(1.0)
 
 
+def test_weights_on_the_corpus_match_newton(spark, sf001):
+    clean = news.clean_labelled_phrases(spark, sf001)
+    model = news.train_classifier(spark, sf001)
+    w = _newton_multinomial(model, clean)
+    assert np.abs(model.logistic.coefficientMatrix.toArray() - w[:-1].T).max() < 1e-5
+    assert np.abs(model.logistic.interceptVector.toArray() - w[-1]).max() < 1e-5
+
+
 def test_absent_class_counts_zero(spark, tmp_dir):
     rows = [(i, "negative" if i % 2 else "neutral", f"bank {'loss' if i % 2 else 'calm'} today") for i in range(8)]
     folder = write_table(spark, rows, "phrase_id bigint, label string, text string", tmp_dir, "labelled_phrases")
