@@ -37,6 +37,17 @@ REFERENCE = {
     "merge_call_report_amendments": ("merged_filings", ()),
     "build_bank_panel": ("bank_panel", ("merged_filings",)),
     "bank_stress_summary": ("bank_stress_summary", ("merged_filings", "bank_panel")),
+    "parse_headline_dates": ("parse_headline_dates", ("headline_dates",)),
+    "validate_state_summary": ("validate_state_summary", ()),
+    "unmatched_region_names": ("unmatched_region_names", ("state_panel",)),
+    "holdout_split_sizes": ("holdout_split_sizes",
+                            ("state_panel", "news_window_bounds", "headline_dates", "policy_headline_filter",
+                             "policy_news_volume")),
+    "latest_scored_year": ("latest_scored_year",
+                           ("state_panel", "news_window_bounds", "headline_dates", "policy_headline_filter",
+                            "policy_news_volume")),
+    "headline_feed_quality": ("headline_feed_quality", ()),
+    "approx_heavy_tickers": ("approx_heavy_tickers", ("headline_dates",)),
 }
 
 
