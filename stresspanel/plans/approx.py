@@ -17,7 +17,9 @@ from stresspanel.functions.text import with_terms
 from stresspanel.operators.sentiment import term_vocabulary as vocabulary_of
 from stresspanel.operators.sentiment import phrase_terms as terms_of
 from stresspanel.plans.bank import BANK_FUNDAMENTALS, bank_panel_from, merged_filings
-from stresspanel.plans.news import clean_labelled_phrases, parsed_latest, policy_headline_filter
+from stresspanel.functions.dates import published_at, utc_year
+from stresspanel.plans.news import clean_labelled_phrases, latest_delivery, parsed_latest, policy_headline_filter
+from stresspanel.sources.tables import scan_headlines
 
 # percentile_approx accuracy: rank error at most n / ACCURACY.
 ACCURACY = 10_000
@@ -46,12 +48,22 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
                                                F.col("median").cast("double").alias("median"))
 
 
-def approx_distinct_titles_per_year(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Per year: exact headline count and HyperLogLog++ estimate of distinct normalised titles."""
-    latest = parsed_latest(spark, data_dir, with_title=True).filter(F.col("title").isNotNull())
-    norm = F.lower(strip_edges("title"))
-    return latest.groupBy("YEAR").agg(F.count(F.lit(1)).alias("headlines"),
-                                      F.approx_count_distinct(norm, rsd).alias("distinct_titles"))
+def approx_distinct_titles_per_year(spark: SparkSession, data_dir: str, rsd: float = 0.007) -> DataFrame:
+    """Per year: exact headline count and HyperLogLog++ estimate of distinct normalised titles.
+
+    Titles are normalised (edge white space stripped, lower-cased) and hashed
+    to 64 bits before the latest-delivery shuffle, so that shuffle carries
+    eight bytes per row instead of the text; the estimate counts distinct
+    hashes.  ``rsd`` 0.007 gives 2^15 registers, a 0.57% standard error, so
+    the estimate is within 2% of the truth in more than 99.9% of runs.
+    """
+    rows = scan_headlines(spark, data_dir, ["headline_id", "title", "date", "ingested_at"])
+    hashed = rows.select("headline_id", "ingested_at", published_at("date").alias("published_at"),
+                         F.when(F.col("title").isNotNull(), F.xxhash64(F.lower(strip_edges("title"))))
+                         .alias("title_hash"))
+    latest = latest_delivery(hashed).filter(F.col("published_at").isNotNull() & F.col("title_hash").isNotNull())
+    return latest.groupBy(utc_year(F.col("published_at")).alias("YEAR")).agg(
+        F.count(F.lit(1)).alias("headlines"), F.approx_count_distinct("title_hash", rsd).alias("distinct_titles"))
 
 
 def approx_heavy_tickers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
