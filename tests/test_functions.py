@@ -59,3 +59,25 @@ def test_cp1252_corpus_bytes(spark, tmp_dir):
     rows = scan_labelled_csv(spark, path).collect()
     assert rows[0]["text"] == "“profit” up €5"
     assert rows[1]["label"] == "negative"
+
+
+# Made-up titles mixing keyword fragments with characters that have unusual case mappings.
+_ALPHABET = list("fdicsegulatonbrkFDICSEGULATONBRK ") + ["ſ", "ı", "İ", "K", "Ｆ", "ß"]
+
+
+def test_fast_keyword_match_equals_regex(spark):
+    from hypothesis import given, settings, strategies as st
+    from stresspanel.functions.keywords import contains_any_regex
+
+    texts = []
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.text(alphabet=_ALPHABET, min_size=0, max_size=24))
+    def collect(t):
+        texts.append(t)
+
+    collect()
+    texts += ["Second quarter", "ſec filing", "Regulatİon", "Key bank run", "BANKı RUN", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(contains_any("t").alias("a"), contains_any_regex("t").alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in rows)
