@@ -190,7 +190,9 @@ def daily_ticker_counts(spark: SparkSession, source: str, out_dir: str, files_pe
     pub = published_at("date")
     rows = stream.select("headline_id", "stock", "ingested_at", utc_date(pub).alias("day")) \
         .filter(F.col("day").isNotNull())
-    day_start = F.to_timestamp(F.col("day"))
+    day = F.col("day")
+    day_start = F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0),
+                                 F.lit("UTC"))
     deadline = F.col("day_start") + F.expr(f"INTERVAL {24 + late_hours} HOURS")
     rows = rows.withColumn("day_start", day_start).withColumn("late", F.col("ingested_at") > deadline)
 

@@ -67,11 +67,17 @@ def test_policy_counts_restart_equals_batch(spark, sf0001, feed_parts, tmp_dir):
     assert got == want
 
 
-def test_daily_ticker_counts_against_pandas(spark, sf0001, feed_parts, tmp_dir):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_daily_ticker_counts_against_pandas(spark, sf0001, feed_parts, tmp_dir, zone):
     inbox, out = f"{tmp_dir}/inbox", f"{tmp_dir}/out"
     _arrive(feed_parts, inbox, 4)
-    got = {(str(r["day"]), r["stock"]): r["count"]
-           for r in feed.daily_ticker_counts(spark, inbox, out, files_per_trigger=2).collect()}
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        got = {(str(r["day"]), r["stock"]): r["count"]
+               for r in feed.daily_ticker_counts(spark, inbox, out, files_per_trigger=2).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
     pdf = scan_headlines(spark, sf0001).select(
         "headline_id", "stock", "ingested_at", published_at("date").alias("pub")).toPandas()
     pdf = pdf.dropna(subset=["pub"])
