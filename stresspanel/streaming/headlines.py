@@ -58,23 +58,31 @@ def current_from_log(log: DataFrame) -> DataFrame:
         "headline_id", "title", "published_at", "YEAR", "stock", "ingested_at", "deliveries")
 
 
-def ingest_headlines(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+def ingest_headlines(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None,
+                     compact_every: int | None = None) -> DataFrame:
     """Stream ``source`` into a delivery log and quarantine, then write the current table.
 
     Restarting with the same ``out_dir`` resumes from the checkpoint; the
     final table and quarantine do not depend on where the stream stopped.
+    With ``compact_every`` the current table is also rebuilt from the log
+    after every that many micro-batches, for readers of a long-running stream.
     """
     stream = tag_deliveries(read_stream(spark, source, HEADLINES_SCHEMA, files_per_trigger))
 
+    def compact() -> None:
+        log = read_log(spark, f"{out_dir}/log", DELIVERY_LOG_SCHEMA)
+        current_from_log(log).write.mode("overwrite").parquet(f"{out_dir}/current")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(batch, f"{out_dir}/log", batch_id)
         write_batch(batch.filter(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact()
 
     run_available(stream, f"{out_dir}/checkpoint", handle, name=None)
-    log = read_log(spark, f"{out_dir}/log", DELIVERY_LOG_SCHEMA)
-    current_from_log(log).write.mode("overwrite").parquet(f"{out_dir}/current")
+    compact()
     return spark.read.parquet(f"{out_dir}/current")
 
 

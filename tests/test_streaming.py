@@ -45,7 +45,7 @@ def feed_parts(spark, sf0001, tmp_path_factory):
 def test_ingest_restart_equals_batch(spark, sf0001, feed_parts, tmp_dir):
     inbox, out = f"{tmp_dir}/inbox", f"{tmp_dir}/out"
     _arrive(feed_parts, inbox, 2)
-    feed.ingest_headlines(spark, inbox, out, files_per_trigger=1)
+    feed.ingest_headlines(spark, inbox, out, files_per_trigger=1, compact_every=1)
     _arrive(feed_parts, inbox, 4)
     got = feed.ingest_headlines(spark, inbox, out, files_per_trigger=1)
     rows = scan_headlines(spark, sf0001)
