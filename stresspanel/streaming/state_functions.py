@@ -6,34 +6,44 @@ not this package.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
+_COLUMNS = ["YEAR", "n", "s", "neg"]
+
 
 def latest_contribution(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit -old/+new contributions when a newer delivery of one headline arrives."""
-    best = None
+    """Emit -old/+new contributions when a newer delivery of one headline arrives.
+
+    The state holds (arrival micros, year or None, polarity, negative
+    probability) of the latest delivery seen; a delivery with a NULL year
+    counts nowhere.
+    """
+    best_ts, best = None, None
     for pdf in frames:
         if len(pdf) == 0:
             continue
-        row = pdf.loc[pdf["ts"].idxmax()]
-        if best is None or row["ts"] > best["ts"]:
-            best = row
+        ts = pdf["ts"].to_numpy()
+        i = int(ts.argmax())
+        if best_ts is None or ts[i] > best_ts:
+            best_ts = int(ts[i])
+            best = (pdf["YEAR"].iat[i], pdf["s"].iat[i], pdf["neg"].iat[i])
     if best is None:
         return
     old = state.get if state.exists else None
-    if old is not None and int(best["ts"]) <= old[0]:
+    if old is not None and best_ts <= old[0]:
         return
-    out = []
+    year = None if best[0] is None or (isinstance(best[0], float) and math.isnan(best[0])) else int(best[0])
+    s = 0.0 if best[1] is None or math.isnan(best[1]) else float(best[1])
+    neg = 0.0 if best[2] is None or math.isnan(best[2]) else float(best[2])
+    state.update((best_ts, year, s, neg))
+    rows = []
     if old is not None and old[1] is not None:
-        out.append((old[1], -1, -old[2], -old[3]))
-    year = None if pd.isna(best["YEAR"]) else int(best["YEAR"])
-    s = float(best["s"]) if not pd.isna(best["s"]) else 0.0
-    neg = float(best["neg"]) if not pd.isna(best["neg"]) else 0.0
+        rows.append((old[1], -1, -old[2], -old[3]))
     if year is not None:
-        out.append((year, 1, s, neg))
-    state.update((int(best["ts"]), year, s, neg))
-    if out:
-        yield pd.DataFrame(out, columns=["YEAR", "n", "s", "neg"])
+        rows.append((year, 1, s, neg))
+    if rows:
+        yield pd.DataFrame.from_records(rows, columns=_COLUMNS)
