@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stresspanel.plans.bank import CURRENT_COLUMNS, merge_filings, parse_filings, quarantined_filings
 from stresspanel.session import scratch_path

@@ -1,7 +1,5 @@
 """Column expressions: dates, keywords, terms, encodings, white space."""
 
-import pytest
-from pyspark.sql import functions as F
 
 from stresspanel.functions.cleaning import strip_to_null, whole_number
 from stresspanel.functions.dates import published_at, utc_year
