@@ -10,7 +10,8 @@ from stresspanel.functions.cleaning import finite_or_null, strip_edges, strip_to
 from stresspanel.operators.panel import PanelSpec, conflicting_keys, dedupe_or_fail, derive_panel, period_window
 from stresspanel.operators.regression import sensitivity_columns
 from stresspanel.sources.sinks import write_side_output
-from stresspanel.sources.tables import scan_state_summary
+from stresspanel.operators.memo import memoized
+from stresspanel.sources.tables import scan_state_summary, table_path
 
 STATE = PanelSpec("STNAME", "YEAR")
 REQUIRED = ("STNAME", "YEAR", "ASSET", "NETINC")
@@ -182,9 +183,11 @@ def news_window(spark: SparkSession, data_dir: str) -> tuple[int, int]:
     year of the cleaned rows: a narrow scan and a one-row aggregate, without
     the panel's shuffle and windows.
     """
-    cleaned = clean_fundamentals(scan_state_summary(spark, data_dir), STATE)
-    row = news_window_bounds_of(cleaned).first()
-    return int(row["lo"]), int(row["hi"])
+    def build() -> tuple[int, int]:
+        cleaned = clean_fundamentals(scan_state_summary(spark, data_dir), STATE)
+        row = news_window_bounds_of(cleaned).first()
+        return int(row["lo"]), int(row["hi"])
+    return memoized(spark, "news-window", table_path(data_dir, "state_summary"), {}, build)
 
 
 def panel_year_domain(spark: SparkSession, data_dir: str) -> DataFrame:
