@@ -72,3 +72,21 @@ def test_index_join_is_broadcast(spark, sf001):
     panel = state.build_state_panel(spark, sf001)
     index = spark.createDataFrame([(2020, 0.1, 0.2, 5)], "YEAR int, sent_mean double, sent_neg_share double, news_count bigint")
     assert "BroadcastHashJoin" in _plan(scoring.attach_index(panel, index))
+
+
+def _exchanges(df) -> int:
+    plan = _plan(df)
+    return plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning") \
+        + plan.count("Exchange RoundRobinPartitioning") + plan.count("Exchange SinglePartition")
+
+
+def test_feed_quality_shuffles_the_feed_once(spark, sf001):
+    from stresspanel.plans import news
+    plan = _plan(news.headline_feed_quality(spark, sf001))
+    assert plan.count("Exchange hashpartitioning(headline_id") == 1
+
+
+def test_bank_panel_has_one_shuffle(spark, sf001):
+    from stresspanel.plans import bank
+    df = bank.bank_panel_from(bank.merged_filings(spark, sf001))
+    assert _exchanges(df) == 1
