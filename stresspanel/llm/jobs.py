@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stresspanel.llm import bpe, packing, token_counts
+from stresspanel.llm import bpe, grading, packing, quality_rules, token_counts
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -30,3 +31,29 @@ def encode_corpus(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def count_corpus_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it has more than 512 tokens."""
     return token_counts.count_tokens(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file(tokenizer_dir), limit=512)
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules; documents labelled good are the trusted ones."""
+    return rule_documents(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
+
+
+def rule_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+    """As :func:`apply_quality_rules`, for part of the documents."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return quality_rules.apply_rules(documents, labels.where("quality = 1").select("doc_id"))
+
+
+def grade_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document, and whether it is kept."""
+    return grade_labelled(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
+
+
+def grade_labelled(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+    """As :func:`grade_corpus`, for part of the documents.
+
+    Grades follow from the labels: 0 for bad text, 1 for good but toxic text, 2 for good text.
+    """
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.expr(
+        "CASE WHEN quality = 0 THEN 0 WHEN quality = 1 AND toxic = 1 THEN 1 WHEN quality = 1 AND toxic = 0 THEN 2 END AS grade"))
+    return grading.grade_documents(documents, grading.train_grader(documents, labels, levels=3))
