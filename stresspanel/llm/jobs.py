@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stresspanel.llm import bpe, grading, packing, quality_rules, token_counts
+from stresspanel.llm import bpe, fingerprints, grading, packing, quality_rules, token_counts, warc
+from stresspanel.session import scratch_path
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -57,3 +58,14 @@ def grade_labelled(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.expr(
         "CASE WHEN quality = 0 THEN 0 WHEN quality = 1 AND toxic = 1 THEN 1 WHEN quality = 1 AND toxic = 0 THEN 2 END AS grade"))
     return grading.grade_documents(documents, grading.train_grader(documents, labels, levels=3))
+
+
+def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all pages as web archives (under ``folder`` or the shared scratch folder) and read them back."""
+    index = warc.write_archive(spark.read.parquet(f"{data_dir}/pages.parquet"), folder or scratch_path(spark, "archive"))
+    return warc.read_archive(index).select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def fingerprint_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they are."""
+    return fingerprints.fingerprint_versions(spark.read.parquet(f"{data_dir}/documents.parquet"))
