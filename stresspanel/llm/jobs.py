@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stresspanel.llm import bpe, fingerprints, grading, packing, quality_rules, token_counts, warc
+from stresspanel.llm import bpe, fingerprints, grading, main_text, packing, quality_rules, token_counts, warc
 from stresspanel.session import scratch_path
 
 
@@ -69,3 +69,8 @@ def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None)
 def fingerprint_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, and how alike they are."""
     return fingerprints.fingerprint_versions(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
