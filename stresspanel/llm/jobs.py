@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stresspanel.llm import bpe, fingerprints, grading, main_text, packing, quality_rules, token_counts, warc
+from stresspanel.llm import bpe, fingerprints, grading, main_text, packing, personal_data, quality_rules, token_counts, warc
 from stresspanel.session import scratch_path
 
 
@@ -74,3 +74,11 @@ def fingerprint_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return main_text.extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def find_corpus_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document; places are written as ``kind:start:end``."""
+    found = personal_data.find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    written = "array_join(transform({}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')"
+    counts = [F.expr(f"cast(size(filter(base, x -> x.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(F.expr(written.format("base")), 256).alias("base_sha256"), F.expr(written.format("found")).alias("spans"))
