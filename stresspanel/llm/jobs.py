@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stresspanel.llm import bpe, fingerprints, grading, main_text, packing, personal_data, quality_rules, token_counts, warc
+from stresspanel.llm import bpe, fingerprints, grading, main_text, near_duplicates, packing, personal_data, quality_rules, token_counts, warc
 from stresspanel.session import scratch_path
 
 
@@ -82,3 +82,8 @@ def find_corpus_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     written = "array_join(transform({}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')"
     counts = [F.expr(f"cast(size(filter(base, x -> x.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(F.expr(written.format("base")), 256).alias("base_sha256"), F.expr(written.format("found")).alias("spans"))
+
+
+def link_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of nearly equal texts of every document; one document of each group is kept."""
+    return near_duplicates.link_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), percent=85)

@@ -50,12 +50,12 @@ def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def text_slices(column: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def text_slices(column: pa.Array, limit: int = 1 << 21, most_rows: int = 1 << 30) -> Iterator[tuple[int, int]]:
     """Row ranges of a string column whose texts hold about ``limit`` bytes; a longer text stands alone."""
     lengths = np.diff(np.asarray(_offsets(column), np.int64))
     start, total = 0, 0
     for row, length in enumerate(lengths.tolist()):
-        if total and total + length > limit:
+        if (total and total + length > limit) or row - start >= most_rows:
             yield start, row
             start, total = row, 0
         total += length
