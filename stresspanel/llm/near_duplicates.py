@@ -4,8 +4,8 @@
    set and a MinHash signature.  Texts with equal sets are one class, so exact
    copies cost one row each from here on.
 2. Bands of the signature hash classes into buckets; only classes that share
-   one are candidates.  A class is out as well if too many of its shingles
-   occur in no other candidate: it can't reach the similarity with any.
+   one are candidates.  Shingles that occur in one candidate alone bound its
+   similarity with any other, which rules out most of the rest.
 3. In every bucket some leaders are compared with the others, never all with
    all.  A leader is the class with the fewest shingles of its own, which in a
    large group is the text that the others were made from.  Pairs are compared
@@ -147,8 +147,7 @@ def components(links: DataFrame, tables: Tables) -> DataFrame:
     labels = tables.save(edges.groupBy(F.col("one").alias("node")).agg(F.least(F.min("one"), F.min("other")).alias("label")))
     while True:
         near = edges.join(labels.withColumnRenamed("node", "other"), "other").groupBy(F.col("one").alias("node")).agg(F.min("label").alias("near"))
-        lower = labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        lower = tables.save(lower)
+        lower = tables.save(labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label")))
         jump = lower.select(F.col("node").alias("label"), F.col("label").alias("next"))
         following = tables.save(lower.join(jump, "label").select("node", "old", F.least("label", "next").alias("label")))
         labels = following.select("node", "label")
@@ -180,35 +179,40 @@ def link_documents(documents: DataFrame, percent: int = 85, size: int = 5, miss:
     shared = tables.save(buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket"))
     members = tables.save(buckets.join(shared, "bucket"))
     sets = tables.save(candidate_sets(documents, tables.save(members.select("class").distinct()), size, id_column, text_column))
-    # Shingles that one candidate alone has.
+    # Shingles that one candidate alone has can't be shared: a pair has at most the rest in common.
     own = sets.select("class", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("class").alias("class"))
     own = own.where("n = 1").groupBy("class").agg(F.count("*").alias("own"))
-    able = tables.save(sets.select("class", F.size("shingles").alias("n")).join(own, "class", "left").select("class", (F.coalesce("own", F.lit(0)) / F.col("n")).alias("apart"), "n", F.coalesce("own", F.lit(0)).alias("own"))
-                       .where(f"100 * (n - own) >= {percent} * n").select("class", "apart", "n"))
-    members = tables.save(members.join(able, "class").withColumn("label", F.col("class")))
+    open_to = sets.select("class", F.size("shingles").alias("n")).join(own, "class", "left").select(
+        "class", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("open"), (F.coalesce("own", F.lit(0)) / F.col("n")).alias("apart"))
+    members = tables.save(members.join(tables.save(open_to.where(f"100 * open >= {percent} * n")), "class").withColumn("label", F.col("class")))
+    # The smallest set of a bucket bounds the union from below.
+    smallest = members.groupBy("bucket").agg(F.min("n").alias("least"))
+    members = members.join(smallest, "bucket").where(f"100 * open >= {percent} * (n + least - open)").drop("least")
     marks = classes.select("class", "signature")
 
-    links, leaders = None, 1
+    links, labels, leaders = None, None, 1
     while True:
         mixed = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
         members = tables.save(members.join(mixed, "bucket", "left_semi"))
         if members.isEmpty():
             break
         slot = F.pmod(F.xxhash64("class", F.lit(leaders)), F.lit(leaders))
-        chosen = tables.save(members.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("apart", "class", "n", "label")).alias("leader")).select("bucket", "leader"))
-        similar = (F.col("label") != F.col("leader.label")) & (100 * F.least("n", "leader.n") >= percent * F.greatest("n", "leader.n"))
-        pairs = members.join(chosen, "bucket").where(similar).select(F.least("class", "leader.class").alias("one"), F.greatest("class", "leader.class").alias("other")).distinct()
+        chosen = tables.save(members.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("apart", "class", "n", "open", "label")).alias("leader")).select("bucket", "leader"))
+        both = F.least("open", "leader.open")
+        possible = (F.col("label") != F.col("leader.label")) & (100 * both >= percent * (F.col("n") + F.col("leader.n") - both))
+        pairs = members.join(chosen, "bucket").where(possible).select(F.least("class", "leader.class").alias("one"), F.greatest("class", "leader.class").alias("other")).distinct()
         signed = pairs.join(marks.toDF("one", "first"), "one").join(marks.toDF("other", "second"), "other")
         likely = tables.save(compare_signatures(signed, percent, miss))
         common = F.size(F.array_intersect("left", "right"))
         exact = likely.join(sets.toDF("one", "left"), "one").join(sets.toDF("other", "right"), "other")
         exact = exact.select("one", "other", common.alias("both"), (F.size("left") + F.size("right")).alias("total")).where(f"100 * both >= {percent} * (total - both)")
         found = tables.save(exact.select("one", "other"))
-        links = found if links is None else links.union(found)
-        labels = components(links, tables)
         # Leaders have been compared with all others of their buckets.
-        rest = members.join(chosen.select("bucket", F.col("leader.class").alias("class")), ["bucket", "class"], "left_anti").drop("label")
-        members = tables.save(rest.join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn("label", F.coalesce("label", "class")))
+        members = members.join(chosen.select("bucket", F.col("leader.class").alias("class")), ["bucket", "class"], "left_anti")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = components(links, tables)
+            members = members.drop("label").join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn("label", F.coalesce("label", "class"))
         leaders *= MORE_LEADERS
 
     joined = classes.select("set_id", "class", "copies")
