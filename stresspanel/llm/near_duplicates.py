@@ -190,30 +190,33 @@ def link_documents(documents: DataFrame, percent: int = 85, size: int = 5, miss:
     members = members.join(smallest, "bucket").where(f"100 * open >= {percent} * (n + least - open)").drop("least")
     marks = classes.select("class", "signature")
 
-    links, labels, leaders = None, None, 1
+    links, labels, leaders = None, None, 0
     while True:
         mixed = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
         members = tables.save(members.join(mixed, "bucket", "left_semi"))
         if members.isEmpty():
             break
-        slot = F.pmod(F.xxhash64("class", F.lit(leaders)), F.lit(leaders))
+        slot = F.pmod(F.xxhash64("class", F.lit(leaders)), F.lit(max(leaders, 1)))
         chosen = tables.save(members.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("apart", "class", "n", "open", "label")).alias("leader")).select("bucket", "leader"))
         both = F.least("open", "leader.open")
         possible = (F.col("label") != F.col("leader.label")) & (100 * both >= percent * (F.col("n") + F.col("leader.n") - both))
-        pairs = members.join(chosen, "bucket").where(possible).select(F.least("class", "leader.class").alias("one"), F.greatest("class", "leader.class").alias("other")).distinct()
+        pairs = members.join(chosen, "bucket").where(possible).select("class", "leader")
+        if not leaders:  # at first, each class meets only the best leader of all its buckets
+            pairs = pairs.groupBy("class").agg(F.min("leader").alias("leader"))
+        pairs = pairs.select(F.least("class", "leader.class").alias("one"), F.greatest("class", "leader.class").alias("other")).distinct()
         signed = pairs.join(marks.toDF("one", "first"), "one").join(marks.toDF("other", "second"), "other")
         likely = tables.save(compare_signatures(signed, percent, miss))
         common = F.size(F.array_intersect("left", "right"))
         exact = likely.join(sets.toDF("one", "left"), "one").join(sets.toDF("other", "right"), "other")
         exact = exact.select("one", "other", common.alias("both"), (F.size("left") + F.size("right")).alias("total")).where(f"100 * both >= {percent} * (total - both)")
         found = tables.save(exact.select("one", "other"))
-        # Leaders have been compared with all others of their buckets.
-        members = members.join(chosen.select("bucket", F.col("leader.class").alias("class")), ["bucket", "class"], "left_anti")
+        if leaders:  # they have been compared with all others of their buckets
+            members = members.join(chosen.select("bucket", F.col("leader.class").alias("class")), ["bucket", "class"], "left_anti")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             labels = components(links, tables)
             members = members.drop("label").join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn("label", F.coalesce("label", "class"))
-        leaders *= MORE_LEADERS
+        leaders = leaders * MORE_LEADERS or 1
 
     joined = classes.select("set_id", "class", "copies")
     if links is not None:
