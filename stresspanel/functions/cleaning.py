@@ -45,8 +45,3 @@ def ratio(num: Column | str, den: Column | str) -> Column:
     n = F.col(num) if isinstance(num, str) else num
     d = F.col(den) if isinstance(den, str) else den
     return finite_or_null(F.try_divide(n, d))
-
-
-def non_negative_zero(col: Column) -> Column:
-    """Map -0.0 to 0.0 so that equal values hash equally."""
-    return F.when(col == F.lit(0.0), F.lit(0.0)).otherwise(col)

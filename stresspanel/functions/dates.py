@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # YYYY-MM-DD, optionally with ' HH:MM:SS' or 'THH:MM:SS', optionally followed
 # by an offset +-HH:MM or Z.  No offset means UTC.
-DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}))?(Z|[+-]\d{2}:\d{2})?$"
+DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}))?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def published_at(col: Column | str) -> Column:

@@ -82,4 +82,4 @@ def area_centroid(geometry: Column) -> Column:
                         (acc["my"] + sign * m["my"]).alias("my"))
 
     tot = F.aggregate(per_ring, zero, add)
-    return F.struct((tot["mx"] / tot["a"]).alias("x"), (tot["my"] / tot["a"]).alias("y"), tot["a"].alias("area_m2"))
+    return F.struct(F.try_divide(tot["mx"], tot["a"]).alias("x"), F.try_divide(tot["my"], tot["a"]).alias("y"), tot["a"].alias("area_m2"))

@@ -108,27 +108,6 @@ def derive_panel(df: DataFrame, spec: PanelSpec = PanelSpec(), measures: Sequenc
     return labelled.select(*order)
 
 
-def panel_lag(df: DataFrame, spec: PanelSpec, cols: Sequence[str], periods: int = 1) -> DataFrame:
-    """Add ``<col>_L<periods>``: the value from the entity's ``periods``-th previous row."""
-    w = spec.ordered()
-    return df.select("*", *[F.lag(c, periods).over(w).alias(f"{c}_L{periods}") for c in cols])
-
-
-def panel_diff(df: DataFrame, spec: PanelSpec, col: str, name: str | None = None) -> DataFrame:
-    """Add ``name`` (default ``D<col>``) = value minus the previous row's value, and its own lag."""
-    w = spec.ordered()
-    name = name or f"D{col}"
-    return df.select("*", (F.col(col) - F.lag(col, 1).over(w)).alias(name),
-                     (F.lag(col, 1).over(w) - F.lag(col, 2).over(w)).alias(f"{name}_L1"))
-
-
-def panel_growth(df: DataFrame, spec: PanelSpec, cols: Sequence[str]) -> DataFrame:
-    """Add ``<col>_L1`` and ``D<col>`` = (x - lag) / lag, NULL when the lag is 0 or missing."""
-    lagged = panel_lag(df, spec, cols)
-    return lagged.select("*", *[finite_or_null(F.try_divide(F.col(c) - F.col(f"{c}_L1"), F.col(f"{c}_L1")))
-                                .alias(f"D{c}") for c in cols])
-
-
 def group_quantile(df: DataFrame, spec: PanelSpec, col: str, q: float, name: str = "_q") -> DataFrame:
     """Attach the entity's linearly interpolated ``q`` quantile of non-null ``col`` to each row."""
     return df.withColumn(name, F.percentile(F.col(col), F.lit(q)).over(spec.whole()))

@@ -11,7 +11,6 @@ size is bounded by the vocabulary cap times the number of classes.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -142,7 +141,8 @@ class SentimentModel:
             row_k = coef[k] if len(self.classes) > 1 else coef[0]
             for j, term in enumerate(self.vocabulary):
                 rows.append((term, cls, int(self.df[j]), float(self.idf[j]), float(row_k[j])))
-            rows.append(("(intercept)", cls, 0, None, float(intercepts[k if len(self.classes) > 1 else 0])))
+            # A single class needs no intercept; the optimiser leaves it infinite.
+            rows.append(("(intercept)", cls, 0, None, float(intercepts[k]) if len(self.classes) > 1 else 0.0))
         return spark.createDataFrame(rows, "term string, class string, df bigint, idf double, weight double")
 
 
@@ -192,8 +192,3 @@ def fit_sentiment(clean: DataFrame, stop_words: Sequence[str] | None = None, min
 def _active_session():
     from pyspark.sql import SparkSession
     return SparkSession.getActiveSession()
-
-
-def idf_value(n_docs: int, df: int) -> float:
-    """Smoothed inverse document frequency ln((1+n)/(1+df)) + 1."""
-    return math.log((1.0 + n_docs) / (1.0 + df)) + 1.0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stresspanel.functions.cleaning import finite_or_null, strip_edges, whole_number
 from stresspanel.operators.panel import PanelSpec, derive_panel
-from stresspanel.plans.evaluation import METRICS_SCHEMA, evaluate_holdout, evaluation_rows, last_year_split, split
+from stresspanel.plans.evaluation import METRICS_SCHEMA, evaluate_holdout, evaluation_rows, held_out_year, split
 from stresspanel.plans.news import headline_sentiment_index
 from stresspanel.plans.scoring import SENTIMENT_FEATURES, apply_scores, attach_index, fit_stress_models
 from stresspanel.plans.state import REPORT_WINDOW, sensitivity_of, stress_summary_of
@@ -119,7 +119,7 @@ def evaluate_bank_feature_sets(spark: SparkSession, data_dir: str, out_dir: str
     """Holdout comparison of the two feature sets at bank grain; writes the metrics table."""
     out_dir = out_dir or scratch_path(spark, "bank-evaluation")
     rows = evaluation_rows(bank_panel_with_index(spark, data_dir)).persist()
-    test_year, _ = last_year_split(rows)
+    test_year = held_out_year(rows)
     train, test = split(rows, test_year)
     metrics = spark.createDataFrame(evaluate_holdout(train, test, test_year, BANK_SETUPS), METRICS_SCHEMA)
     sink_parquet(metrics, f"{out_dir}/bank_metrics")

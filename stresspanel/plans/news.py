@@ -18,11 +18,10 @@ from stresspanel.functions.dates import published_at, utc_date, utc_year
 from stresspanel.functions.keywords import POLICY_KEYWORDS, contains_any
 from stresspanel.operators.sentiment import SentimentModel, clean_phrases, fit_sentiment
 from stresspanel.plans.state import news_window
-from stresspanel.operators.memo import memoized
 from stresspanel.session import scratch_path
 from stresspanel.sources.sinks import write_side_output
 from stresspanel.operators.joins import broadcast_if_bounded
-from stresspanel.sources.tables import scan_headlines, scan_labelled_phrases, scan_listings, table_path
+from stresspanel.sources.tables import scan_headlines, scan_labelled_phrases, scan_listings
 
 
 def latest_delivery(rows: DataFrame, key: str = "headline_id", order: str = "ingested_at") -> DataFrame:
@@ -99,10 +98,8 @@ def clean_labelled_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_classifier(spark: SparkSession, data_dir: str, **params) -> SentimentModel:
-    """Fit the tone classifier on the labelled phrase corpus (once per session and input)."""
-    path = table_path(data_dir, "labelled_phrases")
-    return memoized(spark, "sentiment", path, params,
-                    lambda: fit_sentiment(clean_labelled_phrases(spark, data_dir), **params))
+    """Fit the tone classifier on the labelled phrase corpus."""
+    return fit_sentiment(clean_labelled_phrases(spark, data_dir), **params)
 
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -136,21 +133,9 @@ def sentiment_index_of(scored: DataFrame) -> DataFrame:
 
 
 def headline_sentiment_index(spark: SparkSession, data_dir: str, model: SentimentModel | None = None) -> DataFrame:
-    """Yearly tone index of policy headlines inside the news window.
-
-    With the session's classifier the index (one row per year of the news
-    window) is computed once per session and input and kept cached.
-    """
-    if model is not None:
-        return sentiment_index_of(score_headlines(policy_headline_filter(spark, data_dir), model))
-
-    def build() -> DataFrame:
-        index = sentiment_index_of(score_headlines(policy_headline_filter(spark, data_dir),
-                                                   train_classifier(spark, data_dir))).persist()
-        index.count()
-        return index
-    paths = tuple(table_path(data_dir, t) for t in ("state_summary", "headlines", "labelled_phrases"))
-    return memoized(spark, "sentiment-index", paths, {}, build)
+    """Yearly tone index of policy headlines inside the news window, scored by ``model`` or a newly trained one."""
+    model = model or train_classifier(spark, data_dir)
+    return sentiment_index_of(score_headlines(policy_headline_filter(spark, data_dir), model))
 
 
 def policy_news_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +192,7 @@ def headline_feed_quality(spark: SparkSession, data_dir: str, late_days: int = 3
         (F.row_number().over(id_day) == 1).alias("first_of_day"),
         (F.col("title").isNull() | (strip_edges("title") == "")).alias("bad_title"),
         pub.isNull().alias("bad_date"),
-        (pub.isNotNull() & (F.col("ingested_at") > pub + F.expr(f"INTERVAL {int(late_days)} DAYS"))).alias("late"),
+        (pub.isNotNull() & (F.unix_micros("ingested_at") - F.unix_micros(pub) > int(late_days) * 86_400_000_000)).alias("late"),
     )
     def flag(c: str):
         return F.sum(F.col(c).cast("long"))

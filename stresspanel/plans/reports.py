@@ -9,7 +9,7 @@ from stresspanel.operators.joins import broadcast_if_bounded
 from stresspanel.operators.regression import sensitivity_columns
 from stresspanel.plans.news import headline_sentiment_index
 from stresspanel.plans.scoring import panel_with_index, scored_state_panel
-from stresspanel.plans.state import REPORT_WINDOW, build_state_panel, sensitivity_of
+from stresspanel.plans.state import REPORT_WINDOW, state_panel, sensitivity_of
 from stresspanel.plans.views import regions_stripped
 from stresspanel.sources.sinks import write_side_output
 
@@ -55,7 +55,7 @@ def smoothed_sentiment_index(spark: SparkSession, data_dir: str, years: int = 3)
 
 def lead_lag_sentiment_correlation(spark: SparkSession, data_dir: str, horizons: int = 2) -> DataFrame:
     """Pooled correlation and slope of DROA on news negativity ``h`` years earlier, h in -2..2."""
-    panel = build_state_panel(spark, data_dir).filter(F.col("DROA").isNotNull()).select("YEAR", "DROA")
+    panel = state_panel(spark, data_dir).filter(F.col("DROA").isNotNull()).select("YEAR", "DROA")
     index = headline_sentiment_index(spark, data_dir).filter(F.col("sent_neg_share").isNotNull()) \
         .select(F.col("YEAR").alias("_iy"), "sent_neg_share")
     hs = F.array(*[F.lit(h) for h in range(-horizons, horizons + 1)])
@@ -78,6 +78,6 @@ def exposure_weighted_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     mapped = F.coalesce(F.col("_mapped"), F.lit(False))
     # One row per year: the totals are broadcast back instead of windowing every year's rows in one task.
     totals = joined.groupBy("YEAR").agg(F.sum(F.when(mapped, F.col("ASSET"))).alias("_total"))
-    weight = F.when(mapped, F.col("ASSET") / F.col("_total"))
+    weight = F.when(mapped, F.try_divide("ASSET", "_total"))
     return joined.join(F.broadcast(totals), "YEAR").select(
         "STNAME", "YEAR", weight.alias("weight"), (F.col("StressScore") * weight).alias("weighted_score"))

@@ -10,12 +10,11 @@ from pyspark.sql import types as T
 
 from stresspanel.operators.models import LinearFit, complete_rows, fit_logistic, fit_ridge
 from stresspanel.plans.news import headline_sentiment_index
-from stresspanel.plans.state import build_state_panel
+from stresspanel.plans.state import state_panel
 from stresspanel.session import scratch_path
-from stresspanel.operators.memo import memoized, remember
 from stresspanel.operators.quantiles import exact_medians
 from stresspanel.sources.sinks import sink_csv, sink_parquet
-from stresspanel.sources.tables import scan_csv, table_path
+from stresspanel.sources.tables import scan_csv
 
 FUNDAMENTAL_FEATURES = ("ROA_L1", "DROA_L1", "DASSET", "DDEP", "DBANKS", "NIM")
 SENTIMENT_FEATURES = ("sent_mean", "sent_neg_share", "news_count")
@@ -79,7 +78,7 @@ def apply_scores(df: DataFrame, models: StressModels) -> DataFrame:
 
 def panel_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state panel joined to the yearly policy-news tone index."""
-    return attach_index(build_state_panel(spark, data_dir), headline_sentiment_index(spark, data_dir))
+    return attach_index(state_panel(spark, data_dir), headline_sentiment_index(spark, data_dir))
 
 
 def score_state_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,23 +129,17 @@ def write_scored_panel(scored: DataFrame, out_dir: str) -> tuple[str, str]:
     partitions let single-year views read only their folder.
     """
     scored = scored.persist()
-    order = scored.columns
     table = sink_parquet(scored, f"{out_dir}/scored_panel.parquet", partition_by=("YEAR",))
     csv = sink_csv(scored, f"{out_dir}/scored_panel.csv")
-    _ORDER[table] = order
     scored.unpersist()
     return table, csv
 
 
-# Column order of each written table (a partition column is read back last).
-_ORDER: dict[str, list[str]] = {}
-
-
 def read_scored_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read a scored panel table back with its columns in the written order."""
+    """Read a scored panel table back with its columns in the schema's order; a partition column would come last."""
     df = spark.read.parquet(table)
-    order = _ORDER.get(table) or [f.name for f in SCORED_SCHEMA.fields if f.name in df.columns]
-    return df.select(*order)
+    known = [f.name for f in SCORED_SCHEMA.fields if f.name in df.columns]
+    return df.select(*known, *[c for c in df.columns if c not in known])
 
 
 def build_scored_state_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -158,8 +151,6 @@ def build_scored_state_panel(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = out_dir or scratch_path(spark, "scored-state-panel")
     scored = score_state_panel(spark, data_dir)
     table, _ = write_scored_panel(scored, out_dir)
-    paths = tuple(table_path(data_dir, t) for t in SCORED_INPUTS)
-    remember(spark, "scored-state-panel", paths, {}, out_dir)
     return read_scored_table(spark, table)
 
 
@@ -174,31 +165,21 @@ def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols)
 
 
-SCORED_INPUTS = ("state_summary", "headlines", "labelled_phrases")
-
-
 def scored_panel_folder(spark: SparkSession, data_dir: str) -> str:
-    """Folder of a scored panel written from the current inputs in this session.
-
-    The end-to-end build runs once per session and input; later jobs read
-    its table (or CSV) instead of refitting the models.
-    """
-    def build() -> str:
-        out_dir = scratch_path(spark, "scored-state-panel")
-        write_scored_panel(score_state_panel(spark, data_dir), out_dir)
-        return out_dir
-    paths = tuple(table_path(data_dir, t) for t in SCORED_INPUTS)
-    return memoized(spark, "scored-state-panel", paths, {}, build)
+    """A new folder with the scored panel of the current inputs, as Parquet and CSV."""
+    out_dir = scratch_path(spark, "scored-state-panel")
+    write_scored_panel(score_state_panel(spark, data_dir), out_dir)
+    return out_dir
 
 
 def scored_state_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored panel as stored by the session's end-to-end build."""
+    """The scored panel of the current inputs, written and read back."""
     return read_scored_table(spark, f"{scored_panel_folder(spark, data_dir)}/scored_panel.parquet")
 
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and population deviation of each fundamental feature over labelled panel rows."""
-    panel = build_state_panel(spark, data_dir)
+    panel = state_panel(spark, data_dir)
     feats = present(panel, FUNDAMENTAL_FEATURES)
     rows = panel.filter(F.col("bad_year").isNotNull() & F.col("severity").isNotNull()).persist()
     medians = exact_medians(rows, feats)

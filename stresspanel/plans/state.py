@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stresspanel.functions.cleaning import finite_or_null, strip_edges, strip_to_null, whole_number
+from stresspanel.functions.cleaning import finite_or_null, strip_to_null, whole_number
 from stresspanel.operators.panel import PanelSpec, conflicting_keys, dedupe_or_fail, derive_panel, period_window
 from stresspanel.operators.regression import sensitivity_columns
-from stresspanel.sources.sinks import write_side_output
-from stresspanel.operators.memo import memoized
-from stresspanel.sources.tables import scan_state_summary, table_path
+from stresspanel.session import scratch_path
+from stresspanel.sources.sinks import sink_parquet, write_side_output
+from stresspanel.sources.tables import scan_state_summary
 
 STATE = PanelSpec("STNAME", "YEAR")
 REQUIRED = ("STNAME", "YEAR", "ASSET", "NETINC")
@@ -37,6 +37,14 @@ def clean_fundamentals(raw: DataFrame, spec: PanelSpec = STATE) -> DataFrame:
 
 def build_state_panel(spark: SparkSession, data_dir: str, on_conflict: str = "fail",
                       out_dir: str | None = None) -> DataFrame:
+    """Write the state-year panel as Parquet under ``out_dir`` and return it; see :func:`state_panel`."""
+    out_dir = out_dir or scratch_path(spark, "state-panel")
+    panel = state_panel(spark, data_dir, on_conflict, out_dir)
+    return spark.read.schema(panel.schema).parquet(sink_parquet(panel, f"{out_dir}/state_panel.parquet"))
+
+
+def state_panel(spark: SparkSession, data_dir: str, on_conflict: str = "fail",
+                out_dir: str | None = None) -> DataFrame:
     """State-year panel: cleaned fundamentals plus lags, growth, downturn labels and severity.
 
     Exact repeated rows count once; differing rows with one (STNAME, YEAR)
@@ -115,7 +123,7 @@ def stress_summary_of(panel: DataFrame, entity: str, lo: int | None, hi: int | N
 def state_stress_summary(spark: SparkSession, data_dir: str, lo: int = REPORT_WINDOW[0],
                          hi: int = REPORT_WINDOW[1], out_dir: str | None = None) -> DataFrame:
     """Per-state downturn record over a year window, worst shares first; also written as CSV."""
-    summary = stress_summary_of(build_state_panel(spark, data_dir), "STNAME", lo, hi)
+    summary = stress_summary_of(state_panel(spark, data_dir), "STNAME", lo, hi)
     ordered = summary.orderBy(F.desc_nulls_last("bad_year_share"), F.desc_nulls_last("cumulative_negative_droa"),
                               F.asc("STNAME"))
     return write_side_output(ordered, out_dir, f"state_stress_summary_{lo}_{hi}", "csv")
@@ -151,7 +159,7 @@ def sensitivity_of(panel_with_index: DataFrame, entity: str, lo: int, hi: int, w
 
 def rolling_roa_volatility(spark: SparkSession, data_dir: str, rows: int = 3) -> DataFrame:
     """Sample volatility of ROA over each row and the state's previous ``rows - 1`` rows."""
-    panel = build_state_panel(spark, data_dir)
+    panel = state_panel(spark, data_dir)
     w = STATE.ordered().rowsBetween(-(rows - 1), 0)
     n_obs = F.count("ROA").over(w)
     return panel.select(
@@ -173,7 +181,7 @@ def news_window_bounds_of(panel: DataFrame, span: int = 10, empty: tuple[int, in
 
 def news_window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year range of headlines to score."""
-    return news_window_bounds_of(build_state_panel(spark, data_dir))
+    return news_window_bounds_of(state_panel(spark, data_dir))
 
 
 def news_window(spark: SparkSession, data_dir: str) -> tuple[int, int]:
@@ -183,16 +191,14 @@ def news_window(spark: SparkSession, data_dir: str) -> tuple[int, int]:
     year of the cleaned rows: a narrow scan and a one-row aggregate, without
     the panel's shuffle and windows.
     """
-    def build() -> tuple[int, int]:
-        cleaned = clean_fundamentals(scan_state_summary(spark, data_dir), STATE)
-        row = news_window_bounds_of(cleaned).first()
-        return int(row["lo"]), int(row["hi"])
-    return memoized(spark, "news-window", table_path(data_dir, "state_summary"), {}, build)
+    cleaned = clean_fundamentals(scan_state_summary(spark, data_dir), STATE)
+    row = news_window_bounds_of(cleaned).first()
+    return int(row["lo"]), int(row["hi"])
 
 
 def panel_year_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct years of the panel with the first and last year."""
-    years = build_state_panel(spark, data_dir).select("YEAR").distinct()
+    years = state_panel(spark, data_dir).select("YEAR").distinct()
     agg = years.agg(F.sort_array(F.collect_list("YEAR")).alias("years"))
     return agg.select(
         F.coalesce(F.col("years"), F.array().cast("array<int>")).alias("years"),
@@ -200,7 +206,3 @@ def panel_year_domain(spark: SparkSession, data_dir: str) -> DataFrame:
         F.element_at(F.col("years"), -1).alias("max_year"),
     ).select("years", F.when(F.size("years") > 0, F.col("min_year")).alias("min_year"),
              F.when(F.size("years") > 0, F.col("max_year")).alias("max_year"))
-
-
-def strip_names(df: DataFrame, col: str = "NAME") -> DataFrame:
-    return df.withColumn(col, strip_edges(col))

@@ -11,7 +11,7 @@ from stresspanel.operators.joins import broadcast_if_bounded
 from stresspanel.operators.models import complete_rows
 from stresspanel.plans.news import policy_news_volume
 from stresspanel.plans.scoring import SCORE_FEATURES, TARGETS, present, scored_state_panel
-from stresspanel.plans.state import REPORT_WINDOW, build_state_panel
+from stresspanel.plans.state import REPORT_WINDOW, state_panel
 from stresspanel.sources.sinks import write_side_output
 from stresspanel.sources.tables import scan_regions
 
@@ -38,7 +38,7 @@ def latest_scored_year(spark: SparkSession, data_dir: str) -> DataFrame:
     A row gets a score when it has every model feature and both targets; the
     sentiment features are present exactly in years with policy headlines.
     """
-    panel = build_state_panel(spark, data_dir)
+    panel = state_panel(spark, data_dir)
     news_years = policy_news_volume(spark, data_dir).select("YEAR", F.lit(1.0).alias("sent_mean"),
                                                             F.lit(1.0).alias("sent_neg_share"),
                                                             F.lit(1).alias("news_count"))
@@ -103,7 +103,7 @@ def bad_year_shares(panel: DataFrame, lo: int, hi: int) -> DataFrame:
 
 def exposure_map(spark: SparkSession, data_dir: str, lo: int = REPORT_WINDOW[0], hi: int = REPORT_WINDOW[1]) -> DataFrame:
     """Share of bad years per map region over ``[lo, hi]``, with the overall maximum."""
-    shares = bad_year_shares(build_state_panel(spark, data_dir), lo, hi).withColumnRenamed("STNAME", "NAME")
+    shares = bad_year_shares(state_panel(spark, data_dir), lo, hi).withColumnRenamed("STNAME", "NAME")
     regions = regions_stripped(spark, data_dir).select("NAME", "STUSPS")
     joined = regions.join(broadcast_if_bounded(shares), "NAME", "left")
     return joined.select("NAME", "STUSPS", "bad_year_share",
@@ -113,7 +113,7 @@ def exposure_map(spark: SparkSession, data_dir: str, lo: int = REPORT_WINDOW[0],
 def region_label_points(spark: SparkSession, data_dir: str, lo: int = REPORT_WINDOW[0],
                         hi: int = REPORT_WINDOW[1]) -> DataFrame:
     """Equal-area centroid and two-letter code of each region that has a bad-year share."""
-    shares = bad_year_shares(build_state_panel(spark, data_dir), lo, hi) \
+    shares = bad_year_shares(state_panel(spark, data_dir), lo, hi) \
         .filter(F.col("bad_year_share").isNotNull()).select(F.col("STNAME").alias("NAME"))
     regions = regions_stripped(spark, data_dir).join(broadcast_if_bounded(shares), "NAME", "left_semi")
     c = area_centroid(F.col("geometry"))
@@ -138,12 +138,13 @@ def region_boundary_checks(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def _fold(col):
-    return F.lower(F.upper(col))
+    """``col`` without case; dotless i has no other case in common with i, so it is set aside."""
+    return F.lower(F.upper(F.translate(col, "\u0131", "\ue000")))
 
 
 def unmatched_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names failing the exact state-to-region match, with a match ignoring case if there is one."""
-    panel_names = build_state_panel(spark, data_dir).select(F.col("STNAME").alias("name")).distinct()
+    panel_names = state_panel(spark, data_dir).select(F.col("STNAME").alias("name")).distinct()
     region_names = regions_stripped(spark, data_dir).select(F.col("NAME").alias("name")).distinct()
 
     def side(label: str, mine: DataFrame, theirs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -35,27 +36,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
     return spark
 
 
+@lru_cache(maxsize=8)
+def _local_folder(_application: str) -> str:
+    return tempfile.mkdtemp(prefix="stresspanel-")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting names a shared file system folder and is left as
-    it is.  Only when it is unset (local runs and tests) a fresh private
-    folder is created and set.
+    On a cluster the setting names a folder on shared storage, and without it
+    this fails.  A local run without the setting gets a new private folder.
+    The session's settings stay as they are.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="stresspanel-ckpt-")
-        try:
-            spark.conf.set("spark.checkpoint.dir", current)
-        except Exception:  # some deployments refuse to change core settings at runtime
-            pass
-    spark.sparkContext.setCheckpointDir(current)
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage that all workers share")
+        current = _local_folder(spark.sparkContext.applicationId)
     return current.removeprefix("file:")
 
 

@@ -177,8 +177,6 @@ def stream_sentiment_index(spark: SparkSession, data_dir: str, out_dir: str | No
 # Daily ticker counts in event time.
 
 LATE_LIMIT_HOURS = 48
-# Extra watermark delay for deliveries arriving out of arrival-time order.
-DISORDER_HOURS = 24
 
 ONTIME_SCHEMA = T.StructType([T.StructField("headline_id", T.LongType()), T.StructField("day", T.DateType()),
                               T.StructField("stock", T.StringType()), T.StructField("ingested_at", T.TimestampType())])
@@ -190,34 +188,28 @@ def daily_ticker_counts(spark: SparkSession, source: str, out_dir: str, files_pe
     """Count each headline once, on the day and ticker of its first on-time delivery.
 
     A delivery is late when it arrives more than ``late_hours`` after the end
-    of its UTC publication day; late rows go to a side output.  De-duplication
-    state is keyed by headline_id and watermarked on the publication day, so
-    it is dropped once no on-time delivery for that day can still arrive.
+    of its UTC publication day; headlines with late deliveries only go to a
+    side output.  Each micro-batch is written once, split by lateness.  The
+    earliest delivery by arrival time is chosen from what was written, so
+    neither the order of processing nor a wrong publication date of another
+    headline can change a count.
     """
     stream = read_stream(spark, source, HEADLINES_SCHEMA, files_per_trigger)
-    pub = published_at("date")
-    rows = stream.select("headline_id", "stock", "ingested_at", utc_date(pub).alias("day")) \
-        .filter(F.col("day").isNotNull())
+    rows = stream.select("headline_id", "stock", "ingested_at", utc_date(published_at("date")).alias("day")).filter(F.col("day").isNotNull())
     day = F.col("day")
-    day_start = F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0),
-                                 F.lit("UTC"))
-    deadline = F.col("day_start") + F.expr(f"INTERVAL {24 + late_hours} HOURS")
-    rows = rows.withColumn("day_start", day_start).withColumn("late", F.col("ingested_at") > deadline)
-
-    late_rows = rows.filter(F.col("late")).select("headline_id", "day", "stock", "ingested_at")
-    delay = 24 + late_hours + DISORDER_HOURS
-    ontime = rows.filter(~F.col("late")).withWatermark("day_start", f"{delay} hours") \
-        .dropDuplicatesWithinWatermark(["headline_id"]).select("headline_id", "day", "stock", "ingested_at")
-
-    def handle_ontime(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/ontime", batch_id)
+    day_start = F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    allowed = (24 + late_hours) * 3600 * 1_000_000
+    rows = rows.withColumn("late", F.unix_micros("ingested_at") - F.unix_micros(day_start) > allowed)
 
-    def handle_late(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/late", batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for late, folder in ((False, "ontime"), (True, "late")):
+            write_batch(batch.filter(F.col("late") == late).select("headline_id", "day", "stock", "ingested_at"), f"{out_dir}/{folder}", batch_id)
+        batch.unpersist()
 
-    run_available(ontime, f"{out_dir}/checkpoint-ontime", handle_ontime)
-    run_available(late_rows, f"{out_dir}/checkpoint-late", handle_late)
-    counted = read_log(spark, f"{out_dir}/ontime", ONTIME_SCHEMA)
+    run_available(rows, f"{out_dir}/checkpoint-daily", handle)
+    first = F.min(F.struct("ingested_at", "day", "stock")).alias("first")
+    counted = read_log(spark, f"{out_dir}/ontime", ONTIME_SCHEMA).groupBy("headline_id").agg(first).select("headline_id", "first.day", "first.stock")
     late = read_log(spark, f"{out_dir}/late", LATE_SCHEMA)
     late.join(counted.select("headline_id"), "headline_id", "left_anti") \
         .write.mode("overwrite").parquet(f"{out_dir}/late_only")

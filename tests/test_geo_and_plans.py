@@ -56,7 +56,7 @@ def _plan(df) -> str:
 
 
 def test_state_panel_has_one_shuffle_and_no_python(spark, sf001):
-    plan = _plan(state.build_state_panel(spark, sf001))
+    plan = _plan(state.state_panel(spark, sf001))
     assert plan.count("Exchange") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
