@@ -6,14 +6,16 @@
 2. Bands of the signature hash classes into buckets; only classes that share
    one are candidates.  Shingles that occur in one candidate alone bound its
    similarity with any other, which rules out most of the rest.
-3. In every bucket some leaders are compared with the others, never all with
-   all.  A leader is the class with the fewest shingles of its own, which in a
-   large group is the text that the others were made from.  Pairs are compared
-   on one batch of the signature after the other and dropped as soon as the
-   chance that they reach the similarity is below the allowed miss; survivors
-   are compared on their full sets.
-4. Links join classes to components.  Buckets that still hold several components
-   get more leaders, until every pair is either in one component or compared.
+3. Each class is compared with its reference: among the classes of its buckets,
+   that with the fewest shingles of its own, which in a large group is the text
+   that the others were made from.  Pairs are compared on one batch of the
+   signature after the other and dropped as soon as the chance that they reach
+   the similarity is below the allowed miss; survivors are compared on their
+   full sets.  Links join classes to components.
+4. Classes with one reference that are still apart can only be similar if they
+   share changes to it, so they meet by rare changes, never all with all.
+5. Buckets that hold several components and references get leaders, more in each
+   round, until every pair is in one component or compared.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from math import lgamma, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stresspanel.llm.spans import BASE, Words, map_texts, mix, text_slices
@@ -155,6 +157,39 @@ def components(links: DataFrame, tables: Tables) -> DataFrame:
             return labels
 
 
+def ordered_pair(one: str, other: str) -> Column:
+    return F.struct(F.least(one, other).alias("one"), F.greatest(one, other).alias("other")).alias("pair")
+
+
+def pairs_by_difference(grouped: DataFrame, sets: DataFrame, tables: Tables, percent: int) -> DataFrame:
+    """Pairs of classes with one reference and different labels that may reach the similarity.
+
+    ``grouped`` has ``class``, ``n`` (its shingles), ``label``, ``reference`` and ``reference_n``.
+    Two sets that differ from the reference in D1 and D2 differ from each other
+    in |D1| + |D2| - 2 |D1 & D2| shingles, so similar ones must share part of
+    their differences unless both are near the reference, which links them
+    already.  With each difference ordered from rare to common shingles, the
+    first shared one comes early in both; only pairs that meet there are returned.
+    """
+    mixed = grouped.groupBy("reference").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("reference")
+    texts = grouped.join(mixed, "reference", "left_semi").join(sets.toDF("class", "own"), "class").join(sets.toDF("reference", "theirs"), "reference")
+    differing = F.concat(F.array_except("own", "theirs"), F.array_except("theirs", "own"))
+    apart, total = 100 + percent, 100 - percent  # similar: apart * differing shingles <= total * shingles of both
+    texts = texts.select("reference", "class", "n", "label", "reference_n", differing.alias("part")).withColumn("d", F.size("part"))
+    texts = texts.withColumn("beyond", F.expr(f"{apart} * d - {total} * (n + reference_n)"))
+    parts = tables.save(texts.withColumn("part", F.explode("part")).drop("reference_n"))
+    shared = parts.groupBy("reference", "part").agg(F.count("*").alias("users")).where("users > 1")
+    own = Window.partitionBy("class")
+    place = F.col("d") - F.count("*").over(own) + F.row_number().over(own.orderBy("users", "part")) - 1
+    least = F.expr(f"if(beyond > 0, beyond, {apart - total} * d)")  # 2 * apart times what any pair shares at least
+    early = parts.join(shared, ["reference", "part"]).withColumn("room", 2 * apart * (F.col("d") - place)).where(F.col("room") >= least)
+    early = tables.save(early.select("reference", "part", F.struct("class", "n", "label", "d", "beyond", "room").alias("it")))
+    needed = F.expr(f"{apart} * (far.d + it.d) - {total} * (far.n + it.n)")
+    once = F.expr("far.label != it.label AND (it.beyond <= 0 OR far.class < it.class)")
+    met = early.where("it.beyond > 0").withColumnRenamed("it", "far").join(early, ["reference", "part"]).where(once & (F.least("far.room", "it.room") >= needed))
+    return met.select(ordered_pair("far.class", "it.class")).select("pair.*").distinct()
+
+
 def link_documents(documents: DataFrame, percent: int = 85, size: int = 5, miss: float = 1e-4,
                    id_column: str = "doc_id", text_column: str = "text", folder: str | None = None) -> DataFrame:
     """Component of every document: id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -184,45 +219,63 @@ def link_documents(documents: DataFrame, percent: int = 85, size: int = 5, miss:
     own = own.where("n = 1").groupBy("class").agg(F.count("*").alias("own"))
     open_to = sets.select("class", F.size("shingles").alias("n")).join(own, "class", "left").select(
         "class", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("open"), (F.coalesce("own", F.lit(0)) / F.col("n")).alias("apart"))
-    members = tables.save(members.join(tables.save(open_to.where(f"100 * open >= {percent} * n")), "class").withColumn("label", F.col("class")))
+    members = tables.save(members.join(tables.save(open_to.where(f"100 * open >= {percent} * n")), "class"))
     # The smallest set of a bucket bounds the union from below.
     smallest = members.groupBy("bucket").agg(F.min("n").alias("least"))
     members = members.join(smallest, "bucket").where(f"100 * open >= {percent} * (n + least - open)").drop("least")
     marks = classes.select("class", "signature")
 
-    links, labels, leaders = None, None, 0
-    while True:
-        mixed = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
-        members = tables.save(members.join(mixed, "bucket", "left_semi"))
-        if members.isEmpty():
-            break
-        slot = F.pmod(F.xxhash64("class", F.lit(leaders)), F.lit(max(leaders, 1)))
-        chosen = tables.save(members.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("apart", "class", "n", "open", "label")).alias("leader")).select("bucket", "leader"))
-        both = F.least("open", "leader.open")
-        possible = (F.col("label") != F.col("leader.label")) & (100 * both >= percent * (F.col("n") + F.col("leader.n") - both))
-        pairs = members.join(chosen, "bucket").where(possible).select("class", "leader")
-        if not leaders:  # at first, each class meets only the best leader of all its buckets
-            pairs = pairs.groupBy("class").agg(F.min("leader").alias("leader"))
-        pairs = pairs.select(F.least("class", "leader.class").alias("one"), F.greatest("class", "leader.class").alias("other")).distinct()
+    def verify(pairs: DataFrame) -> DataFrame:
+        """The pairs (``one``, ``other``) that reach the similarity."""
         signed = pairs.join(marks.toDF("one", "first"), "one").join(marks.toDF("other", "second"), "other")
         likely = tables.save(compare_signatures(signed, percent, miss))
         common = F.size(F.array_intersect("left", "right"))
         exact = likely.join(sets.toDF("one", "left"), "one").join(sets.toDF("other", "right"), "other")
         exact = exact.select("one", "other", common.alias("both"), (F.size("left") + F.size("right")).alias("total")).where(f"100 * both >= {percent} * (total - both)")
-        found = tables.save(exact.select("one", "other"))
-        if leaders:  # they have been compared with all others of their buckets
-            members = members.join(chosen.select("bucket", F.col("leader.class").alias("class")), ["bucket", "class"], "left_anti")
+        return tables.save(exact.select("one", "other"))
+
+    def relabel(members: DataFrame, labels: DataFrame) -> DataFrame:
+        return members.drop("label").join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn("label", F.coalesce("label", "class"))
+
+    # The best leader of all its buckets is a class's reference.
+    leader = F.min(F.struct("apart", "class", "n", "open")).alias("leader")
+    members = tables.save(members)
+    best = members.join(members.groupBy("bucket").agg(leader), "bucket").groupBy("class").agg(F.first("n").alias("n"), F.first("open").alias("open"), F.min("leader").alias("leader"))
+    best = tables.save(best)
+    both = F.least("open", "leader.open")
+    possible = (F.col("class") != F.col("leader.class")) & (100 * both >= percent * (F.col("n") + F.col("leader.n") - both))
+    links = verify(best.where(possible).select(ordered_pair("class", "leader.class")).select("pair.*").distinct())
+    labels = components(links, tables)
+    grouped = relabel(best.select("class", "n", F.col("leader.class").alias("reference"), F.col("leader.n").alias("reference_n")), labels)
+    found = verify(pairs_by_difference(tables.save(grouped), sets, tables, percent))
+    if not found.isEmpty():
+        links = links.union(found)
+        labels = components(links, tables)
+    members = relabel(members.join(grouped.select("class", "reference"), "class"), labels)
+
+    # What is left are pairs of one bucket with different references.
+    leaders = 1
+    while True:
+        mixed = members.groupBy("bucket").agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("label", "reference")))
+        mixed = mixed.where("min_label != max_label AND min_reference != max_reference").select("bucket")
+        members = tables.save(members.join(mixed, "bucket", "left_semi"))
+        if members.isEmpty():
+            break
+        slot = F.pmod(F.xxhash64("class", F.lit(leaders)), F.lit(leaders))
+        chosen = tables.save(members.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("apart", "class", "n", "open", "label", "reference")).alias("leader")).select("bucket", "leader"))
+        unlike = (F.col("label") != F.col("leader.label")) & (F.col("reference") != F.col("leader.reference"))
+        pairs = members.join(chosen, "bucket").where(unlike & possible)
+        found = verify(pairs.select(ordered_pair("class", "leader.class")).select("pair.*").distinct())
+        # Leaders have been compared with all others of their buckets.
+        members = members.join(chosen.select("bucket", F.col("leader.class").alias("class")), ["bucket", "class"], "left_anti")
         if not found.isEmpty():
-            links = found if links is None else links.union(found)
+            links = links.union(found)
             labels = components(links, tables)
-            members = members.drop("label").join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn("label", F.coalesce("label", "class"))
-        leaders = leaders * MORE_LEADERS or 1
-
-    joined = classes.select("set_id", "class", "copies")
-    if links is not None:
-        joined = joined.join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn("class", F.coalesce("label", "class")).where("copies > 1 OR label IS NOT NULL")
-    else:
-        joined = joined.where("copies > 1")
+            members = relabel(members, labels)
+        leaders *= MORE_LEADERS
+
+    joined = classes.select("set_id", "class", "copies").join(labels.withColumnRenamed("node", "class"), "class", "left")
+    joined = joined.withColumn("class", F.coalesce("label", "class")).where("copies > 1 OR label IS NOT NULL")
     joined = tables.save(joined.select("set_id", F.col("class").alias("component_id")))
     component = F.coalesce("component_id", "doc")
     return sketches.join(joined, "set_id", "left").select(F.col("doc").alias(id_column), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc")).alias("kept"))

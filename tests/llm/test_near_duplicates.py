@@ -45,6 +45,13 @@ def made_up_texts():
             for _ in range(chance.randint(0, 5)):
                 own[chance.randrange(len(own))] = word()
             texts[next(number)] = " ".join(own)
+        # Revisions too far from the base, whose own copies share most changes.
+        for _ in range(3):
+            revised = list(base)
+            for at in chance.sample(range(150), 5):
+                revised[at] = word()
+            for at in chance.sample(range(150), 3):
+                texts[next(number)] = " ".join(revised[:at] + [word()] + revised[at + 1:])
         # A chain: each text is close to the next alone.
         for _ in range(8):
             at = chance.randrange(140)
