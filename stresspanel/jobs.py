@@ -63,6 +63,11 @@ JOBS = {
     "score_bank_panel": bank.score_bank_panel,
     "evaluate_bank_feature_sets": bank.evaluate_bank_feature_sets,
     "bank_sentiment_sensitivity": bank.bank_sentiment_sensitivity,
+    "bank_watchlist_recall_stress_score": bank.bank_watchlist_recall_stress_score,
+    "filing_revision_impact": bank.filing_revision_impact,
+    "reconcile_filings_with_summary": bank.reconcile_filings_with_summary,
+    "region_stress_summary": reports.region_stress_summary,
+    "state_sentiment_sensitivity_by_region": reports.state_sentiment_sensitivity_by_region,
     "approx_bad_year_labels": approx.approx_bad_year_labels,
     "approx_feature_medians": approx.approx_feature_medians,
     "approx_distinct_titles_per_year": approx.approx_distinct_titles_per_year,

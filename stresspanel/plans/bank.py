@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from stresspanel.functions.cleaning import finite_or_null, strip_edges, whole_number
 from stresspanel.operators.panel import PanelSpec, derive_panel
-from stresspanel.plans.evaluation import METRICS_SCHEMA, evaluate_holdout, evaluation_rows, held_out_year, split
+from stresspanel.plans.evaluation import METRICS_SCHEMA, evaluate_holdout, evaluation_rows, held_out_year, split, watchlist_recall
 from stresspanel.plans.news import headline_sentiment_index
 from stresspanel.plans.scoring import SENTIMENT_FEATURES, apply_scores, attach_index, fit_stress_models
-from stresspanel.plans.state import REPORT_WINDOW, sensitivity_of, stress_summary_of
+from stresspanel.plans.state import REPORT_WINDOW, sensitivity_of, state_panel, stress_summary_of
 from stresspanel.session import scratch_path
 from stresspanel.sources.sinks import sink_parquet
 from stresspanel.sources.tables import scan_call_reports
@@ -130,3 +130,59 @@ def bank_sentiment_sensitivity(spark: SparkSession, data_dir: str, lo: int = REP
                                hi: int = REPORT_WINDOW[1]) -> DataFrame:
     """Per-bank slope and correlation of ROA change on same-year and lagged tone."""
     return sensitivity_of(bank_panel_with_index(spark, data_dir), "CERT", lo, hi, with_summary=False)
+
+
+def bank_watchlist_recall_stress_score(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per home state and year, watch the ``k`` banks with the highest stress score.
+
+    Shows which downturns, and how much of their severity, a budget of ``k`` inspections would have caught.
+    Home states that differ only in case are one.
+    """
+    panel = bank_panel_from(merged_filings(spark, data_dir)).select("CERT", "YEAR", F.upper("STNAME").alias("STNAME"), "bad_year", "severity")
+    rows = panel.join(score_bank_panel(spark, data_dir).select("CERT", "YEAR", "StressScore"), ["CERT", "YEAR"], "left")
+    candidates = rows.filter(F.col("StressScore").isNotNull())
+    return watchlist_recall(rows, candidates, "CERT", [F.desc("StressScore"), F.asc("CERT")], k, group=("STNAME", "YEAR"))
+
+
+def filing_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How amended filings change each bank-year's return on assets and downturn label.
+
+    Compares the bank panel built from first filings with that built from the
+    latest ones; columns of a version without the bank-year are NULL.
+    """
+    return revision_impact(parse_filings(scan_call_reports(spark, data_dir)))
+
+
+def revision_impact(filings: DataFrame) -> DataFrame:
+    """As :func:`filing_revision_impact`, for parsed filings."""
+    values = F.struct(*FILING_VALUES)
+    versions = filings.filter(F.col("YEAR").isNotNull()).groupBy("CERT", "YEAR").agg(
+        F.min_by(values, "FILED_AT").alias("first"), F.max_by(values, "FILED_AT").alias("latest"),
+        (F.min("FILED_AT") < F.max("FILED_AT")).alias("amended"))
+
+    def version(name: str) -> DataFrame:
+        panel = bank_panel_from(versions.select("CERT", "YEAR", f"{name}.*"))
+        return panel.select("CERT", "YEAR", F.col("ROA").alias(f"ROA_{name}"), F.col("bad_year").alias(f"bad_year_{name}"), F.lit(True).alias(f"in_{name}"))
+
+    both = versions.select("CERT", "YEAR", "amended").join(version("first"), ["CERT", "YEAR"], "left").join(version("latest"), ["CERT", "YEAR"], "left")
+    return both.filter("in_first OR in_latest").select(
+        "CERT", "YEAR", "amended", "ROA_first", "ROA_latest", (F.col("ROA_latest") - F.col("ROA_first")).alias("ROA_revision"),
+        "bad_year_first", "bad_year_latest", (F.col("bad_year_first") != F.col("bad_year_latest")).alias("label_changed"))
+
+
+def reconcile_filings_with_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank filings added up by home state and year, against the state panel's own figures.
+
+    Gaps are filed minus summary values; state-years that one side lacks keep NULLs there.
+    """
+    return reconcile(merged_filings(spark, data_dir), state_panel(spark, data_dir))
+
+
+def reconcile(merged: DataFrame, panel: DataFrame) -> DataFrame:
+    """As :func:`reconcile_filings_with_summary`, for merged filings and a state panel."""
+    place = [F.upper("STNAME").alias("STNAME"), "YEAR"]
+    measures = ("ASSET", "NETINC", "DEP")
+    filed = merged.groupBy(*place).agg(*(F.sum(c).alias(f"filed_{c}") for c in measures), F.count("*").alias("filed_BANKS"))
+    summary = panel.groupBy(*place).agg(*(F.sum(c).alias(c) for c in (*measures, "BANKS")))
+    gaps = [(F.col(f"filed_{c}") - F.col(c)).alias(f"{c.lower()}_gap") for c in (*measures, "BANKS")]
+    return filed.join(summary, ["STNAME", "YEAR"], "full").select("*", *gaps)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stresspanel.functions.cleaning import strip_edges
 from stresspanel.operators.joins import broadcast_if_bounded
 from stresspanel.operators.regression import sensitivity_columns
 from stresspanel.plans.news import headline_sentiment_index
 from stresspanel.plans.scoring import panel_with_index, scored_state_panel
-from stresspanel.plans.state import REPORT_WINDOW, state_panel, sensitivity_of
-from stresspanel.plans.views import regions_stripped
+from stresspanel.plans.state import REPORT_WINDOW, state_panel, sensitivity_of, stress_summary_of
+from stresspanel.plans.views import fold_case, regions_stripped
 from stresspanel.sources.sinks import write_side_output
+from stresspanel.sources.tables import scan_regions
 
 
 def state_sentiment_sensitivity(spark: SparkSession, data_dir: str, lo: int = REPORT_WINDOW[0],
@@ -25,6 +27,35 @@ def state_sentiment_sensitivity(spark: SparkSession, data_dir: str, lo: int = RE
     return write_side_output(ordered, out_dir, f"state_sentiment_sensitivity_{lo}_{hi}", "csv")
 
 
+def with_region(report: DataFrame, regions: DataFrame) -> DataFrame:
+    """The report's rows whose state is on the map, with ``region`` (``NAME``, ``STUSPS``).
+
+    Names are compared without case; of several regions that fit, one with
+    the very same name comes first, then the smallest name as stored.
+    """
+    named = regions.select(fold_case(strip_edges("NAME")).alias("_k"), F.struct(strip_edges("NAME").alias("NAME"), "STUSPS", F.col("NAME").alias("stored")).alias("region"))
+    fitting = named.groupBy("_k").agg(F.collect_list("region").alias("_all"))
+    best = F.array_min(F.transform("_all", lambda r: F.struct((r["NAME"] != F.col("STNAME")).alias("other"), r["stored"].alias("stored"), r.alias("region"))))
+    return report.withColumn("_k", fold_case(F.col("STNAME"))).join(fitting, "_k").withColumn("region", best["region"]).drop("_k", "_all")
+
+
+def region_stress_summary(spark: SparkSession, data_dir: str, lo: int = REPORT_WINDOW[0], hi: int = REPORT_WINDOW[1],
+                          out_dir: str | None = None) -> DataFrame:
+    """The stress summary of states on the map, without territories and totals; also written as CSV."""
+    summary = stress_summary_of(state_panel(spark, data_dir), "STNAME", lo, hi)
+    mapped = with_region(summary, scan_regions(spark, data_dir)).select("STNAME", "region.NAME", "region.STUSPS", *summary.columns[1:])
+    ordered = mapped.orderBy(F.desc_nulls_last("bad_year_share"), F.desc_nulls_last("cumulative_negative_droa"), F.asc("STNAME"))
+    return write_side_output(ordered, out_dir, f"region_stress_summary_{lo}_{hi}", "csv")
+
+
+def state_sentiment_sensitivity_by_region(spark: SparkSession, data_dir: str, lo: int = REPORT_WINDOW[0],
+                                          hi: int = REPORT_WINDOW[1], out_dir: str | None = None) -> DataFrame:
+    """The tone sensitivity of states on the map, without territories and totals; also written as CSV."""
+    out = sensitivity_of(panel_with_index(spark, data_dir), "STNAME", lo, hi)
+    ordered = with_region(out, scan_regions(spark, data_dir)).select(out.columns).orderBy(F.asc_nulls_last("beta_neg_l1"), F.asc("STNAME"))
+    return write_side_output(ordered, out_dir, f"state_sentiment_sensitivity_by_region_{lo}_{hi}", "csv")
+
+
 def top_hurt_states(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """The ``k`` states whose ROA change falls most with last year's negative news share."""
     sens = sensitivity_of(panel_with_index(spark, data_dir), "STNAME", *REPORT_WINDOW)

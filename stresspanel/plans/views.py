@@ -137,7 +137,7 @@ def region_boundary_checks(spark: SparkSession, data_dir: str, out_dir: str | No
         (stats["closed"] & (stats["min_ring"] >= 4)).alias("valid"))
 
 
-def _fold(col):
+def fold_case(col):
     """``col`` without case; dotless i has no other case in common with i, so it is set aside."""
     return F.lower(F.upper(F.translate(col, "\u0131", "\ue000")))
 
@@ -149,8 +149,8 @@ def unmatched_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def side(label: str, mine: DataFrame, theirs: DataFrame) -> DataFrame:
         unmatched = mine.join(theirs, "name", "left_anti")
-        other = theirs.select(F.col("name").alias("other"), _fold(F.col("name")).alias("_k"))
-        found = unmatched.withColumn("_k", _fold(F.col("name"))).join(other, "_k", "left")
+        other = theirs.select(F.col("name").alias("other"), fold_case(F.col("name")).alias("_k"))
+        found = unmatched.withColumn("_k", fold_case(F.col("name"))).join(other, "_k", "left")
         return found.groupBy("name").agg(F.min("other").alias("other")) \
             .select(F.lit(label).alias("side"), "name", "other")
 
