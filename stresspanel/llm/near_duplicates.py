@@ -21,6 +21,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 from math import lgamma, log
 
@@ -37,7 +38,7 @@ HASHES = BANDS * BAND_ROWS
 BATCH = 20  # hashes compared at a time
 HASH_BITS = 51  # of a shingle; the rest of a 64-bit number holds the row while a batch is sorted
 MOST_ROWS = 1 << (64 - HASH_BITS - 1)
-MORE_LEADERS = 8  # times as many leaders in each further round
+MORE_LEADERS = 64  # times as many leaders in each further round
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,8 +150,8 @@ def components(links: DataFrame, tables: Tables) -> DataFrame:
     labels = tables.save(edges.groupBy(F.col("one").alias("node")).agg(F.least(F.min("one"), F.min("other")).alias("label")))
     while True:
         near = edges.join(labels.withColumnRenamed("node", "other"), "other").groupBy(F.col("one").alias("node")).agg(F.min("label").alias("near"))
-        lower = tables.save(labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label")))
-        jump = lower.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        lower = labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        jump = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
         following = tables.save(lower.join(jump, "label").select("node", "old", F.least("label", "next").alias("label")))
         labels = following.select("node", "label")
         if following.where("label != old").isEmpty():
@@ -161,21 +162,21 @@ def ordered_pair(one: str, other: str) -> Column:
     return F.struct(F.least(one, other).alias("one"), F.greatest(one, other).alias("other")).alias("pair")
 
 
-def pairs_by_difference(grouped: DataFrame, sets: DataFrame, tables: Tables, percent: int) -> DataFrame:
-    """Pairs of classes with one reference and different labels that may reach the similarity.
+def pairs_by_difference(classes: DataFrame, sets: DataFrame, tables: Tables, percent: int) -> DataFrame:
+    """Pairs of classes with one reference, not both similar to it, that may reach the similarity.
 
-    ``grouped`` has ``class``, ``n`` (its shingles), ``label``, ``reference`` and ``reference_n``.
+    ``classes`` has ``class``, ``n`` (its shingles) and ``leader``, the reference.
     Two sets that differ from the reference in D1 and D2 differ from each other
     in |D1| + |D2| - 2 |D1 & D2| shingles, so similar ones must share part of
-    their differences unless both are near the reference, which links them
+    their differences unless both are similar to the reference, which links them
     already.  With each difference ordered from rare to common shingles, the
     first shared one comes early in both; only pairs that meet there are returned.
     """
-    mixed = grouped.groupBy("reference").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("reference")
-    texts = grouped.join(mixed, "reference", "left_semi").join(sets.toDF("class", "own"), "class").join(sets.toDF("reference", "theirs"), "reference")
+    texts = classes.select("class", "n", F.col("leader.class").alias("reference"), F.col("leader.n").alias("reference_n")).where("class != reference")
+    texts = texts.join(sets.toDF("class", "own"), "class").join(sets.toDF("reference", "theirs"), "reference")
     differing = F.concat(F.array_except("own", "theirs"), F.array_except("theirs", "own"))
     apart, total = 100 + percent, 100 - percent  # similar: apart * differing shingles <= total * shingles of both
-    texts = texts.select("reference", "class", "n", "label", "reference_n", differing.alias("part")).withColumn("d", F.size("part"))
+    texts = texts.select("reference", "class", "n", "reference_n", differing.alias("part")).withColumn("d", F.size("part"))
     texts = texts.withColumn("beyond", F.expr(f"{apart} * d - {total} * (n + reference_n)"))
     parts = tables.save(texts.withColumn("part", F.explode("part")).drop("reference_n"))
     shared = parts.groupBy("reference", "part").agg(F.count("*").alias("users")).where("users > 1")
@@ -183,9 +184,9 @@ def pairs_by_difference(grouped: DataFrame, sets: DataFrame, tables: Tables, per
     place = F.col("d") - F.count("*").over(own) + F.row_number().over(own.orderBy("users", "part")) - 1
     least = F.expr(f"if(beyond > 0, beyond, {apart - total} * d)")  # 2 * apart times what any pair shares at least
     early = parts.join(shared, ["reference", "part"]).withColumn("room", 2 * apart * (F.col("d") - place)).where(F.col("room") >= least)
-    early = tables.save(early.select("reference", "part", F.struct("class", "n", "label", "d", "beyond", "room").alias("it")))
+    early = tables.save(early.select("reference", "part", F.struct("class", "n", "d", "beyond", "room").alias("it")))
     needed = F.expr(f"{apart} * (far.d + it.d) - {total} * (far.n + it.n)")
-    once = F.expr("far.label != it.label AND (it.beyond <= 0 OR far.class < it.class)")
+    once = F.expr("it.beyond <= 0 OR far.class < it.class")
     met = early.where("it.beyond > 0").withColumnRenamed("it", "far").join(early, ["reference", "part"]).where(once & (F.least("far.room", "it.room") >= needed))
     return met.select(ordered_pair("far.class", "it.class")).select("pair.*").distinct()
 
@@ -234,9 +235,6 @@ def link_documents(documents: DataFrame, percent: int = 85, size: int = 5, miss:
         exact = exact.select("one", "other", common.alias("both"), (F.size("left") + F.size("right")).alias("total")).where(f"100 * both >= {percent} * (total - both)")
         return tables.save(exact.select("one", "other"))
 
-    def relabel(members: DataFrame, labels: DataFrame) -> DataFrame:
-        return members.drop("label").join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn("label", F.coalesce("label", "class"))
-
     # The best leader of all its buckets is a class's reference.
     leader = F.min(F.struct("apart", "class", "n", "open")).alias("leader")
     members = tables.save(members)
@@ -245,16 +243,13 @@ def link_documents(documents: DataFrame, percent: int = 85, size: int = 5, miss:
     both = F.least("open", "leader.open")
     possible = (F.col("class") != F.col("leader.class")) & (100 * both >= percent * (F.col("n") + F.col("leader.n") - both))
     links = verify(best.where(possible).select(ordered_pair("class", "leader.class")).select("pair.*").distinct())
+    links = tables.save(links.union(verify(pairs_by_difference(best, sets, tables, percent))))
     labels = components(links, tables)
-    grouped = relabel(best.select("class", "n", F.col("leader.class").alias("reference"), F.col("leader.n").alias("reference_n")), labels)
-    found = verify(pairs_by_difference(tables.save(grouped), sets, tables, percent))
-    if not found.isEmpty():
-        links = links.union(found)
-        labels = components(links, tables)
-    members = relabel(members.join(grouped.select("class", "reference"), "class"), labels)
+    members = members.join(best.select("class", F.col("leader.class").alias("reference")), "class")
+    members = members.join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn("label", F.coalesce("label", "class"))
 
     # What is left are pairs of one bucket with different references.
-    leaders = 1
+    leaders, late = 1, []
     while True:
         mixed = members.groupBy("bucket").agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("label", "reference")))
         mixed = mixed.where("min_label != max_label AND min_reference != max_reference").select("bucket")
@@ -265,14 +260,13 @@ def link_documents(documents: DataFrame, percent: int = 85, size: int = 5, miss:
         chosen = tables.save(members.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("apart", "class", "n", "open", "label", "reference")).alias("leader")).select("bucket", "leader"))
         unlike = (F.col("label") != F.col("leader.label")) & (F.col("reference") != F.col("leader.reference"))
         pairs = members.join(chosen, "bucket").where(unlike & possible)
-        found = verify(pairs.select(ordered_pair("class", "leader.class")).select("pair.*").distinct())
+        late.append(verify(pairs.select(ordered_pair("class", "leader.class")).select("pair.*").distinct()))
         # Leaders have been compared with all others of their buckets.
         members = members.join(chosen.select("bucket", F.col("leader.class").alias("class")), ["bucket", "class"], "left_anti")
-        if not found.isEmpty():
-            links = links.union(found)
-            labels = components(links, tables)
-            members = relabel(members, labels)
         leaders *= MORE_LEADERS
+    late = [found for found in late if not found.isEmpty()]
+    if late:
+        labels = components(reduce(DataFrame.union, late, links), tables)
 
     joined = classes.select("set_id", "class", "copies").join(labels.withColumnRenamed("node", "class"), "class", "left")
     joined = joined.withColumn("class", F.coalesce("label", "class")).where("copies > 1 OR label IS NOT NULL")
