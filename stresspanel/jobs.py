@@ -26,17 +26,21 @@ JOBS = {
     "state_sentiment_index": news.state_sentiment_index,
     "sector_year_sentiment": news.sector_year_sentiment,
     "policy_news_dispersion": news.policy_news_dispersion,
+    "ticker_sentiment_monitor": news.ticker_sentiment_monitor,
     "phrase_terms": corpus.phrase_terms,
     "term_vocabulary": corpus.term_vocabulary,
     "phrase_tfidf": corpus.phrase_tfidf,
     "corpus_label_balance": corpus.corpus_label_balance,
     "score_state_panel": scoring.score_state_panel,
     "build_scored_state_panel": scoring.build_scored_state_panel,
+    "forecast_next_year_stress": scoring.forecast_next_year_stress,
+    "build_scored_panel_from_csv": scoring.build_scored_panel_from_csv,
     "fit_bad_year_model": scoring.fit_bad_year_model,
     "fit_severity_model": scoring.fit_severity_model,
     "feature_scaling_stats": scoring.feature_scaling_stats,
     "evaluate_feature_sets": evaluation.evaluate_feature_sets,
     "expanding_window_backtest": evaluation.expanding_window_backtest,
+    "sentiment_gain_test": evaluation.sentiment_gain_test,
     "holdout_brier_prauc": evaluation.holdout_brier_prauc,
     "permutation_importance": evaluation.permutation_importance,
     "holdout_split_sizes": evaluation.holdout_split_sizes,
@@ -67,6 +71,7 @@ JOBS = {
     "filing_revision_impact": bank.filing_revision_impact,
     "reconcile_filings_with_summary": bank.reconcile_filings_with_summary,
     "region_stress_summary": reports.region_stress_summary,
+    "spatial_stress_clusters": reports.spatial_stress_clusters,
     "state_sentiment_sensitivity_by_region": reports.state_sentiment_sensitivity_by_region,
     "approx_bad_year_labels": approx.approx_bad_year_labels,
     "approx_feature_medians": approx.approx_feature_medians,

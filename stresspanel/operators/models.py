@@ -97,12 +97,13 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, scales: Seq
     if pos == 0 or pos == n:
         intercept = math.inf if pos == n else -math.inf
         return LinearFit("logistic", features, list(scales), [0.0] * len(features), intercept, int(n))
-    data = fit_partitions(_assembled(df, features, scales, label), n).persist()
+    full = _assembled(df, features, scales, label).persist()
+    data = fit_partitions(full, n)
     lr = LogisticRegression(featuresCol="_features", labelCol="_y", family="binomial", regParam=1.0 / (c * n),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=max_iter, tol=tol)
     model = lr.fit(data)
-    data.unpersist()
+    full.unpersist()
     return LinearFit("logistic", features, list(scales), [float(v) for v in model.coefficients],
                      float(model.intercept), int(n))
 
@@ -142,9 +143,13 @@ FIT_ROWS_PER_PARTITION = 500_000
 
 
 def fit_partitions(df: DataFrame, n_rows: int) -> DataFrame:
-    """``df`` coalesced to about one partition per ``FIT_ROWS_PER_PARTITION`` rows."""
+    """The cached ``df`` in about one partition per ``FIT_ROWS_PER_PARTITION`` rows.
+
+    The cache is filled first, so that rows are computed in all partitions of ``df``.
+    """
     want = max(1, -(-int(n_rows) // FIT_ROWS_PER_PARTITION))
-    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+    df.count()
+    return df.coalesce(want)
 
 
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> Column:

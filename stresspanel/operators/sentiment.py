@@ -28,8 +28,6 @@ from stresspanel.operators.models import fit_partitions
 
 MIN_DF = 2
 MAX_FEATURES = 50_000
-# A label column with more distinct values than this is not a class label.
-MAX_CLASSES = 1_000
 
 
 def clean_phrases(raw: DataFrame) -> DataFrame:
@@ -162,9 +160,7 @@ def fit_sentiment(clean: DataFrame, stop_words: Sequence[str] | None = None, min
     n_docs = clean.count()
     if n_docs == 0:
         raise ValueError("the labelled corpus has no usable rows")
-    classes = [r[0] for r in clean.select("label").distinct().orderBy("label").limit(MAX_CLASSES + 1).collect()]
-    if len(classes) > MAX_CLASSES:
-        raise ValueError("too many distinct labels for a tone classifier")
+    classes = [r[0] for r in clean.select("label").distinct().orderBy("label").collect()]
     terms = phrase_terms(clean, stop_words=stop)
     vocab_rows = term_vocabulary(terms, n_docs, min_df=min_df, max_features=max_features).collect()
     if not vocab_rows:
@@ -178,12 +174,13 @@ def fit_sentiment(clean: DataFrame, stop_words: Sequence[str] | None = None, min
     featurize = PipelineModel([cv, scale, norm])
     labelled = with_terms(clean, "text", "_terms", stop)
     labelled = labelled.withColumn("label_idx", (F.array_position(F.lit(classes), F.col("label")) - 1).cast("double"))
-    train = fit_partitions(featurize.transform(labelled).select("features", "label_idx"), n_docs).persist()
+    features = featurize.transform(labelled).select("features", "label_idx").persist()
+    train = fit_partitions(features, n_docs)
     lr = LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
                             regParam=1.0 / n_docs, elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=tol)
     model = lr.fit(train)
-    train.unpersist()
+    features.unpersist()
     clean.unpersist()
     pipeline = PipelineModel([cv, scale, norm, model])
     return SentimentModel(vocabulary, idf, dfs, classes, n_docs, stop, pipeline)

@@ -269,3 +269,20 @@ def policy_news_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
         F.stddev_pop("s").alias("sent_std"), F.stddev_pop("neg").alias("neg_std"))
     return agg.select(F.col("YEAR").cast("int").alias("YEAR"), "all_count", "news_count",
                       (F.col("news_count") / F.col("all_count")).alias("policy_share"), "sent_std", "neg_std")
+
+
+def ticker_sentiment_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily tone and disagreement of each ticker's headlines, with averages over 3, 7 and 14 calendar days.
+
+    The averages weigh the days that have headlines equally.  Deliveries are
+    scored before the latest is chosen, so no title is shuffled.
+    """
+    rows = scan_headlines(spark, data_dir)
+    rows = rows.withColumn("day", utc_date(published_at("date")))
+    scored = train_classifier(spark, data_dir).polarity(rows, "title")
+    score = F.when(F.col("title").isNotNull(), F.col("sent_score")).alias("score")
+    latest = latest_delivery(scored.select("headline_id", "ingested_at", "stock", "day", score)).where("day IS NOT NULL AND score IS NOT NULL")
+    daily = latest.groupBy("stock", "day").agg(
+        F.count("*").alias("n"), F.avg("score").alias("sent_mean"), F.stddev_pop("score").alias("sent_dispersion"))
+    by_day = Window.partitionBy("stock").orderBy(F.unix_date("day"))
+    return daily.select("*", *[F.avg("sent_mean").over(by_day.rangeBetween(1 - days, 0)).alias(f"ma_{days}d") for days in (3, 7, 14)])

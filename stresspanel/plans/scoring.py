@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,12 +14,13 @@ from stresspanel.plans.state import state_panel
 from stresspanel.session import scratch_path
 from stresspanel.operators.quantiles import exact_medians
 from stresspanel.sources.sinks import sink_csv, sink_parquet
-from stresspanel.sources.tables import scan_csv
+from stresspanel.sources.tables import import_csv, scan_csv
 
 FUNDAMENTAL_FEATURES = ("ROA_L1", "DROA_L1", "DASSET", "DDEP", "DBANKS", "NIM")
 SENTIMENT_FEATURES = ("sent_mean", "sent_neg_share", "news_count")
 SCORE_FEATURES = FUNDAMENTAL_FEATURES + SENTIMENT_FEATURES
 TARGETS = ("bad_year", "severity")
+FORECAST_FEATURES = ("ROA", "DROA", "DASSET", "DDEP", "DBANKS", "NIM") + SENTIMENT_FEATURES
 
 
 def attach_index(panel: DataFrame, index: DataFrame) -> DataFrame:
@@ -63,12 +64,12 @@ def fit_stress_models(df: DataFrame, features: Sequence[str]) -> StressModels:
     return StressModels(event, severity, feats)
 
 
-def apply_scores(df: DataFrame, models: StressModels) -> DataFrame:
-    """Add p_bad_year, sev_hat and StressScore for model-ready rows (NULL elsewhere)."""
+def apply_scores(df: DataFrame, models: StressModels, ready: Column | None = None) -> DataFrame:
+    """Add p_bad_year, sev_hat and StressScore where ``ready``, by default for model-ready rows (NULL elsewhere)."""
     if models.event is None:
         null = F.lit(None).cast("double")
         return df.select("*", null.alias("p_bad_year"), null.alias("sev_hat"), null.alias("StressScore"))
-    ready = model_ready(df, models.features)
+    ready = model_ready(df, models.features) if ready is None else ready
     p = F.when(ready, models.event.predict())
     raw = models.severity.predict()
     sev = F.when(ready, F.when(raw < 0, F.lit(0.0)).otherwise(raw))
@@ -88,6 +89,25 @@ def score_state_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_scores(joined, models)
 
 
+def forecast_next_year_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stress score of every state for the year after the panel ends, highest first.
+
+    Both models learn from state-years whose next calendar year is known: this
+    year's fundamentals and tone against next year's downturn and severity.
+    """
+    joined = panel_with_index(spark, data_dir)
+    feats = present(joined, FORECAST_FEATURES)
+    by_state = Window.partitionBy("STNAME").orderBy("YEAR")
+    follows = F.lead("YEAR").over(by_state) == F.col("YEAR") + 1
+    targets = [F.when(follows, F.lead(c).over(by_state)).alias(c) for c in TARGETS]
+    rows = joined.select("STNAME", "YEAR", *feats, *targets).persist()
+    models = fit_stress_models(rows, FORECAST_FEATURES)
+    last = rows.agg(F.max("YEAR")).first()[0]
+    scored = apply_scores(rows.where(F.col("YEAR") == F.lit(last)), models, complete_rows(rows, feats))
+    return scored.select("STNAME", (F.col("YEAR") + 1).cast("int").alias("YEAR"), "p_bad_year", "sev_hat", "StressScore") \
+        .orderBy(F.desc_nulls_last("StressScore"), "STNAME")
+
+
 def fit_bad_year_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the downturn-probability model on scaled features."""
     joined = panel_with_index(spark, data_dir)
@@ -154,6 +174,11 @@ def build_scored_state_panel(spark: SparkSession, data_dir: str, out_dir: str |
     return read_scored_table(spark, table)
 
 
+def build_scored_panel_from_csv(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The end-to-end build from raw CSV files; see :func:`stresspanel.sources.tables.import_csv` for their form."""
+    return build_scored_state_panel(spark, import_csv(spark, csv_dir, scratch_path(spark, "csv-tables")), out_dir)
+
+
 def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a scored panel CSV: text columns by header name, cast to the declared types.
 

@@ -168,6 +168,35 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+# Stands for a quoted empty field while a CSV file is read, as the reader takes "" for null.
+EMPTY_FIELD = "\x00empty"
+
+
+def scan_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Header CSV with the columns of ``schema``, found by name in any order; columns that the file lacks are left out.
+
+    Quoted fields may hold line breaks, ``""`` is empty text and an empty
+    field null.  Values that their column's type can't hold are null.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("emptyValue", EMPTY_FIELD).csv(path)
+    return raw.select(*[F.when(F.col(f.name) == EMPTY_FIELD, F.lit("")).otherwise(F.col(f.name)).try_cast(f.dataType).alias(f.name)
+                        for f in schema.fields if f.name in raw.columns])
+
+
+def import_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> str:
+    """Store the study's CSV files as the tables that all jobs read, and return their folder ``out_dir``.
+
+    ``state_summary.csv`` and ``headlines.csv`` have a header; ``labelled_phrases.csv``
+    is label and text in windows-1252 without one, and its empty fields are
+    empty text.  Each may be a folder of files, which are read in parallel.
+    """
+    scan_typed_csv(spark, f"{csv_dir}/state_summary.csv", STATE_SUMMARY_SCHEMA).write.parquet(table_path(out_dir, "state_summary"))
+    scan_typed_csv(spark, f"{csv_dir}/headlines.csv", HEADLINES_SCHEMA).write.parquet(table_path(out_dir, "headlines"))
+    phrases = scan_labelled_csv(spark, f"{csv_dir}/labelled_phrases.csv").fillna("")
+    phrases.select(F.monotonically_increasing_id().alias("phrase_id"), "label", "text").write.parquet(table_path(out_dir, "labelled_phrases"))
+    return out_dir
+
+
 def scan_labelled_csv(spark: SparkSession, path: str, encoding: str = "cp1252") -> DataFrame:
     """Headerless ``label,text`` CSV in a legacy single-byte encoding.
 
@@ -178,11 +207,11 @@ def scan_labelled_csv(spark: SparkSession, path: str, encoding: str = "cp1252")
     schema = T.StructType([T.StructField("label", T.StringType()), T.StructField("text", T.StringType())])
     legacy = spark.conf.get("spark.sql.legacy.javaCharsets", "false") == "true"
     if encoding.lower() in ("cp1252", "windows-1252") and not legacy:
-        df = spark.read.schema(schema).option("header", False).option("escape", '"') \
+        df = spark.read.schema(schema).option("header", False).option("escape", '"').option("multiLine", True) \
             .option("encoding", "ISO-8859-1").csv(path)
         return df.select(F.translate("label", _C1_FROM, _C1_TO).alias("label"),
                          F.translate("text", _C1_FROM, _C1_TO).alias("text"))
-    return spark.read.schema(schema).option("header", False).option("escape", '"') \
+    return spark.read.schema(schema).option("header", False).option("escape", '"').option("multiLine", True) \
         .option("encoding", encoding).csv(path)
 
 
