@@ -19,7 +19,7 @@ from stresspanel.functions.keywords import POLICY_KEYWORDS, contains_any
 from stresspanel.operators.sentiment import SentimentModel, clean_phrases, fit_sentiment
 from stresspanel.plans.state import news_window
 from stresspanel.session import scratch_path
-from stresspanel.sources.sinks import write_side_output
+from stresspanel.sources.sinks import sink_parquet, write_side_output
 from stresspanel.operators.joins import broadcast_if_bounded
 from stresspanel.sources.tables import scan_headlines, scan_labelled_phrases, scan_listings
 
@@ -35,14 +35,19 @@ def latest_delivery(rows: DataFrame, key: str = "headline_id", order: str = "ing
     return agg.select(key, *[F.col(f"_r.{c}").alias(c) for c in payload])
 
 
+def latest_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date as written and publication instant of every headline's latest delivery."""
+    rows = scan_headlines(spark, data_dir, ["headline_id", "date", "ingested_at"])
+    return latest_delivery(rows.select("headline_id", "ingested_at", "date", published_at("date").alias("published_at")))
+
+
 def parse_headline_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publication instant and UTC year of every headline's latest delivery; ok flags parsable dates.
 
     Headlines whose latest delivery has no parsable date are written to a quarantine.
     """
-    rows = scan_headlines(spark, data_dir, ["headline_id", "date", "ingested_at"])
-    rows = rows.select("headline_id", "ingested_at", "date", published_at("date").alias("published_at"))
-    latest = latest_delivery(rows).persist()
+    table = sink_parquet(latest_dates(spark, data_dir), f"{scratch_path(spark, 'headline-dates')}/latest.parquet")
+    latest = spark.read.parquet(table)
     write_side_output(latest.filter(F.col("published_at").isNull()).select("headline_id", "date", "ingested_at"),
                       out_dir, "headline_date_quarantine")
     return latest.select("headline_id", "published_at", utc_year(F.col("published_at")).alias("YEAR"),
@@ -173,27 +178,27 @@ def ticker_year_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def headline_feed_quality(spark: SparkSession, data_dir: str, late_days: int = 3) -> DataFrame:
     """Daily data-quality report of the feed by UTC arrival date.
 
-    Every per-row flag that needs other rows (re-delivery, exact copy, first
-    row of an id that day) compares rows of one headline_id only, so the feed
-    is shuffled once by headline_id and all windows run inside that
-    partitioning; the per-day totals then aggregate partially.
+    Rows of one headline_id with the same arrival time are copies.  Flags of
+    titles and dates are set first, so only ids, arrival times and flags are
+    shuffled, once by headline_id, and sorted once by arrival.
     """
-    rows = scan_headlines(spark, data_dir).repartition("headline_id")
-    day = utc_date(F.col("ingested_at"))
-    rows = rows.withColumn("ingest_day", day)
-    by_id = Window.partitionBy("headline_id")
-    same_row = Window.partitionBy("headline_id", "ingested_at", "title", "date", "stock").orderBy("ingest_day")
-    id_day = Window.partitionBy("headline_id", "ingest_day").orderBy("ingested_at")
     pub = published_at("date")
-    marked = rows.select(
-        "ingest_day",
-        (F.col("ingested_at") > F.min("ingested_at").over(by_id)).alias("redelivery"),
-        (F.row_number().over(same_row) > 1).alias("copy"),
-        (F.row_number().over(id_day) == 1).alias("first_of_day"),
+    rows = scan_headlines(spark, data_dir).select(
+        "headline_id", "ingested_at", utc_date(F.col("ingested_at")).alias("ingest_day"),
         (F.col("title").isNull() | (strip_edges("title") == "")).alias("bad_title"),
         pub.isNull().alias("bad_date"),
-        (pub.isNotNull() & (F.unix_micros("ingested_at") - F.unix_micros(pub) > int(late_days) * 86_400_000_000)).alias("late"),
-    )
+        (pub.isNotNull() & (F.unix_micros("ingested_at") - F.unix_micros(pub) > int(late_days) * 86_400_000_000)).alias("late"))
+    by_arrival = Window.partitionBy("headline_id").orderBy("ingested_at")
+    later = F.row_number().over(by_arrival) > 1
+
+    def as_before(c: str):
+        return later & F.lag(c).over(by_arrival).eqNullSafe(F.col(c))
+
+    marked = rows.select(
+        "ingest_day", "bad_title", "bad_date", "late",
+        (F.col("ingested_at") > F.min("ingested_at").over(by_arrival)).alias("redelivery"),
+        as_before("ingested_at").alias("copy"), (~as_before("ingest_day")).alias("first_of_day"))
+
     def flag(c: str):
         return F.sum(F.col(c).cast("long"))
 

@@ -8,7 +8,6 @@ Catalyst.  Raw text columns are kept as text: parsing and cleaning happen in
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,30 +108,15 @@ def scan_headlines(spark: SparkSession, data_dir: str, columns: Sequence[str] |
     return spread_splits(df.select(*columns) if columns else df)
 
 
-# A scan whose input holds more than this many bytes per split is spread.
-SPLIT_BYTES = 4 * 1024 * 1024
-
-
 def spread_splits(df: DataFrame) -> DataFrame:
-    """Spread a large input that arrives in fewer splits than there are cores.
+    """Spread an input that arrives in fewer splits than there are cores.
 
     A Parquet row group cannot be split, so a big single-group file is read by
-    one task and all per-row work would run there.  Then a round-robin
-    repartition spreads the rows first; inputs already in enough splits (the
-    usual case for large tables of many files) are returned as they are.
+    one task and all per-row work would run there.  A round-robin repartition
+    spreads its rows first; large tables of many files come as they are.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    parts = df.rdd.getNumPartitions()
-    if parts >= cores:
-        return df
-    size = 0
-    for f in df.inputFiles():
-        local = f.removeprefix("file:")
-        if os.path.exists(local):
-            size += os.path.getsize(local)
-    want = min(cores, size // SPLIT_BYTES)
-    return df.repartition(int(want)) if want > parts else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def scan_labelled_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

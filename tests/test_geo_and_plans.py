@@ -62,7 +62,7 @@ def test_state_panel_has_one_shuffle_and_no_python(spark, sf001):
 
 
 def test_scan_prunes_columns(spark, sf001):
-    df = news.parse_headline_dates(spark, sf001)
+    df = news.latest_dates(spark, sf001)
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     text = df._jdf.queryExecution().explainString(mode)
     assert "ReadSchema: struct<headline_id:bigint,date:string,ingested_at:timestamp>" in text
