@@ -39,10 +39,10 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_documents(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
 
 
-def rule_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """As :func:`apply_quality_rules`, for part of the documents."""
+def rule_documents(spark: SparkSession, documents: DataFrame, data_dir: str, key_column: str = "doc_id") -> DataFrame:
+    """As :func:`apply_quality_rules`, for part of the documents; results have ``key_column`` in place of the id."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return quality_rules.apply_rules(documents, labels.where("quality = 1").select("doc_id"))
+    return quality_rules.apply_rules(documents, labels.where("quality = 1").select("doc_id"), key_column=key_column)
 
 
 def grade_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +50,14 @@ def grade_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade_labelled(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
 
 
-def grade_labelled(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """As :func:`grade_corpus`, for part of the documents.
+def grade_labelled(spark: SparkSession, documents: DataFrame, data_dir: str, key_column: str = "doc_id") -> DataFrame:
+    """As :func:`grade_corpus`, for part of the documents; results have ``key_column`` in place of the id.
 
     Grades follow from the labels: 0 for bad text, 1 for good but toxic text, 2 for good text.
     """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.expr(
         "CASE WHEN quality = 0 THEN 0 WHEN quality = 1 AND toxic = 1 THEN 1 WHEN quality = 1 AND toxic = 0 THEN 2 END AS grade"))
-    return grading.grade_documents(documents, grading.train_grader(documents, labels, levels=3))
+    return grading.grade_documents(documents, grading.train_grader(documents, labels, levels=3), id_column=key_column)
 
 
 def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 # Odd multiplier of the polynomial hash; with 64-bit wrap-around arithmetic it has an inverse.
 BASE = 0x9E3779B97F4A7C15
@@ -126,6 +127,6 @@ def map_texts(table: DataFrame, id_column: str, text_column: str, run: Callable,
 
     Other columns of ``table`` aren't read, so their names can't clash.
     """
-    kind = table.schema[id_column].dataType.simpleString()
-    found = table.select(table[id_column].alias("key"), table[text_column].alias("text")).mapInArrow(run, f"key {kind}, {columns}")
+    schema = StructType([StructField("key", table.schema[id_column].dataType), *StructType.fromDDL(columns)])
+    found = table.select(table[id_column].alias("key"), table[text_column].alias("text")).mapInArrow(run, schema)
     return found.withColumnRenamed("key", id_column)
