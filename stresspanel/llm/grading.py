@@ -19,7 +19,7 @@ from stresspanel.llm.spans import Words, map_texts, mix, span_hashes, text_slice
 
 BITS = 20
 BEGINNING = 5  # bytes of a word that count as its beginning
-LEAST_TEXTS = 20  # rarer features are left out, as they would only tell single texts apart
+LEAST_DEVIATION = 4  # standard deviations from chance at which a feature says something about the grade
 BATCH = 64
 
 
@@ -49,16 +49,32 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, levels: int, passes: int = 12, rate: float = 0.1) -> OrdinalModel:
-    """Fit by stochastic gradient steps, scaled for each weight by its past gradients."""
+def telling_features(features: list[np.ndarray], grades: np.ndarray, levels: int) -> np.ndarray:
+    """Which features go with some grade more or less often than chance explains.
+
+    The others would only tell single texts apart.  A rare word counts if nearly
+    all its texts have a rare grade, so this holds for few texts as for many.
+    """
+    flat, grade = np.concatenate(features), np.repeat(grades, np.fromiter(map(len, features), np.int64, len(features)))
+    seen, telling = np.bincount(flat, minlength=1 << BITS), np.zeros(1 << BITS, bool)
+    for level in range(levels):
+        share = (grades == level).mean()
+        own = np.bincount(flat[grade == level], minlength=1 << BITS)
+        telling |= (own - share * seen) ** 2 > LEAST_DEVIATION ** 2 * seen * share * (1 - share)
+    return telling
+
+
+def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, levels: int, passes: int = 12, rate: float = 0.1, least_steps: int = 1000) -> OrdinalModel:
+    """Fit by stochastic gradient steps, scaled for each weight by its past gradients.
+
+    Few texts are passed more often, until ``least_steps`` steps are made.
+    """
     weights, past = np.zeros(1 << BITS), np.ones(1 << BITS)
     share = np.cumsum(np.bincount(grades, minlength=levels) + 1)[:-1] / (len(grades) + levels)
     thresholds, past_thresholds = np.log(share / (1 - share)), np.ones(levels - 1)
-    seen = np.zeros(1 << BITS, np.int64)
-    for own in features:
-        seen[own] += 1
-    features = [own[seen[own] >= LEAST_TEXTS] for own in features]
-    for _ in range(passes):
+    telling = telling_features(features, grades, levels)
+    features = [own[telling[own]] for own in features]
+    for _ in range(max(passes, -(-least_steps * BATCH // len(grades)))):
         for start in range(0, len(grades), BATCH):
             chosen, grade = features[start:start + BATCH], grades[start:start + BATCH]
             size = np.fromiter(map(len, chosen), np.int64, len(chosen))
