@@ -1,7 +1,7 @@
 """Fingerprints of documents that show where two versions differ.
 
 A text is a Merkle tree: its leaves are paragraphs, cut at the ends of
-sentences; a section is a run of paragraphs; the root covers all sections.
+sentences and, where these are long, at words that the text itself chooses; a section is a run of paragraphs; the root covers all sections.
 Equal roots mean equal texts.  Where roots differ, only sections and
 paragraphs with other hashes need a look.  Section ends follow from the text
 itself, so an insertion leaves later sections as they are.
@@ -13,15 +13,45 @@ from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stresspanel.llm.spans import text_slices
+from stresspanel.llm.spans import BASE, mix, text_slices
 
 LEAF = 8  # hexadecimal digits of a leaf in the fingerprint
 SECTION_PARAGRAPHS = 4  # on average
+LEAST_PART, MOST_PART = 24, 96  # characters of a part of a long sentence; its last part may be shorter
+CONTEXT = 8  # characters before a cut that decide about it
+
+
+def sentence_parts(sentence: str) -> list[str]:
+    """``sentence`` in parts of at most ``MOST_PART`` characters.
+
+    Each part ends where the characters before the cut have the least hash, at the
+    end of a word if there is one.  Cuts thus move with the text, and an edit
+    changes the parts near it only.  Parts but the last get a line end, which no
+    sentence holds, so that none equals a whole sentence.
+    """
+    if len(sentence) <= MOST_PART:
+        return [sentence]
+    codes = np.frombuffer(sentence.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    count = len(codes) - CONTEXT
+    rank = np.zeros(count, np.uint64)
+    for k in range(CONTEXT):
+        rank = rank * np.uint64(BASE) + codes[k:k + count]
+    # The place k + CONTEXT has the rank k; those before white space come first.
+    inner = codes[CONTEXT:] > ord(" ")
+    rank = (mix(rank) >> np.uint64(1)) | (inner.astype(np.uint64) << np.uint64(63))
+    parts, start = [], 0
+    while len(sentence) - start > MOST_PART:
+        first = start + LEAST_PART
+        end = first + int(rank[first - CONTEXT:start + MOST_PART - CONTEXT + 1].argmin())
+        parts.append(sentence[start:end] + "\n")
+        start = end
+    return [*parts, sentence[start:]]
 
 
 def fingerprint(text: str) -> str:
@@ -32,9 +62,10 @@ def fingerprint(text: str) -> str:
     for number, paragraph in enumerate(paragraphs):
         total = blake2b(digest_size=8)
         for sentence in paragraph.split(". "):
-            leaf = blake2b(sentence.encode("utf-8", "surrogatepass"), digest_size=8)
-            total.update(leaf.digest())
-            leaves.append(leaf.hexdigest()[:LEAF])
+            for part in sentence_parts(sentence):
+                leaf = blake2b(part.encode("utf-8", "surrogatepass"), digest_size=8)
+                total.update(leaf.digest())
+                leaves.append(leaf.hexdigest()[:LEAF])
         own = total.digest()
         section.update(own)
         if number == last or own[0] % SECTION_PARAGRAPHS == 0:

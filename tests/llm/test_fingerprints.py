@@ -23,6 +23,29 @@ def test_edits_are_located():
     assert fingerprints.likeness(one, fingerprints.fingerprint("")) == 0
 
 
+@pytest.mark.parametrize("kind", ["words", "one word", "no spaces"])
+def test_edits_in_long_sentences_are_located(kind):
+    chance = random.Random(6)
+    text = {"words": " ".join("".join(chance.choice("abcdefgh") for _ in range(chance.randint(2, 9))) for _ in range(700)),
+            "one word": "WORD!! " * 600, "no spaces": "".join(chr(chance.randint(0x4E00, 0x9000)) for _ in range(4000))}[kind]
+    mark, size = fingerprints.fingerprint(text), len(text)
+    leaves = sum(len(x) for _, x in fingerprints.sections(mark))
+    assert leaves >= size / fingerprints.MOST_PART
+    other = "".join(chance.choice("xyz ") for _ in range(size // 4))
+    assert 0.65 <= fingerprints.likeness(mark, fingerprints.fingerprint(text[:size - size // 4] + other)) <= 0.85
+    # What follows an insertion keeps its leaves.
+    changed = fingerprints.changed_leaves(mark, fingerprints.fingerprint(text[:size // 2] + "?new?" + text[size // 2:]))
+    assert 1 <= len(changed) <= 12 or kind == "one word"
+    assert fingerprints.likeness(mark, fingerprints.fingerprint(other)) < 0.1
+
+
+def test_parts_of_a_sentence_are_no_sentences():
+    text = "word " * 60
+    split = ". ".join(x.rstrip("\n") for x in fingerprints.sentence_parts(text))
+    assert "".join(x.rstrip("\n") for x in fingerprints.sentence_parts(text)) == text
+    assert fingerprints.fingerprint(text) != fingerprints.fingerprint(split)
+
+
 @pytest.mark.parametrize("partitions", [1, 8])
 def test_versions(spark, partitions):
     chance = random.Random(2)
