@@ -219,9 +219,13 @@ def find_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
             continue
         for kind, a, b in field.best(region[0]):
             a, b = a + start, b + start
-            while k < len(base) and base[k][2] <= a and base[k][1] < start:
+            # Spans ascend, so a match that ends before this one can't overlap a later one.
+            while k < len(base) and base[k][2] <= a:
                 k += 1
-            if not any(x[1] < b and a < x[2] for x in base[k:k + 64] if x[1] < b):
+            near = k
+            while near < len(base) and base[near][1] < b and base[near][2] <= a:
+                near += 1
+            if near == len(base) or base[near][1] >= b:
                 more.append((kind, a, b))
     return base, sorted(base + more, key=lambda x: (x[1], KINDS.index(x[0])))
 

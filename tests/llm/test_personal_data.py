@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from stresspanel.llm import personal_data as pii
 
 
@@ -37,6 +39,13 @@ def test_field_adds_forms_that_patterns_miss():
     assert base == [] and found == [("phone", 5, 19)]
 
 
+@pytest.mark.parametrize("between", [",", " ", ", "])
+def test_long_lists_on_one_line_are_found_once(between):
+    text = between.join(f"10.{k}.7.{k + 1}" for k in range(200))
+    base, found = pii.find_spans(text, pii.trained_field())
+    assert len(base) == 200 and found == base
+
+
 def test_table(spark):
     # The fourth text's phone number runs on into the address, so only the field finds it.
     rows = [(1, "Ann ann.b@mail.example.com, 4539148803436467!", "x"), (2, None, "x"), (3, "", "x"), (4, "🙂 +1 (017) 555-7713 10.0.0.255", "x"), (5, "1" * 30_000, "x"), (5, "plain words", "x")]
