@@ -4,49 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stresspanel.plans.bank import CURRENT_COLUMNS, merge_filings, parse_filings, quarantined_filings
+from stresspanel.plans.bank import CURRENT_COLUMNS, FILING_VALUES, merge_filings, parse_filings, quarantined_filings
 from stresspanel.session import scratch_path
 from stresspanel.sources.tables import CALL_REPORTS_SCHEMA, table_path
-from stresspanel.streaming.common import batch_folder, read_stream, run_available, write_batch
-
-
-def _committed_versions(spark: SparkSession, base: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+from stresspanel.streaming.common import read_log, read_stream, run_available, write_batch
 
 
 def upsert_call_reports(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Merge each micro-batch of filings into the current table by (CERT, YEAR).
+    """The current table by (CERT, YEAR) after all filings that have arrived.
 
-    Version ``n`` of the table is the merge of batch ``n`` into the latest
-    version before it, so a replayed batch rebuilds the same version.
+    Each micro-batch adds its filings to a log once; the table is derived from
+    the log, so neither a replayed batch nor the order of batches changes it.
     """
     stream = parse_filings(read_stream(spark, source, CALL_REPORTS_SCHEMA, files_per_trigger))
-    versions = f"{out_dir}/current"
+    columns = ["CERT", "YEAR", *FILING_VALUES, "FILED_AT"]
+    log = f"{out_dir}/filings"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(quarantined_filings(batch), f"{out_dir}/quarantine", batch_id)
-        before = [v for v in _committed_versions(spark, versions) if v < batch_id]
-        current = spark.read.parquet(batch_folder(versions, before[-1])) if before else None
-        write_batch(merge_filings(batch, current), versions, batch_id)
+        write_batch(batch.where("YEAR IS NOT NULL").select(columns), log, batch_id)
         batch.unpersist()
 
     run_available(stream, f"{out_dir}/checkpoint", handle)
-    done = _committed_versions(spark, versions)
-    if not done:
-        return spark.createDataFrame([], "CERT bigint, YEAR int, NAME string, STNAME string, ASSET double, "
-                                         "NETINC double, DEP double, NIM double, FILED_AT timestamp, n_filings bigint")
-    return spark.read.parquet(batch_folder(versions, done[-1])).select(*CURRENT_COLUMNS)
+    return merge_filings(read_log(spark, log, stream.select(columns).schema)).select(*CURRENT_COLUMNS)
 
 
 def stream_call_report_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -100,3 +100,6 @@ def test_filings_upsert_equals_batch_merge(spark, sf0001, tmp_dir):
     got = filings_stream.upsert_call_reports(spark, inbox, out, files_per_trigger=1)
     want = bank.merged_filings(spark, sf0001)
     assert sorted(got.collect()) == sorted(want.collect())
+    # Every filing is stored once, however many batches follow.
+    stored = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").schema("CERT bigint").parquet(out)
+    assert stored.count() == scan_call_reports(spark, sf0001).count()
