@@ -38,13 +38,11 @@ class PanelSpec:
 GROWTH_MEASURES = ("ASSET", "DEP", "BANKS", "NIM")
 
 
-def dedupe_or_fail(df: DataFrame, spec: PanelSpec, *, cluster_by_entity: bool = True,
-                   on_conflict: str = "fail") -> DataFrame:
-    """One row per key: exact copies collapse, differing rows with one key fail the job.
+def unique_keys(df: DataFrame, spec: PanelSpec, *, cluster_by_entity: bool = True, on_conflict: str = "drop") -> DataFrame:
+    """One row per key: exact copies collapse, keys with differing rows are left out.
 
-    The check is part of the plan (``raise_error``), so it costs no extra job.
-    With ``on_conflict="drop"`` conflicting keys are left out instead (see
-    ``conflicting_keys`` for the rows).  With ``cluster_by_entity`` the rows
+    ``conflicting_keys`` gives the rows left out.  With ``on_conflict="fail"``
+    such a key fails the job; the check is part of the plan, so it costs no extra job.  With ``cluster_by_entity`` the rows
     are hash-partitioned by the entity first, which also serves the panel
     windows that follow.
     """

@@ -13,10 +13,14 @@ WITH cleaned AS (
     CASE WHEN isfinite(LNLSNET) THEN LNLSNET END AS LNLSNET
   FROM state_summary
 ),
-kept AS (
+versions AS (
   SELECT DISTINCT * FROM cleaned
   WHERE STNAME IS NOT NULL AND YEAR IS NOT NULL AND ASSET IS NOT NULL AND NETINC IS NOT NULL
 ),
+kept AS (
+  SELECT * FROM versions
+  WHERE (STNAME, YEAR) IN (SELECT (STNAME, YEAR) FROM versions GROUP BY STNAME, YEAR HAVING count(*) = 1)
+),
 roa AS (
   SELECT *, CASE WHEN ASSET <> 0 THEN NETINC / ASSET END AS ROA FROM kept
 ),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stresspanel.functions.cleaning import finite_or_null, strip_to_null, whole_number
-from stresspanel.operators.panel import PanelSpec, conflicting_keys, dedupe_or_fail, derive_panel, period_window
+from stresspanel.operators.panel import PanelSpec, conflicting_keys, unique_keys, derive_panel, period_window
 from stresspanel.operators.regression import sensitivity_columns
 from stresspanel.session import scratch_path
 from stresspanel.sources.sinks import sink_parquet, write_side_output
@@ -35,33 +35,28 @@ def clean_fundamentals(raw: DataFrame, spec: PanelSpec = STATE) -> DataFrame:
     return raw.select(*cols).dropna(subset=need)
 
 
-def build_state_panel(spark: SparkSession, data_dir: str, on_conflict: str = "fail",
+def build_state_panel(spark: SparkSession, data_dir: str, on_conflict: str = "drop",
                       out_dir: str | None = None) -> DataFrame:
-    """Write the state-year panel as Parquet under ``out_dir`` and return it; see :func:`state_panel`."""
+    """Write the state-year panel as Parquet under ``out_dir`` and return it; see :func:`state_panel`.
+
+    The rows of conflicting keys are written beside it, as ``state_conflicts``.
+    """
     out_dir = out_dir or scratch_path(spark, "state-panel")
-    panel = state_panel(spark, data_dir, on_conflict, out_dir)
+    if on_conflict == "drop":
+        clean = clean_fundamentals(scan_state_summary(spark, data_dir), STATE)
+        write_side_output(conflicting_keys(clean, STATE), out_dir, "state_conflicts")
+    panel = state_panel(spark, data_dir, on_conflict)
     return spark.read.schema(panel.schema).parquet(sink_parquet(panel, f"{out_dir}/state_panel.parquet"))
 
 
-def state_panel(spark: SparkSession, data_dir: str, on_conflict: str = "fail",
-                out_dir: str | None = None) -> DataFrame:
+def state_panel(spark: SparkSession, data_dir: str, on_conflict: str = "drop") -> DataFrame:
     """State-year panel: cleaned fundamentals plus lags, growth, downturn labels and severity.
 
-    Exact repeated rows count once; differing rows with one (STNAME, YEAR)
-    fail the job when the plan runs.  With ``on_conflict="drop"`` those keys
-    are written to a quarantine under ``out_dir`` and left out of the panel.
+    Exact repeated rows count once; a (STNAME, YEAR) with differing rows gets
+    no row.  With ``on_conflict="fail"`` it fails the job when the plan runs.
     """
-    raw = scan_state_summary(spark, data_dir)
-    if on_conflict == "drop":
-        clean = clean_fundamentals(raw, STATE)
-        write_side_output(conflicting_keys(clean, STATE), out_dir, "state_conflicts")
-    return state_panel_from(raw, on_conflict)
-
-
-def state_panel_from(raw: DataFrame, on_conflict: str = "fail") -> DataFrame:
-    clean = clean_fundamentals(raw, STATE)
-    unique = dedupe_or_fail(clean, STATE, on_conflict=on_conflict)
-    return derive_panel(unique, STATE)
+    clean = clean_fundamentals(scan_state_summary(spark, data_dir), STATE)
+    return derive_panel(unique_keys(clean, STATE, on_conflict=on_conflict), STATE)
 
 
 def validate_state_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -187,12 +182,11 @@ def news_window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_window(spark: SparkSession, data_dir: str) -> tuple[int, int]:
     """``news_window_bounds`` as two integers.
 
-    The panel keeps one row per cleaned key, so its last year is the last
-    year of the cleaned rows: a narrow scan and a one-row aggregate, without
-    the panel's shuffle and windows.
+    The panel's years are those of the cleaned rows without conflicting keys,
+    so its windows are not needed here.
     """
     cleaned = clean_fundamentals(scan_state_summary(spark, data_dir), STATE)
-    row = news_window_bounds_of(cleaned).first()
+    row = news_window_bounds_of(unique_keys(cleaned, STATE, cluster_by_entity=False)).first()
     return int(row["lo"]), int(row["hi"])
 
 

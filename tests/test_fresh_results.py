@@ -23,9 +23,9 @@ def test_rewritten_input_gives_a_new_window(spark, sf0001, tmp_dir):
 
 def test_views_read_their_own_tables(spark, sf0001, sf001, tmp_dir):
     for table in ("state_summary", "headlines", "labelled_phrases"):
-        shutil.copy(f"{sf0001}/{table}.parquet", f"{tmp_dir}/{table}.parquet")
+        shutil.copyfile(f"{sf0001}/{table}.parquet", f"{tmp_dir}/{table}.parquet")
     small = {tuple(x) for x in views.explore_scatter(spark, tmp_dir).collect()}
-    shutil.copy(f"{sf001}/headlines.parquet", f"{tmp_dir}/headlines.parquet")
+    shutil.copyfile(f"{sf001}/headlines.parquet", f"{tmp_dir}/headlines.parquet")
     spark.catalog.clearCache()
     assert {tuple(x) for x in views.explore_scatter(spark, tmp_dir).collect()} != small
 

@@ -11,11 +11,8 @@ def odd(data_root) -> str:
     return str(data_root / "odd")
 
 
-def test_conflicting_state_years_fail_or_are_quarantined(spark, odd, tmp_dir):
-    with pytest.raises(Exception) as err:
-        state.build_state_panel(spark, odd).collect()
-    assert "conflicting rows" in str(err.value)
-    panel = state.build_state_panel(spark, odd, on_conflict="drop", out_dir=tmp_dir)
+def test_conflicting_state_years_are_quarantined(spark, odd, tmp_dir):
+    panel = state.build_state_panel(spark, odd, out_dir=tmp_dir)
     keys = panel.groupBy("STNAME", "YEAR").count()
     assert keys.filter(F.col("count") > 1).count() == 0 and panel.count() > 0
     conflicts = spark.read.parquet(f"{tmp_dir}/state_conflicts")

@@ -63,14 +63,14 @@ def test_absent_optional_column(spark, tmp_dir):
     assert "DASSET" in panel.columns
 
 
-def test_exact_copies_collapse_and_conflicts_fail(spark, tmp_dir):
+def test_exact_copies_collapse_and_conflicts_can_fail(spark, tmp_dir):
     rows = _rows() + [_rows()[0]]
     write_table(spark, rows, SUMMARY, tmp_dir, "state_summary")
     assert state.build_state_panel(spark, tmp_dir).count() == 5
     conflict = _rows() + [("Alpha", "2014", 100.0, 9.0, 50.0, 10.0, 3.0, 1.0, 2.0)]
     write_table(spark, conflict, SUMMARY, tmp_dir, "state_summary")
     with pytest.raises((PySparkException, CapturedException, Exception)) as err:
-        state.build_state_panel(spark, tmp_dir).collect()
+        state.build_state_panel(spark, tmp_dir, on_conflict="fail").collect()
     assert "conflicting rows" in str(err.value)
 
 
@@ -105,11 +105,17 @@ def test_summary_worst_year_earliest_on_ties(spark, tmp_dir):
     assert r["n_years"] == 4 and r["cumulative_negative_droa"] == pytest.approx(0.04)
 
 
-def test_conflicts_can_be_dropped_and_reviewed(spark, tmp_dir):
+def test_conflicting_keys_get_no_row_and_are_kept_for_review(spark, tmp_dir):
     conflict = _rows() + [("Alpha", "2014", 100.0, 9.0, 50.0, 10.0, 3.0, 1.0, 2.0), _rows("Beta")[0]]
     write_table(spark, conflict, SUMMARY, tmp_dir, "state_summary")
-    panel = state.build_state_panel(spark, tmp_dir, on_conflict="drop", out_dir=f"{tmp_dir}/out")
+    panel = state.build_state_panel(spark, tmp_dir, out_dir=f"{tmp_dir}/out")
     keys = {(r["STNAME"], r["YEAR"]) for r in panel.collect()}
     assert ("Alpha", 2014) not in keys and ("Alpha", 2015) in keys and ("Beta", 2014) in keys
     review = spark.read.parquet(f"{tmp_dir}/out/state_conflicts").collect()
     assert sorted(r["NETINC"] for r in review) == [2.0, 9.0]
+
+
+def test_the_news_window_ends_with_the_panel(spark, tmp_dir):
+    rows = [("A", "2018", 1.0, 1.0), ("A", "2019", 1.0, 1.0), ("A", "2019", 1.0, 2.0)]  # 2019 has no valid row
+    write_table(spark, rows, "STNAME string, YEAR string, ASSET double, NETINC double", tmp_dir, "state_summary")
+    assert state.news_window(spark, tmp_dir) == (2008, 2018) == tuple(state.news_window_bounds(spark, tmp_dir).first())
