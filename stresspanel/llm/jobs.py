@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stresspanel.llm import bpe, fingerprints, grading, main_text, near_duplicates, packing, personal_data, quality_rules, token_counts, warc
+from stresspanel.llm import bpe, embedding_duplicates, fingerprints, grading, main_text, near_duplicates, packing, personal_data, quality_rules, token_counts, warc
 from stresspanel.session import scratch_path
 
 
@@ -87,3 +87,8 @@ def find_corpus_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of nearly equal texts of every document; one document of each group is kept."""
     return near_duplicates.link_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), percent=85)
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of nearly equal vectors of every embedding with the same label; one vector of each group is kept."""
+    return embedding_duplicates.link_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), threshold=0.93)
