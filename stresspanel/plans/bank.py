@@ -16,8 +16,9 @@ from stresspanel.plans.news import headline_sentiment_index
 from stresspanel.plans.scoring import SENTIMENT_FEATURES, apply_scores, attach_index, fit_stress_models
 from stresspanel.plans.state import REPORT_WINDOW, sensitivity_of, state_panel, stress_summary_of
 from stresspanel.session import scratch_path
+from stresspanel.sources.keyed import KeyedTable
 from stresspanel.sources.sinks import sink_parquet
-from stresspanel.sources.tables import scan_call_reports
+from stresspanel.sources.tables import CALL_REPORTS_SCHEMA, scan_call_reports
 
 BANK = PanelSpec("CERT", "YEAR")
 BANK_FUNDAMENTALS = ("ROA_L1", "DROA_L1", "DASSET", "DDEP", "NIM")
@@ -60,18 +61,34 @@ def merge_filings(filings: DataFrame, current: DataFrame | None = None) -> DataF
                          "filed_set")
 
 
+def filings_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, folder, ["CERT", "YEAR"], merge_filings)
+
+
+def current_filings(table: KeyedTable) -> DataFrame:
+    rows = table.read()
+    if rows is None:
+        rows = merge_filings(parse_filings(table.spark.createDataFrame([], CALL_REPORTS_SCHEMA)))
+    return rows.select(*CURRENT_COLUMNS)
+
+
 def merge_call_report_amendments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Current filings table: latest filing per bank and year; unparsable years quarantined.
+    """Merge the filings into the current table under ``out_dir`` and return it: the latest filing per bank and year.
 
-    Writes the current table and the quarantine under ``out_dir`` and returns
-    the current table as stored.
+    Filings of earlier runs with the same ``out_dir`` stay, so batches can come one
+    by one.  Those whose year can't be read are added to the quarantine beside it.
     """
     out_dir = out_dir or scratch_path(spark, "call-reports")
     parsed = parse_filings(scan_call_reports(spark, data_dir))
-    sink_parquet(quarantined_filings(parsed), f"{out_dir}/quarantine")
-    current = merge_filings(parsed)
-    sink_parquet(current, f"{out_dir}/current")
-    return spark.read.parquet(f"{out_dir}/current").select(*CURRENT_COLUMNS)
+    table = filings_table(spark, f"{out_dir}/current")
+    bad = KeyedTable(spark, f"{out_dir}/quarantine", ["CERT", "YEAR_raw", "FILED_AT"], distinct_rows)
+    bad.upsert(quarantined_filings(parsed))
+    table.upsert(parsed.where("YEAR IS NOT NULL"))
+    return current_filings(table)
+
+
+def distinct_rows(new: DataFrame, old: DataFrame | None) -> DataFrame:
+    return (new if old is None else new.unionByName(old)).distinct()
 
 
 def merged_filings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -56,8 +55,3 @@ def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFram
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def ship_by_value(module) -> None:
-    """Pickle ``module``'s functions by value so Python workers need not import this package."""
-    cloudpickle.register_pickle_by_value(module)

@@ -1,10 +1,9 @@
 """Streaming jobs over the headline feed.
 
-* ``ingest_headlines`` keeps a log of every delivery (bad rows with a
-  reason) and compacts it into the current headline table.
-* ``policy_news_counts`` and ``sentiment_index`` keep, per headline_id, the
-  contribution of its latest delivery in streaming state and emit +/- deltas
-  when a re-delivery changes it; yearly results are sums of the deltas.
+* ``ingest_headlines`` merges deliveries into the current headline table and
+  sets bad rows aside with a reason.
+* ``policy_news_counts`` and ``sentiment_index`` keep, per headline_id, what its
+  latest delivery adds to a year, and yearly totals that follow from it.
 * ``daily_ticker_counts`` counts each headline once on its first on-time
   delivery, with state bounded by a watermark, and sets late rows aside.
 """
@@ -16,24 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stresspanel.functions.cleaning import strip_edges
 from stresspanel.functions.dates import published_at, utc_date, utc_year
 from stresspanel.functions.keywords import POLICY_KEYWORDS, contains_any
 from stresspanel.operators.sentiment import SentimentModel
-from stresspanel.plans.news import latest_delivery, train_classifier
+from stresspanel.plans.news import train_classifier
 from stresspanel.plans.state import news_window
 from stresspanel.session import scratch_path
+from stresspanel.sources.keyed import KeyedTable
 from stresspanel.sources.tables import HEADLINES_SCHEMA, table_path
-from stresspanel.streaming import state_functions
-from stresspanel.streaming.common import read_log, read_stream, run_available, ship_by_value, write_batch
-
-DELIVERY_LOG_SCHEMA = T.StructType(HEADLINES_SCHEMA.fields + [
-    T.StructField("published_at", T.TimestampType()),
-    T.StructField("YEAR", T.IntegerType()),
-    T.StructField("reason", T.StringType()),
-])
+from stresspanel.streaming.common import read_log, read_stream, run_available, write_batch
 
 CURRENT_SCHEMA = "headline_id bigint, title string, published_at timestamp, YEAR int, stock string, " \
                  "ingested_at timestamp, deliveries bigint"
@@ -48,42 +40,47 @@ def tag_deliveries(stream: DataFrame) -> DataFrame:
                          utc_year(pub).alias("YEAR"), reason.alias("reason"))
 
 
-def current_from_log(log: DataFrame) -> DataFrame:
-    """Current headline table: per id the latest delivery, kept when it is good."""
-    deliveries = log.groupBy("headline_id").agg(F.countDistinct("ingested_at").alias("deliveries"))
-    latest = latest_delivery(log.select("headline_id", "title", "published_at", "YEAR", "stock", "ingested_at",
-                                        "reason"))
-    good = latest.filter(F.col("reason").isNull()).drop("reason")
-    return good.join(deliveries, "headline_id").select(
-        "headline_id", "title", "published_at", "YEAR", "stock", "ingested_at", "deliveries")
+def merge_headlines(new: DataFrame, old: DataFrame | None) -> DataFrame:
+    """Per headline its latest delivery, good or bad, and the arrival times of all."""
+    values = F.struct("title", "published_at", "YEAR", "stock", "ingested_at", "reason").alias("latest")
+    rows = new.select("headline_id", values, F.array("ingested_at").alias("arrivals"))
+    if old is not None:
+        rows = rows.unionByName(old.select("headline_id", values, "arrivals"))
+    merged = rows.groupBy("headline_id").agg(F.max_by("latest", "latest.ingested_at").alias("latest"),
+                                             F.array_distinct(F.flatten(F.collect_set("arrivals"))).alias("arrivals"))
+    return merged.select("headline_id", "latest.*", "arrivals")
 
 
-def ingest_headlines(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None,
-                     compact_every: int | None = None) -> DataFrame:
-    """Stream ``source`` into a delivery log and quarantine, then write the current table.
+def headline_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, folder, ["headline_id"], merge_headlines)
 
-    Restarting with the same ``out_dir`` resumes from the checkpoint; the
-    final table and quarantine do not depend on where the stream stopped.
-    With ``compact_every`` the current table is also rebuilt from the log
-    after every that many micro-batches, for readers of a long-running stream.
-    """
-    stream = tag_deliveries(read_stream(spark, source, HEADLINES_SCHEMA, files_per_trigger))
 
-    def compact() -> None:
-        log = read_log(spark, f"{out_dir}/log", DELIVERY_LOG_SCHEMA)
-        current_from_log(log).write.mode("overwrite").parquet(f"{out_dir}/current")
+def current_headlines(table: KeyedTable) -> DataFrame:
+    """Headlines whose latest delivery is good."""
+    rows = table.read()
+    if rows is None:
+        return table.spark.createDataFrame([], CURRENT_SCHEMA)
+    return rows.where("reason IS NULL").select("headline_id", "title", "published_at", "YEAR", "stock", "ingested_at",
+                                               F.size("arrivals").cast("bigint").alias("deliveries"))
+
+
+def ingest_headlines(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Merge the headlines that arrive in ``source`` into the current table and return it; bad rows go to a quarantine.
+
+    Restarting with the same ``out_dir`` resumes from the checkpoint.  The table
+    and the quarantine don't depend on where the stream stopped or how its
+    batches are cut, and each batch replaces only the parts of the table that it touches.
+    """
+    table = headline_table(spark, f"{out_dir}/current")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch, f"{out_dir}/log", batch_id)
         write_batch(batch.filter(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
+        table.upsert(batch)
         batch.unpersist()
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact()
 
-    run_available(stream, f"{out_dir}/checkpoint", handle, name=None)
-    compact()
-    return spark.read.parquet(f"{out_dir}/current")
+    run_available(tag_deliveries(read_stream(spark, source, HEADLINES_SCHEMA, files_per_trigger)), f"{out_dir}/checkpoint", handle)
+    return current_headlines(table)
 
 
 def stream_ingest_headlines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,43 +89,29 @@ def stream_ingest_headlines(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 # ---------------------------------------------------------------------------
-# Latest-delivery contributions kept in streaming state.
-
-DELTA_SCHEMA = T.StructType([
-    T.StructField("YEAR", T.IntegerType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("s", T.DoubleType()),
-    T.StructField("neg", T.DoubleType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("ts", T.LongType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("s", T.DoubleType()),
-    T.StructField("neg", T.DoubleType()),
-])
-
-
-def contribution_deltas(contrib: DataFrame) -> DataFrame:
-    """Per-headline latest contributions as deltas; ``contrib`` has headline_id, ts, YEAR, s, neg.
-
-    ``YEAR`` is NULL for a delivery that does not count.
-    """
-    ship_by_value(state_functions)
-    return contrib.groupBy("headline_id").applyInPandasWithState(
-        state_functions.latest_contribution, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+# Yearly totals that follow the latest delivery of each headline.
 
 
-def _run_deltas(spark: SparkSession, contrib: DataFrame, out_dir: str) -> DataFrame:
-    deltas = contribution_deltas(contrib)
+def latest_contributions(new: DataFrame, old: DataFrame | None) -> DataFrame:
+    """Per headline what its latest delivery adds to a year; a NULL ``YEAR`` adds nothing."""
+    rows = new if old is None else new.unionByName(old)
+    merged = rows.groupBy("headline_id").agg(F.max_by(F.struct("ts", "YEAR", "s", "neg"), "ts").alias("latest"))
+    return merged.select("headline_id", "latest.*")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        per_year = batch.groupBy("YEAR").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("neg").alias("neg"))
-        write_batch(per_year, f"{out_dir}/deltas", batch_id)
 
-    run_available(deltas, f"{out_dir}/checkpoint", handle)
-    log = read_log(spark, f"{out_dir}/deltas", DELTA_SCHEMA)
-    return log.groupBy("YEAR").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("neg").alias("neg")) \
-        .filter(F.col("n") > 0)
+def yearly_totals(spark: SparkSession, contributions: DataFrame, out_dir: str) -> DataFrame:
+    """Sums by ``YEAR`` of a stream of contributions (``headline_id``, ``ts``, ``YEAR``, ``s``, ``neg``).
+
+    The latest contribution of each headline is kept in a table, so a
+    re-delivery replaces what the headline added before.
+    """
+    table = KeyedTable(spark, f"{out_dir}/latest", ["headline_id"], latest_contributions, total_keys=["YEAR"],
+                       totals=lambda rows: [F.count("YEAR").alias("n"), F.sum("s").alias("s"), F.sum("neg").alias("neg")])
+    run_available(contributions, f"{out_dir}/checkpoint", lambda batch, _: table.upsert(batch))
+    totals = table.read_totals()
+    if totals is None:
+        return spark.createDataFrame([], "YEAR int, n bigint, s double, neg double")
+    return totals.where("YEAR IS NOT NULL").groupBy("YEAR").agg(*(F.sum(name).alias(name) for name in ("n", "s", "neg")))
 
 
 def policy_news_counts(spark: SparkSession, source: str, out_dir: str,
@@ -139,8 +122,7 @@ def policy_news_counts(spark: SparkSession, source: str, out_dir: str,
     contrib = stream.select("headline_id", F.unix_micros("ingested_at").alias("ts"),
                             F.when(is_policy, utc_year(published_at("date"))).alias("YEAR"),
                             F.lit(0.0).alias("s"), F.lit(0.0).alias("neg"))
-    totals = _run_deltas(spark, contrib, out_dir)
-    return totals.select("YEAR", F.col("n").cast("bigint").alias("news_count"))
+    return yearly_totals(spark, contrib, out_dir).select("YEAR", F.col("n").alias("news_count"))
 
 
 def stream_policy_news_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -157,12 +139,11 @@ def sentiment_index(spark: SparkSession, source: str, out_dir: str, model: Senti
     staged = stream.select("headline_id", F.unix_micros("ingested_at").alias("ts"),
                            F.when(counts, year).alias("YEAR"), F.when(counts, F.col("title")).alias("title"))
     scored = model.polarity(staged, "title")
-    contrib = scored.select("headline_id", "ts", "YEAR", F.col("sent_score").alias("s"),
-                            F.col("p_negative").alias("neg"))
-    totals = _run_deltas(spark, contrib, out_dir)
+    contrib = scored.select("headline_id", "ts", "YEAR", F.when(F.col("YEAR").isNotNull(), F.col("sent_score")).alias("s"),
+                            F.when(F.col("YEAR").isNotNull(), F.col("p_negative")).alias("neg"))
+    totals = yearly_totals(spark, contrib, out_dir)
     return totals.select("YEAR", (F.col("s") / F.col("n")).alias("sent_mean"),
-                         (F.col("neg") / F.col("n")).alias("sent_neg_share"),
-                         F.col("n").cast("bigint").alias("news_count"))
+                         (F.col("neg") / F.col("n")).alias("sent_neg_share"), F.col("n").alias("news_count"))
 
 
 def stream_sentiment_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stresspanel.functions.dates import published_at
-from stresspanel.plans import bank, news
+from stresspanel.plans import bank, news, state
 from stresspanel.sources.tables import scan_call_reports, scan_headlines
 from stresspanel.streaming import call_reports as filings_stream
 from stresspanel.streaming import headlines as feed
@@ -45,7 +45,7 @@ def feed_parts(spark, sf0001, tmp_path_factory):
 def test_ingest_restart_equals_batch(spark, sf0001, feed_parts, tmp_dir):
     inbox, out = f"{tmp_dir}/inbox", f"{tmp_dir}/out"
     _arrive(feed_parts, inbox, 2)
-    feed.ingest_headlines(spark, inbox, out, files_per_trigger=1, compact_every=1)
+    feed.ingest_headlines(spark, inbox, out, files_per_trigger=1)
     _arrive(feed_parts, inbox, 4)
     got = feed.ingest_headlines(spark, inbox, out, files_per_trigger=1)
     rows = scan_headlines(spark, sf0001)
@@ -100,6 +100,20 @@ def test_filings_upsert_equals_batch_merge(spark, sf0001, tmp_dir):
     got = filings_stream.upsert_call_reports(spark, inbox, out, files_per_trigger=1)
     want = bank.merged_filings(spark, sf0001)
     assert sorted(got.collect()) == sorted(want.collect())
-    # Every filing is stored once, however many batches follow.
-    stored = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").schema("CERT bigint").parquet(out)
-    assert stored.count() == scan_call_reports(spark, sf0001).count()
+
+
+def test_streams_run_no_python(spark, sf0001, tmp_dir):
+    """Merges of both yearly streams stay in the engine's own aggregations."""
+    stream = spark.createDataFrame([(1, 5, 2020, 0.5, 0.1)], "headline_id long, ts long, YEAR int, s double, neg double")
+    plan = feed.latest_contributions(stream, stream)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan and "Aggregate" in plan
+
+
+def test_streamed_tone_equals_the_batch_index(spark, sf0001, feed_parts, tmp_dir):
+    inbox, out = f"{tmp_dir}/inbox", f"{tmp_dir}/out"
+    model, (lo, hi) = news.train_classifier(spark, sf0001), state.news_window(spark, sf0001)
+    for upto in (2, 4):
+        _arrive(feed_parts, inbox, upto)
+        got = feed.sentiment_index(spark, inbox, out, model, lo, hi, files_per_trigger=1)
+    want = {r["YEAR"]: tuple(r) for r in news.headline_sentiment_index(spark, sf0001).select(*got.columns).collect()}
+    assert {r["YEAR"]: tuple(r) for r in got.collect()} == {year: pytest.approx(row, abs=1e-9) for year, row in want.items()}
