@@ -49,11 +49,16 @@ def term_vocabulary(terms: DataFrame, n_docs: int, id_col: str = "phrase_id", mi
                     max_features: int = MAX_FEATURES) -> DataFrame:
     """Terms in at least ``min_df`` documents, the ``max_features`` most frequent, with smoothed IDF.
 
-    The cap is a top-k (``TakeOrderedAndProject``: per-partition top-k, then a
-    merge), so no task sees more than ``max_features`` rows per partition.
+    Ties at the cap go to the smaller term.  The last term that fits is found first,
+    so the cap is a filter and no task gathers the candidates.
     """
     stats = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
-    kept = stats.filter(F.col("df") >= min_df).orderBy(F.desc("total"), F.asc("term")).limit(max_features)
+    kept = stats.filter(F.col("df") >= min_df)
+    counted = kept.select("term", "total").persist()
+    last = last_frequent_term(counted, max_features)
+    counted.unpersist()
+    if last:
+        kept = kept.where((F.col("total") > last[0]) | (F.col("total") == last[0]) & (F.col("term") <= last[1]))
     idf = F.log((F.lit(1.0) + F.lit(float(n_docs))) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
     ranked = kept.withColumn("idf", idf)
     # The ranking window runs over at most max_features rows.
@@ -61,6 +66,30 @@ def term_vocabulary(terms: DataFrame, n_docs: int, id_col: str = "phrase_id", mi
     return ranked.withColumn("rank", rank).select("term", "df", "total", "idf", "rank")
 
 
+def last_frequent_term(counted: DataFrame, most: int) -> tuple[int, str] | None:
+    """Total and name of the term in place ``most`` by falling total, then name; None if there are no more terms.
+
+    A histogram of the totals shows at which one the cap falls.  Of the terms with that
+    total, counts by longer and longer beginnings lead to the one in question.
+    """
+    totals = counted.groupBy("total").agg(F.count(F.lit(1)).alias("n"))  # few: most terms share a small total
+    reached = totals.withColumn("upto", F.sum("n").over(Window.orderBy(F.desc("total"))))
+    at = reached.where(F.col("upto") >= most).orderBy(F.desc("total")).first()
+    if at is None:
+        return None
+    place, terms, start = most - (at["upto"] - at["n"]), counted.where(F.col("total") == at["total"]), ""
+    while True:
+        beginning = F.substring("term", 1, len(start) + 2)
+        for row in terms.groupBy(beginning.alias("start")).count().orderBy("start").collect():
+            if place <= row["count"]:
+                break
+            place -= row["count"]
+        if row["count"] == 1 or len(row["start"]) < len(start) + 2:
+            return at["total"], terms.where(beginning == row["start"]).first()["term"]
+        start = row["start"]
+        terms = terms.where(F.startswith("term", F.lit(start)))
+
+
 def _global_order():
     return Window.orderBy(F.desc("total"), F.asc("term"))
 

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from stresspanel.functions.cleaning import strip_edges
 from stresspanel.operators.joins import broadcast_if_bounded
+from stresspanel.operators.neighbours import nearest_neighbours
 from stresspanel.operators.regression import sensitivity_columns
 from stresspanel.plans.news import headline_sentiment_index
 from stresspanel.plans.scoring import panel_with_index, scored_state_panel
 from stresspanel.plans.state import REPORT_WINDOW, state_panel, sensitivity_of, stress_summary_of
 from stresspanel.plans.views import bad_year_shares, fold_case, region_label_points, regions_stripped
-from stresspanel.sources.sinks import write_side_output
+from stresspanel.session import scratch_path
+from stresspanel.sources.sinks import sink_parquet, write_side_output
 from stresspanel.sources.tables import scan_regions
 
 
@@ -115,24 +117,19 @@ def exposure_weighted_stress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spatial_stress_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Moran's I of downturn shares: each region against its ``k`` nearest neighbours.
-
-    Neighbours are found by distance between label points.  All regions meet
-    in one window, which holds one small row per region of the map.
-    """
+    """Moran's I of downturn shares: each region against its ``k`` nearest neighbours by distance of label points."""
     lo, hi = REPORT_WINDOW
     shares = bad_year_shares(state_panel(spark, data_dir), lo, hi).withColumnRenamed("STNAME", "NAME")
     points = region_label_points(spark, data_dir, lo, hi).where("x IS NOT NULL AND y IS NOT NULL").join(shares, "NAME")
-    everywhere = Window.partitionBy()
     share = F.col("bad_year_share")
-    rows = points.select("NAME", "x", "y", "bad_year_share", F.avg(share).over(everywhere).alias("mean"),
-                         (F.min(share).over(everywhere) < F.max(share).over(everywhere)).alias("varied"),
-                         F.collect_list(F.struct("NAME", "x", "y", "bad_year_share")).over(everywhere).alias("regions"))
-    distances = F.expr("transform(filter(regions, r -> r.NAME != NAME), r -> struct(hypot(r.x - x, r.y - y) AS distance, r.NAME AS NAME, r.bad_year_share AS share))")
-    rows = rows.withColumn("near", F.slice(F.array_sort(distances), 1, k)).withColumn("z", share - F.col("mean"))
-    rows = rows.withColumn("neighbour_share", F.expr("try_divide(aggregate(near, 0D, (total, r) -> total + r.share), size(near))"))
-    rows = rows.withColumn("lag", F.col("neighbour_share") - F.col("mean"))
-    local = F.when(F.col("varied"), F.try_divide(F.col("z") * F.col("lag"), F.avg(F.col("z") * F.col("z")).over(everywhere)))
-    side = [F.when(F.col(c) > 0, "high").otherwise("low") for c in ("z", "lag")]
-    rows = rows.select("NAME", "bad_year_share", "neighbour_share", local.alias("local_i"), F.when(F.col("varied"), F.concat_ws("-", *side)).alias("cluster"))
-    return rows.withColumn("moran_i", F.avg("local_i").over(everywhere))
+    path = sink_parquet(points.select("NAME", "x", "y", "bad_year_share"), scratch_path(spark, "region-shares"))
+    points = spark.read.parquet(path)
+    mean, spread, varied = points.agg(F.avg(share), F.var_pop(share), F.min(share) < F.max(share)).first()
+    near = nearest_neighbours(points.select(F.col("NAME").alias("name"), "x", "y"), k)
+    around = near.join(points.select(F.col("NAME").alias("other"), share.alias("share")), "other")
+    around = around.groupBy(F.col("name").alias("NAME")).agg(F.avg("share").alias("neighbour_share"))
+    sides = [F.when(F.col(c) > F.lit(mean), "high").otherwise("low") for c in ("bad_year_share", "neighbour_share")]
+    local = (share - F.lit(mean)) * (F.col("neighbour_share") - F.lit(mean)) / F.lit(spread) if varied else F.lit(None).cast("double")
+    rows = points.join(around, "NAME", "left").select("NAME", "bad_year_share", "neighbour_share", local.alias("local_i"),
+                                                      F.when(F.lit(bool(varied)), F.concat_ws("-", *sides)).alias("cluster"))
+    return rows.withColumn("moran_i", F.lit(rows.agg(F.avg("local_i")).first()[0]).cast("double"))

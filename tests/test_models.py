@@ -3,10 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stresspanel.operators.metrics import average_precision, r2_score, roc_auc
 from stresspanel.operators.models import fit_logistic, fit_ridge
-from stresspanel.operators.quantiles import _bracket_median, exact_medians
+from stresspanel.operators.quantiles import exact_medians
 
 
 def _data(spark, n=120, seed=3):
@@ -80,11 +81,17 @@ def test_r2_can_be_negative(spark):
     assert r2_score(df, "y", "p") == pytest.approx(1 - (4 + 4 + 4) / 2.0)
 
 
-def test_exact_medians_small_and_bracketed(spark):
-    vals = [1.0, 2.0, 4.0, 8.0, None]
-    df = spark.createDataFrame([(v,) for v in vals], "v double")
-    assert exact_medians(df, ["v"])["v"] == (4, 3.0)
-    rng = np.random.default_rng(1)
-    big = np.concatenate([rng.normal(size=20001), np.zeros(5000)])
-    bdf = spark.createDataFrame(pd.DataFrame({"v": big}))
-    assert _bracket_median(bdf, "v", len(big)) == pytest.approx(float(np.median(big)), abs=0)
+@pytest.mark.parametrize("amount", [1, 2, 5, 30_000, 30_001])
+def test_exact_medians_of_skewed_values_and_ties(spark, amount):
+    rng = np.random.default_rng(amount)
+    normal = rng.normal(size=amount)
+    columns = {"plain": normal, "ties": np.round(normal), "skewed": np.exp(150 * normal), "outlier": np.append(normal[1:] * 1e-300, 1.7e308), "zeros": np.where(normal > 0, 0.0, -0.0),
+               "close": 1 + rng.integers(0, 9, amount) * 2.0 ** -52}
+    df = spark.createDataFrame(pd.DataFrame(columns)).withColumn("none", F.lit(None).cast("double")).repartition(4).persist()
+    found = exact_medians(df, [*columns, "none"])
+    assert found == {name: (amount, float(np.median(values))) for name, values in columns.items()} | {"none": (0, None)}
+
+
+def test_null_and_nan_do_not_count(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (8.0,), (None,), (float("nan"),)], "v double")
+    assert exact_medians(df, ["v"]) == {"v": (4, 3.0)} and exact_medians(df, []) == {}

@@ -1,6 +1,7 @@
 """Tone classifier: vocabulary, TF-IDF, weights against NumPy, scoring and the index."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -38,6 +39,18 @@ def test_min_df_vocabulary_and_idf(spark):
     assert [(r["term"], r["df"], r["idf"], r["rank"]) for r in vocab] == [("bank", 2, 1.0, 1)]
 
 
+def test_the_cap_keeps_the_most_frequent_terms(spark):
+    chance = random.Random(3)
+    terms = sorted({"".join(chance.choice("abc\u00e9") for _ in range(chance.randrange(1, 7))) for _ in range(300)})
+    rows = [(doc, term, chance.choice([1, 1, 1, 2, 5])) for term in terms for doc in range(2)]
+    table = spark.createDataFrame(rows, "phrase_id long, term string, tf long")
+    totals = {term: sum(tf for _, t, tf in rows if t == term) for term in terms}
+    order = sorted(terms, key=lambda t: (-totals[t], t.encode()))
+    for most in (1, 7, 100, len(terms) - 1, len(terms), 1000):
+        found = term_vocabulary(table, 2, max_features=most).orderBy("rank").collect()
+        assert [x["term"] for x in found] == order[:most]
+
+
 def test_cleaning_keeps_other_classes(spark, corpus_dir):
     labels = sorted(r["label"] for r in news.clean_labelled_phrases(spark, corpus_dir).collect())
     assert labels == ["mixed", "negative", "negative", "neutral", "neutral", "positive", "positive"]
