@@ -39,10 +39,15 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_documents(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
 
 
+def text_of(key_column: str) -> str:
+    """The text of a document: a column beside its id, or a field of the whole row that stands for the id."""
+    return "text" if key_column == "doc_id" else f"{key_column}.text"
+
+
 def rule_documents(spark: SparkSession, documents: DataFrame, data_dir: str, key_column: str = "doc_id") -> DataFrame:
     """As :func:`apply_quality_rules`, for part of the documents; results have ``key_column`` in place of the id."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return quality_rules.apply_rules(documents, labels.where("quality = 1").select("doc_id"), key_column=key_column)
+    return quality_rules.apply_rules(documents, labels.where("quality = 1").select("doc_id"), key_column=key_column, text_column=text_of(key_column))
 
 
 def grade_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,8 @@ def grade_labelled(spark: SparkSession, documents: DataFrame, data_dir: str, key
     """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.expr(
         "CASE WHEN quality = 0 THEN 0 WHEN quality = 1 AND toxic = 1 THEN 1 WHEN quality = 1 AND toxic = 0 THEN 2 END AS grade"))
-    return grading.grade_documents(documents, grading.train_grader(documents, labels, levels=3), id_column=key_column)
+    model = grading.train_grader(documents, labels, levels=3, text_column=text_of(key_column))
+    return grading.grade_documents(documents, model, id_column=key_column, text_column=text_of(key_column))
 
 
 def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

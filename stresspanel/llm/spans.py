@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
@@ -125,8 +126,18 @@ class Words:
 def map_texts(table: DataFrame, id_column: str, text_column: str, run: Callable, columns: str) -> DataFrame:
     """Run ``run`` over Arrow batches of (id, text), where the rows lie; it returns (id, ``columns``).
 
-    Other columns of ``table`` aren't read, so their names can't clash.
+    Other columns of ``table`` aren't read, so their names can't clash.  If the id is a
+    struct that holds the text (``text_column`` is ``id.text``), each text is sent once.
     """
     schema = StructType([StructField("key", table.schema[id_column].dataType), *StructType.fromDDL(columns)])
-    found = table.select(table[id_column].alias("key"), table[text_column].alias("text")).mapInArrow(run, schema)
+    key = table[id_column].alias("key")
+    if text_column.startswith(f"{id_column}."):
+        field = text_column.removeprefix(f"{id_column}.")
+
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return run(pa.RecordBatch.from_arrays([batch.column(0), pc.struct_field(batch.column(0), field)], ["key", "text"]) for batch in batches)
+
+        found = table.select(key).mapInArrow(split, schema)
+    else:
+        found = table.select(key, table[text_column].alias("text")).mapInArrow(run, schema)
     return found.withColumnRenamed("key", id_column)
