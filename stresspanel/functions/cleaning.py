@@ -45,3 +45,14 @@ def ratio(num: Column | str, den: Column | str) -> Column:
     n = F.col(num) if isinstance(num, str) else num
     d = F.col(den) if isinstance(den, str) else den
     return finite_or_null(F.try_divide(n, d))
+
+
+def fold_case(col: Column) -> Column:
+    """``col`` in a form that texts share if they differ in case only.
+
+    Dotless i has no other case in common with i, so it is set aside; capital sharp s
+    counts as ss, and the final form of sigma as any other.
+    """
+    plain = F.replace(F.translate(col, "\u0131", "\ue000"), F.lit("\u1e9e"), F.lit("ss"))
+    # Dotless i comes back between the two, or the optimiser would drop the first.
+    return F.translate(F.lower(F.translate(F.upper(plain), "\ue000", "\u0131")), "\u03c2", "\u03c3")

@@ -47,6 +47,7 @@ JOBS = {
     "watchlist_recall_rule_based": evaluation.watchlist_recall_rule_based,
     "watchlist_recall_stress_score": evaluation.watchlist_recall_stress_score,
     "state_sentiment_sensitivity": reports.state_sentiment_sensitivity,
+    "state_sensitivity_intervals": reports.state_sensitivity_intervals,
     "top_hurt_states": reports.top_hurt_states,
     "top_early_response_states": reports.top_early_response_states,
     "smoothed_sentiment_index": reports.smoothed_sentiment_index,
@@ -61,6 +62,7 @@ JOBS = {
     "region_boundary_checks": views.region_boundary_checks,
     "latest_scored_year": views.latest_scored_year,
     "unmatched_region_names": views.unmatched_region_names,
+    "suggest_region_names": views.suggest_region_names,
     "merge_call_report_amendments": bank.merge_call_report_amendments,
     "build_bank_panel": bank.build_bank_panel,
     "bank_stress_summary": bank.bank_stress_summary,
@@ -68,6 +70,7 @@ JOBS = {
     "evaluate_bank_feature_sets": bank.evaluate_bank_feature_sets,
     "bank_sentiment_sensitivity": bank.bank_sentiment_sensitivity,
     "bank_watchlist_recall_stress_score": bank.bank_watchlist_recall_stress_score,
+    "filing_event_sentiment": bank.filing_event_sentiment,
     "filing_revision_impact": bank.filing_revision_impact,
     "reconcile_filings_with_summary": bank.reconcile_filings_with_summary,
     "region_stress_summary": reports.region_stress_summary,

@@ -9,16 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stresspanel.functions.cleaning import finite_or_null, strip_edges, whole_number
+from stresspanel.functions.cleaning import finite_or_null, fold_case, strip_edges, whole_number
+from stresspanel.functions.dates import published_at, utc_year
+from stresspanel.functions.keywords import POLICY_KEYWORDS, contains_any
 from stresspanel.operators.panel import PanelSpec, derive_panel
+from stresspanel.operators.windows_around import DAY, sums_around
 from stresspanel.plans.evaluation import METRICS_SCHEMA, evaluate_holdout, evaluation_rows, held_out_year, split, watchlist_recall
-from stresspanel.plans.news import headline_sentiment_index
+from stresspanel.plans.news import headline_sentiment_index, latest_delivery, train_classifier
 from stresspanel.plans.scoring import SENTIMENT_FEATURES, apply_scores, attach_index, fit_stress_models
-from stresspanel.plans.state import REPORT_WINDOW, sensitivity_of, state_panel, stress_summary_of
+from stresspanel.plans.state import REPORT_WINDOW, news_window, sensitivity_of, state_panel, stress_summary_of
 from stresspanel.session import scratch_path
 from stresspanel.sources.keyed import KeyedTable
 from stresspanel.sources.sinks import sink_parquet
-from stresspanel.sources.tables import CALL_REPORTS_SCHEMA, scan_call_reports
+from stresspanel.sources.tables import CALL_REPORTS_SCHEMA, scan_call_reports, scan_headlines, scan_listings
 
 BANK = PanelSpec("CERT", "YEAR")
 BANK_FUNDAMENTALS = ("ROA_L1", "DROA_L1", "DASSET", "DDEP", "NIM")
@@ -203,3 +206,30 @@ def reconcile(merged: DataFrame, panel: DataFrame) -> DataFrame:
     summary = panel.groupBy(*place).agg(*(F.sum(c).alias(c) for c in (*measures, "BANKS")))
     gaps = [(F.col(f"filed_{c}") - F.col(c)).alias(f"{c.lower()}_gap") for c in (*measures, "BANKS")]
     return filed.join(summary, ["STNAME", "YEAR"], "full").select("*", *gaps)
+
+
+def home_state_tone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tone of each policy headline in the news window: ``of`` (home state of its ticker, without case), ``at`` and ``value``."""
+    lo, hi = news_window(spark, data_dir)
+    rows = scan_headlines(spark, data_dir, ["headline_id", "title", "date", "stock", "ingested_at"])
+    policy = F.when(contains_any("title", POLICY_KEYWORDS), F.col("title")).alias("title")
+    latest = latest_delivery(rows.select("headline_id", "ingested_at", "stock", published_at("date").alias("published"), policy))
+    latest = latest.where(F.col("title").isNotNull() & utc_year(F.col("published")).between(lo, hi))
+    states = scan_listings(spark, data_dir).select("stock", fold_case(strip_edges("STNAME")).alias("of")).where("of IS NOT NULL")
+    scored = train_classifier(spark, data_dir).polarity(latest.join(states, "stock").select("of", "published", "title"), "title")
+    return scored.select("of", F.unix_micros("published").alias("at"), F.col("sent_score").alias("value"))
+
+
+def filing_event_sentiment(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Tone of the home state's policy news in the ``days`` before and after each bank filing.
+
+    Each filing has a row, amended ones too; ``sent_shift`` is the tone after it less that before.
+    """
+    filings = scan_call_reports(spark, data_dir).dropDuplicates(["CERT", "FILED_AT"])
+    filings = filings.select("CERT", "FILED_AT", whole_number("YEAR").alias("YEAR"), fold_case(strip_edges("STNAME")).alias("of"), F.unix_micros("FILED_AT").alias("at"))
+    labels = bank_panel_from(merged_filings(spark, data_dir)).select("CERT", "YEAR", "bad_year")
+    tone = sums_around(filings, home_state_tone(spark, data_dir), days * DAY)
+    rows = filings.join(tone, ["of", "at"], "left").join(labels, ["CERT", "YEAR"], "left")
+    rows = rows.select("CERT", "FILED_AT", "YEAR", "bad_year", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_before", "n_after")),
+                       *(F.try_divide(f"sum_{side}", f"n_{side}").alias(f"sent_{side}") for side in ("before", "after")))
+    return rows.withColumn("sent_shift", F.col("sent_after") - F.col("sent_before"))

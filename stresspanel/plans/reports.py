@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stresspanel.functions.cleaning import strip_edges
+from stresspanel.functions.cleaning import fold_case, strip_edges
+from stresspanel.operators.bootstrap import slope_intervals
 from stresspanel.operators.joins import broadcast_if_bounded
 from stresspanel.operators.neighbours import nearest_neighbours
 from stresspanel.operators.regression import sensitivity_columns
 from stresspanel.plans.news import headline_sentiment_index
 from stresspanel.plans.scoring import panel_with_index, scored_state_panel
-from stresspanel.plans.state import REPORT_WINDOW, state_panel, sensitivity_of, stress_summary_of
-from stresspanel.plans.views import bad_year_shares, fold_case, region_label_points, regions_stripped
+from stresspanel.plans.state import REPORT_WINDOW, TONE_PREDICTORS, sensitivity_of, state_panel, stress_summary_of, with_tone
+from stresspanel.plans.views import bad_year_shares, region_label_points, regions_stripped
 from stresspanel.session import scratch_path
 from stresspanel.sources.sinks import sink_parquet, write_side_output
 from stresspanel.sources.tables import scan_regions
@@ -29,6 +30,22 @@ def state_sentiment_sensitivity(spark: SparkSession, data_dir: str, lo: int = RE
     return write_side_output(ordered, out_dir, f"state_sentiment_sensitivity_{lo}_{hi}", "csv")
 
 
+def state_sensitivity_intervals(spark: SparkSession, data_dir: str, lo: int = REPORT_WINDOW[0], hi: int = REPORT_WINDOW[1],
+                                resamples: int = 10_000, seed: int = 1) -> DataFrame:
+    """Bootstrap 95 percent intervals of each state's slopes of ROA change on news tone.
+
+    An interval without zero speaks for a sensitivity that is more than chance.
+    """
+    path = sink_parquet(with_tone(panel_with_index(spark, data_dir), "STNAME", lo, hi), scratch_path(spark, "tone-pairs"))
+    rows = spark.read.parquet(path).unpivot(["STNAME", "YEAR", "DROA"], list(TONE_PREDICTORS), "predictor", "tone")
+    slopes = rows.groupBy("STNAME", "predictor").agg(*sensitivity_columns("DROA", "tone"))
+    found = slope_intervals(rows.select("STNAME", "predictor", "YEAR", F.col("tone").alias("x"), F.col("DROA").alias("y")), ["STNAME", "predictor"], "YEAR", resamples, seed=seed)
+    known = F.col("beta_tone").isNotNull()
+    ends = [F.when(known, F.col(c)).alias(c) for c in ("lower", "upper")]
+    return slopes.join(found, ["STNAME", "predictor"], "left").select(
+        "STNAME", "predictor", F.col("n_tone").alias("n"), F.col("beta_tone").alias("beta"), *ends, F.when(known, (F.col("lower") > 0) | (F.col("upper") < 0)).alias("excludes_zero"))
+
+
 def with_region(report: DataFrame, regions: DataFrame) -> DataFrame:
     """The report's rows whose state is on the map, with ``region`` (``NAME``, ``STUSPS``).
 

@@ -124,15 +124,23 @@ def state_stress_summary(spark: SparkSession, data_dir: str, lo: int = REPORT_WI
     return write_side_output(ordered, out_dir, f"state_stress_summary_{lo}_{hi}", "csv")
 
 
-def sensitivity_of(panel_with_index: DataFrame, entity: str, lo: int, hi: int, with_summary: bool = True) -> DataFrame:
-    """Per-entity slopes, correlations and pair counts of DROA on same-year and lagged tone."""
+TONE_PREDICTORS = ("neg_t", "neg_l1", "pos_t", "pos_l1")
+
+
+def with_tone(panel_with_index: DataFrame, entity: str, lo: int, hi: int) -> DataFrame:
+    """Panel rows of ``[lo, hi]`` with the tone of the same year and of the entity's previous row."""
     rows = period_window(panel_with_index, "YEAR", lo, hi)
     w = Window.partitionBy(entity).orderBy("YEAR")
-    rows = rows.select(entity, "YEAR", "DROA", "bad_year", "severity",
+    return rows.select(entity, "YEAR", "DROA", "bad_year", "severity",
                        F.col("sent_neg_share").alias("neg_t"), F.col("sent_mean").alias("pos_t"),
                        F.lag("sent_neg_share").over(w).alias("neg_l1"), F.lag("sent_mean").over(w).alias("pos_l1"))
+
+
+def sensitivity_of(panel_with_index: DataFrame, entity: str, lo: int, hi: int, with_summary: bool = True) -> DataFrame:
+    """Per-entity slopes, correlations and pair counts of DROA on same-year and lagged tone."""
+    rows = with_tone(panel_with_index, entity, lo, hi)
     aggs = [F.count(F.lit(1)).alias("n_years")]
-    for name in ("neg_t", "neg_l1", "pos_t", "pos_l1"):
+    for name in TONE_PREDICTORS:
         aggs += sensitivity_columns("DROA", name)
     if with_summary:
         aggs += [F.sum("bad_year").alias("_bad"), F.sum("severity").alias("cumulative_negative_droa"),

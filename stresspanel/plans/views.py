@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stresspanel.functions.cleaning import strip_edges
+from stresspanel.functions.cleaning import fold_case, strip_edges
 from stresspanel.operators.geo import area_centroid, boundary_stats
 from stresspanel.operators.joins import broadcast_if_bounded
 from stresspanel.operators.models import complete_rows
+from stresspanel.operators.similar_names import names_within
 from stresspanel.plans.news import policy_news_volume
 from stresspanel.plans.scoring import SCORE_FEATURES, TARGETS, present, scored_state_panel
 from stresspanel.plans.state import REPORT_WINDOW, state_panel
 from stresspanel.sources.sinks import write_side_output
-from stresspanel.sources.tables import scan_regions
+from stresspanel.sources.tables import read_table, scan_regions
 
 MAP_METRICS = ("StressScore", "p_bad_year", "sev_hat", "DROA", "ROA", "sent_neg_share", "news_count")
 RANKING_COLUMNS = ("STNAME", "YEAR", "ROA", "DROA", "bad_year", "severity", "p_bad_year", "sev_hat", "StressScore",
@@ -137,11 +138,6 @@ def region_boundary_checks(spark: SparkSession, data_dir: str, out_dir: str | No
         (stats["closed"] & (stats["min_ring"] >= 4)).alias("valid"))
 
 
-def fold_case(col):
-    """``col`` without case; dotless i has no other case in common with i, so it is set aside."""
-    return F.lower(F.upper(F.translate(col, "\u0131", "\ue000")))
-
-
 def unmatched_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names failing the exact state-to-region match, with a match ignoring case if there is one."""
     panel_names = state_panel(spark, data_dir).select(F.col("STNAME").alias("name")).distinct()
@@ -155,3 +151,19 @@ def unmatched_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(F.lit(label).alias("side"), "name", "other")
 
     return side("panel", panel_names, region_names).unionByName(side("regions", region_names, panel_names))
+
+
+def suggest_region_names(spark: SparkSession, data_dir: str, edits: int = 2) -> DataFrame:
+    """State names of any table that fit no map region, with the region probably meant.
+
+    Names are compared without case.  ``distance`` counts the single-character edits to
+    the suggestion; both are NULL where no region is within ``edits``, as for national totals.
+    """
+    tables = [read_table(spark, data_dir, table).select(strip_edges("STNAME").alias("name")) for table in ("state_summary", "call_reports", "listings")]
+    counts = tables[0].union(tables[1]).union(tables[2]).where("name != ''").groupBy("name").agg(F.count("*").alias("rows"))
+    names = counts.groupBy(fold_case(F.col("name")).alias("form")).agg(F.min("name").alias("name"), F.sum("rows").alias("rows"))
+    regions = regions_stripped(spark, data_dir).select("NAME", fold_case(F.col("NAME")).alias("known"))
+    unmatched = names.join(regions, F.col("form") == F.col("known"), "left_anti")
+    near = names_within(unmatched, regions, edits).join(regions, "known")
+    best = near.groupBy("form").agg(F.min(F.struct("distance", "NAME")).alias("best"))
+    return unmatched.join(best, "form", "left").select("name", "rows", F.col("best.NAME").alias("suggestion"), F.col("best.distance").alias("distance"))
