@@ -126,7 +126,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = 1024
         table, sentences = library_table(model), SentenceEnds()
         sequence = TaskContext.get().partitionId() << TASK_BITS
         for batch in batches:
-            for start, stop in text_slices(batch.column(1)):
+            for start, stop in text_slices(batch.column(1), limit=1 << 21):
                 keys = batch.column(0).slice(start, stop - start)
                 rows, first = table.rows_of([x or "" for x in batch.column(1).slice(start, stop - start).to_pylist()])
                 before = np.concatenate([[0], np.cumsum(table.size[rows])])

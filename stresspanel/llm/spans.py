@@ -52,7 +52,7 @@ def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def text_slices(column: pa.Array, limit: int = 1 << 21, most_rows: int = 1 << 30) -> Iterator[tuple[int, int]]:
+def text_slices(column: pa.Array, limit: int = 1 << 19, most_rows: int = 1 << 30) -> Iterator[tuple[int, int]]:
     """Row ranges of a string column whose texts hold about ``limit`` bytes; a longer text stands alone."""
     lengths = np.diff(np.asarray(_offsets(column), np.int64))
     start, total = 0, 0
@@ -123,6 +123,16 @@ class Words:
         return total, at
 
 
+def released(run: Callable) -> Callable:
+    """``run``, after which the worker gives its memory back: it waits for later tasks beside others that need it."""
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        _powers.cache_clear()
+        pa.default_memory_pool().release_unused()
+
+    return whole
+
+
 def map_texts(table: DataFrame, id_column: str, text_column: str, run: Callable, columns: str) -> DataFrame:
     """Run ``run`` over Arrow batches of (id, text), where the rows lie; it returns (id, ``columns``).
 
@@ -137,7 +147,7 @@ def map_texts(table: DataFrame, id_column: str, text_column: str, run: Callable,
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return run(pa.RecordBatch.from_arrays([batch.column(0), pc.struct_field(batch.column(0), field)], ["key", "text"]) for batch in batches)
 
-        found = table.select(key).mapInArrow(split, schema)
+        found = table.select(key).mapInArrow(released(split), schema)
     else:
-        found = table.select(key, table[text_column].alias("text")).mapInArrow(run, schema)
+        found = table.select(key, table[text_column].alias("text")).mapInArrow(released(run), schema)
     return found.withColumnRenamed("key", id_column)
