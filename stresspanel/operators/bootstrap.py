@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BLOCK = 500  # resamples
+
 
 def slope_intervals(pairs: DataFrame, keys: Sequence[str], order: str, resamples: int = 10_000, share: float = 0.95, seed: int = 1) -> DataFrame:
     """``lower`` and ``upper`` percentile of the slope of ``y`` on ``x`` over resamples of each key's pairs.
@@ -22,7 +24,10 @@ def slope_intervals(pairs: DataFrame, keys: Sequence[str], order: str, resamples
     means = [F.expr(f"aggregate(pairs, 0D, (s, p) -> s + p.{c}) / size(pairs)").alias(f"mean_{c}") for c in ("x", "y")]
     listed = listed.select("*", *means).withColumn("pairs", F.expr("transform(pairs, p -> struct(p.x - mean_x AS x, p.y - mean_y AS y))")).drop("mean_x", "mean_y")
     start = F.xxhash64(F.lit(seed), *keys)
-    drawn = listed.withColumn("start", start).withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+    # Few keys make many resamples, so these are dealt to all tasks in blocks.
+    blocks = listed.withColumn("start", start).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit((resamples - 1) // BLOCK))))
+    blocks = blocks.repartition(2 * pairs.sparkSession.sparkContext.defaultParallelism, *keys, "block")
+    drawn = blocks.withColumn("resample", F.expr(f"explode(sequence(block * {BLOCK} + 1, least({resamples}, (block + 1) * {BLOCK})))"))
     # Sorted draws give equal resamples equal sums.
     drawn = drawn.withColumn("drawn", F.expr("transform(array_sort(transform(pairs, (p, k) -> pmod(xxhash64(start, resample, k), size(pairs)))), k -> pairs[cast(k AS int)])"))
     sums = "aggregate(drawn, struct(0D AS x, 0D AS y, 0D AS xx, 0D AS xy), (s, p) -> struct(s.x + p.x AS x, s.y + p.y AS y, s.xx + p.x * p.x AS xx, s.xy + p.x * p.y AS xy))"
