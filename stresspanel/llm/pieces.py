@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -31,13 +30,21 @@ LONG_TEXT = 1 << 21
 
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
-    table = np.zeros(0x110000, np.uint8)
-    kinds = {"L": LETTER, "N": NUMBER}
-    for code in [*range(0x3400), *range(0xA000, 0xAC00), *range(0xD7A4, 0x20000), *range(0x2F800, 0x2FA20)]:
-        table[code] = kinds.get(unicodedata.category(chr(code))[0], OTHER)
-    for low, high in ((0x3400, 0xA000), (0xAC00, 0xD7A4), (0x20000, 0x2F800), (0x2FA20, 0x32400)):
-        table[low:high] = [kinds.get(unicodedata.category(chr(code))[0], OTHER) for code in range(low, high)]
+    """Class of every code point, as the tokenizers library sees it: its Unicode tables may be newer than Python's.
+
+    In a text of all characters but white space, in order, pieces end where the class changes.
+    Planes from the fourth on hold no letters or numbers.
+    """
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    table = np.full(0x110000, OTHER, np.uint8)
     table[SPACES] = SPACE
+    codes = np.flatnonzero(table[:0x40000] == OTHER)
+    codes = codes[(codes < 0xD800) | (codes > 0xDFFF)]  # no surrogates
+    for _, (start, end) in cut(codes.astype("<u4").tobytes().decode("utf-32-le")):
+        first = chr(codes[start])
+        table[codes[start:end]] = LETTER if len(cut("a" + first)) == 1 else NUMBER if len(cut("1" + first)) == 1 else OTHER
     return table
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from stresspanel.llm import bpe, packing, token_counts
+from stresspanel.llm import bpe, packing, pieces, token_counts
 from stresspanel.llm.pieces import library_table, read_model, safe_parts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -135,3 +135,12 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     for found in (packing.pack_documents(empty, PATH), bpe.round_trip(empty, PATH), token_counts.count_tokens(empty, PATH)):
         assert found.count() == 0
+
+
+def test_every_character_is_cut_as_the_library_cuts_it():
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    text = "".join(f"a{chr(k)}1{chr(k)}!" for k in range(0x110000) if k < 0x33000 or 0xE0000 <= k < 0xE0200 or k % 4096 == 0 if not 0xD800 <= k < 0xE000)
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    expected = [start for _, (start, _) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+    assert pieces.piece_starts(codes, np.array([0, len(codes)])).tolist() == expected
