@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from stresspanel.llm.spans import text_slices
 
 FRAME_BYTES = 1 << 20
+TASK_BYTES = 1 << 27  # records that one task reads back
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -173,7 +174,10 @@ def read_archive(index: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)],
                                           ["key", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
 
-    return index.repartition("file", "frame").sortWithinPartitions("file", "frame", "start").mapInArrow(
+    # The index is small, the records aren't: Spark would merge the parts of the index into one task.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    parts = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES + 1)
+    return index.repartition(parts, "file", "frame").sortWithinPartitions("file", "frame", "start").mapInArrow(
         read, f"key {kind}, url string, payload_bytes long, payload_digest string, record_type string, refers_to {kind}, payload string")
 
 
