@@ -72,37 +72,64 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 # Where a candidate may lie: words with a digit or an at sign, and what joins them.
-REGION = re.compile(r"[+(]?[^\s@|]{0,64}[0-9@](?:[^\s|]|[ ](?=[(]?[0-9@]|at |dot ))*")
+REGION = re.compile(r"(?<![^\s|])(?=[^\s|0-9@]*+[0-9@])(?:[^\s|]|[ ](?=[(]?[0-9@]|at |dot ))*+")
 TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|.", re.DOTALL)
 LONGEST = 15  # tokens in a span
+MOST_DIGITS = 19  # in a span without an at sign
+MOST_CHARS = 320  # the longest e-mail address
+ANY_DIGIT = str.maketrans("123456789", "000000000")
+KNOWN_VIEWS = 1 << 16
 BORDER = re.compile(r"[\w+(]")
 
 
 def candidates(region: str) -> list[tuple[int, int, int, int]]:
-    """Possible spans of a region: first token, token after the last, and their places in the text."""
+    """Possible spans of a region: first token, token after the last, and their places in the text.
+
+    No address or number contains a comma, and none has more than ``MOST_DIGITS``
+    digits unless it has an at sign, so long lists have few.
+    """
     tokens = [x.span() for x in TOKEN.finditer(region)]
-    starts = [k for k, (a, _) in enumerate(tokens) if BORDER.match(region, a) and (k == 0 or not region[a - 1].isalnum())]
-    ends = [k for k, (_, b) in enumerate(tokens) if region[b - 1].isalnum() and (b == len(region) or not region[b].isalnum())]
+    digits = [b - a if "0" <= region[a] <= "9" else 0 for a, b in tokens]
     found = []
-    for i in starts:
-        for j in ends:
-            if i <= j < i + LONGEST:
-                a, b = tokens[i][0], tokens[j][1]
-                if b - a >= 7 and ("@" in region[a:b] or sum(c.isdigit() for c in region[a:b]) >= 4):
-                    found.append((i, j + 1, a, b))
+    for i, (a, _) in enumerate(tokens):
+        if not BORDER.match(region, a) or (i and region[a - 1].isalnum()):
+            continue
+        count, at_sign = 0, False
+        for j in range(i, min(i + LONGEST, len(tokens))):
+            start, b = tokens[j]
+            if region[start] == "," or b - a > MOST_CHARS:
+                break
+            count += digits[j]
+            at_sign = at_sign or region[start] == "@"
+            if b - a >= 7 and (at_sign or 4 <= count <= MOST_DIGITS) and region[b - 1].isalnum() and (b == len(region) or not region[b].isalnum()):
+                found.append((i, j + 1, a, b))
     return found
 
 
-def span_features(region: str, start: int, end: int) -> list[str]:
-    """What a whole span looks like, and what stands beside it."""
+View = tuple[str, str, str, bool, bool]
+
+
+def view_of(region: str, start: int, end: int) -> View:
+    """What the field sees of a span: the text with its digits as 0, the characters beside it, and what its numbers are.
+
+    Lists of numbers have few different views, so their features and scores are looked up.
+    """
     text = region[start:end]
-    digits = digits_of(text)
-    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda x: str(len(x[0])), text))
-    groups = re.findall(r"[0-9]+", text)
+    masked = text.translate(ANY_DIGIT)
     before, after = region[max(0, start - 1):start], region[end:end + 1]
-    return ["bias", f"shape {shape[:24]}", f"digits {len(digits)}", f"groups {len(groups)}", f"marks {''.join(sorted({c for c in text if not c.isalnum()}))[:6]}",
-            f"letters {sum(c.isalpha() for c in text) > 0}", f"ats {text.count('@')}", f"dot after at {'.' in text.partition('@')[2]}", f"bytes {bool(groups) and all(len(x) < 4 and int(x) < 256 for x in groups)}",
-            f"before {before if not before.isalnum() else 'a'}", f"after {after if not after.isalnum() else 'a'}", f"first {text[0] if not text[0].isalnum() else text[0].isdigit()}"]
+    in_bytes = "0000" not in masked and all(int(x) < 256 for x in re.findall(r"[0-9]+", text))
+    return masked, before if not before.isalnum() else "a", after if not after.isalnum() else "a", in_bytes, 14 <= masked.count("0") <= 19 and passes_luhn(digits_of(text))
+
+
+@lru_cache(maxsize=KNOWN_VIEWS)
+def span_features(view: View) -> list[str]:
+    """What a whole span looks like, and what stands beside it."""
+    text, before, after, in_bytes, check_digit = view
+    groups = re.findall(r"[0-9]+", text)
+    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda x: str(len(x[0])), text))
+    return ["bias", f"shape {shape[:24]}", f"digits {sum(map(len, groups))}", f"groups {len(groups)}", f"marks {''.join(sorted({c for c in text if not c.isalnum()}))[:6]}",
+            f"letters {sum(c.isalpha() for c in text) > 0}", f"ats {text.count('@')}", f"dot after at {'.' in text.partition('@')[2]}", f"bytes {bool(groups) and in_bytes}",
+            f"check digit {check_digit}", f"before {before}", f"after {after}", f"first {text[0] if not text[0].isalnum() else text[0].isdigit()}"]
 
 
 def add_logs(values: list[float]) -> float:
@@ -115,13 +142,19 @@ class SpanField:
 
     def __init__(self) -> None:
         self.weights: dict[tuple[str, str], float] = {}
+        self.known: dict[View, list[float]] = {}
 
     def scores(self, region: str) -> tuple[int, list[tuple[int, int, int, int, list[str], list[float]]]]:
         """Number of tokens, and every candidate with its features and its score for each kind."""
         found = []
         for i, j, a, b in candidates(region):
-            features = span_features(region, a, b)
-            found.append((i, j, a, b, features, [sum(self.weights.get((kind, x), 0.0) for x in features) for kind in KINDS]))
+            view = view_of(region, a, b)
+            features = span_features(view)
+            if (scores := self.known.get(view)) is None:
+                if len(self.known) >= KNOWN_VIEWS:
+                    self.known.clear()
+                scores = self.known[view] = [sum(self.weights.get((kind, x), 0.0) for x in features) for kind in KINDS]
+            found.append((i, j, a, b, features, scores))
         return len(TOKEN.findall(region)), found
 
     def best(self, region: str) -> list[Span]:
@@ -168,11 +201,17 @@ class SpanField:
                 if abs(step) > 1e-5:
                     for x in features:
                         self.weights[kind, x] = self.weights.get((kind, x), 0.0) + step
+        self.known.clear()
 
 
 def made_up_example(chance: random.Random) -> tuple[str, list[Span]]:
     """A short text with an invented address or number of some form, or with a harmless number."""
     number = lambda size: "".join(chance.choice("0123456789") for _ in range(size))
+    def card(right: bool = True) -> str:
+        """16 digits whose last is the check digit, or isn't."""
+        digits = number(15)
+        return next(digits + x for x in "0123456789" if passes_luhn(digits + x) == right)
+
     word = lambda: "".join(chance.choice("abdeilmnorstu") for _ in range(chance.randint(2, 8)))
     group = chance.choice([" ", "-", "."])
     forms: list[tuple[str | None, Callable[[], str]]] = [
@@ -180,8 +219,8 @@ def made_up_example(chance: random.Random) -> tuple[str, list[Span]]:
         ("email", lambda: f"{word()} @ {word()}.{chance.choice(['com', 'org'])}"),
         ("email", lambda: f"{word()}é{word()}@{word()}.{word()}.com"),
         ("ip", lambda: ".".join(str(chance.randint(0, 255)) for _ in range(4))),
-        ("card", lambda: number(16)),
-        ("card", lambda: group.join(number(4) for _ in range(4))),
+        ("card", card), ("card", lambda: group.join(re.findall("....", card()))),
+        (None, lambda: card(False)), (None, lambda: group.join(re.findall("....", card(False)))),
         ("phone", lambda: f"{chance.choice(['+1 ', '+1', '1 ', '1-', ''])}({number(3)}) {number(3)}-{number(4)}"),
         ("phone", lambda: f"{chance.choice(['+1-', '1-', ''])}{number(3)}{group}{number(3)}{group}{number(4)}"),
         ("phone", lambda: f"+{number(2)} {number(3)} {number(chance.randint(3, 4))} {number(chance.randint(3, 4))}"),
@@ -245,7 +284,8 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
 
     Columns: id, ``base`` and ``found`` (arrays of kind, start and end in code points,
     by start: what the fixed patterns match, and all spans) and ``redacted``.
-    A null or empty text has none; its redacted text is itself.  Runs where the rows lie.
+    A null or empty text has none; its redacted text is itself.  Rows that repeat an
+    id stay apart, and other columns aren't read.  Runs where the rows lie.
     """
     kind_of = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     field = trained_field()

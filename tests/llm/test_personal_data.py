@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 
@@ -46,6 +47,36 @@ def test_long_lists_on_one_line_are_found_once(between):
     assert len(base) == 200 and found == base
 
 
+def test_best_segmentation_matches_all_segmentations():
+    chance, field = random.Random(8), pii.trained_field()
+    bits = ["10.0.0.1", "a@b.com", "(743)", "555-3824", "4539", "1488", "0343", "6467", " ", " ", "-", "x", ",", "@"]
+    for _ in range(300):
+        region = "".join(chance.choice(bits) for _ in range(chance.randint(1, 5)))
+        size, found = field.scores(region)
+
+        def best(at):
+            """The highest score of any choice of spans from token ``at`` on."""
+            return 0.0 if at == size else max([best(at + 1), *(max(x[5]) + best(x[1]) for x in found if x[0] == at)])
+
+        score = {(kind, x[2], x[3]): value for x in found for kind, value in zip(pii.KINDS, x[5], strict=True)}
+        assert sum(score[x] for x in field.best(region)) == pytest.approx(best(0))
+
+
+def test_numbers_without_a_right_check_digit_are_no_cards():
+    chance, field = random.Random(5), pii.trained_field()
+    for _ in range(500):
+        number = "".join(chance.choice("0123456789") for _ in range(16))
+        for text in (number, f"{number} 12", "-".join(re.findall("....", number))):
+            assert all(pii.passes_luhn(pii.digits_of(text[a:b])) for kind, a, b in pii.find_spans(text, field)[1] if kind == "card")
+
+
+@pytest.mark.parametrize("text", ["12," * 100_000, "12 " * 30_000, "a@" * 50_000, "ab" * 200_000])
+def test_long_lists_take_linear_time(text):
+    start = time.process_time()
+    assert pii.find_spans(text, pii.trained_field())[1] == []
+    assert time.process_time() - start < 20
+
+
 def test_table(spark):
     # The fourth text's phone number runs on into the address, so only the field finds it.
     rows = [(1, "Ann ann.b@mail.example.com, 4539148803436467!", "x"), (2, None, "x"), (3, "", "x"), (4, "🙂 +1 (017) 555-7713 10.0.0.255", "x"), (5, "1" * 30_000, "x"), (5, "plain words", "x")]
