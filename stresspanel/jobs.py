@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stresspanel.plans import approx, bank, corpus, evaluation, news, reports, scoring, state, views
+from stresspanel.plans import approx, bank, corpus, early_warning, evaluation, news, reports, scoring, state, views
 from stresspanel.streaming import call_reports as stream_filings
 from stresspanel.streaming import headlines as stream_news
 
@@ -43,6 +43,8 @@ JOBS = {
     "sentiment_gain_test": evaluation.sentiment_gain_test,
     "holdout_brier_prauc": evaluation.holdout_brier_prauc,
     "permutation_importance": evaluation.permutation_importance,
+    "signal_decay_by_horizon": early_warning.signal_decay_by_horizon,
+    "realtime_bank_backtest": early_warning.realtime_bank_backtest,
     "holdout_split_sizes": evaluation.holdout_split_sizes,
     "watchlist_recall_rule_based": evaluation.watchlist_recall_rule_based,
     "watchlist_recall_stress_score": evaluation.watchlist_recall_stress_score,

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stresspanel.functions.cleaning import strip_edges
+from stresspanel.functions.cleaning import fold_case, strip_edges
 from stresspanel.functions.dates import published_at, utc_date, utc_year
 from stresspanel.functions.keywords import POLICY_KEYWORDS, contains_any
 from stresspanel.operators.sentiment import SentimentModel, clean_phrases, fit_sentiment
@@ -218,11 +218,16 @@ def latest_headlines(spark: SparkSession, data_dir: str, keywords: Sequence[str]
     return latest_delivery(rows)
 
 
-def state_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state and year: headlines of the state's tickers, policy share and policy tone."""
+def state_sentiment_index(spark: SparkSession, data_dir: str, fold_names: bool = False) -> DataFrame:
+    """Per state and year: headlines of the state's tickers, policy share and policy tone.
+
+    With ``fold_names``, names that differ only in case or outer white space are
+    one state, given in folded form.
+    """
     lo, hi = news_window(spark, data_dir)
     latest = latest_headlines(spark, data_dir).filter(F.col("YEAR").between(lo, hi))
-    listings = scan_listings(spark, data_dir).filter(F.col("STNAME").isNotNull()).select("stock", "STNAME")
+    listings = scan_listings(spark, data_dir).filter(F.col("STNAME").isNotNull()).select(
+        "stock", fold_case(strip_edges("STNAME")).alias("STNAME") if fold_names else F.col("STNAME"))
     mapped = latest.join(broadcast_if_bounded(listings), "stock", "inner")
     model = train_classifier(spark, data_dir)
     # Titles are kept for policy rows only, so the other rows score as empty
