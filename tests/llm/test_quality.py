@@ -71,8 +71,15 @@ def test_scores_match_plain_sums(spark, texts):
 
 def test_a_sample_of_trusted_ids(spark):
     ids = spark.range(5000).withColumnRenamed("id", "doc_id")
-    assert quality_rules.choose_trusted(ids.union(ids), "doc_id", 5000).count() == 5000
-    assert 800 < quality_rules.choose_trusted(ids, "doc_id", 1000).count() < 1200
+    assert quality_rules.choose_trusted(ids.union(ids), "doc_id").count() == 5000
+    assert quality_rules.choose_trusted(spark.range(150_000).withColumnRenamed("id", "doc_id"), "doc_id").count() == 150_000
+
+
+def test_every_trusted_text_counts(spark):
+    # More ids than the 100,000 or so that one might choose from; each text has one n-gram.
+    documents = spark.range(150_000).selectExpr("id AS doc_id", "'abcd' AS text")
+    counts = quality_rules.count_grams(documents, quality_rules.choose_trusted(documents, "doc_id"), "doc_id", "text").collect()
+    assert [(x.raw, x.target) for x in counts] == [(150_000, 150_000)]
 
 
 def test_without_trusted_texts_the_base_rules_decide(spark, texts):
