@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stresspanel.operators.metrics import average_precision, r2_score, roc_auc
-from stresspanel.operators.models import fit_logistic, fit_ridge
+from stresspanel.operators.models import fit_logistic, fit_partitions, fit_ridge
 from stresspanel.operators.quantiles import exact_medians
 
 
@@ -95,3 +95,11 @@ def test_exact_medians_of_skewed_values_and_ties(spark, amount):
 def test_null_and_nan_do_not_count(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (8.0,), (None,), (float("nan"),)], "v double")
     assert exact_medians(df, ["v"]) == {"v": (4, 3.0)} and exact_medians(df, []) == {}
+
+
+def test_a_fit_uses_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 50_000, 1, 2 * cores).persist()
+    assert fit_partitions(rows, 50_000).rdd.getNumPartitions() == min(5, cores)
+    assert fit_partitions(rows, 500).rdd.getNumPartitions() == 1
+    rows.unpersist()
