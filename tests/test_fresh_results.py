@@ -6,7 +6,7 @@ from datetime import date, datetime, timezone
 import pytest
 
 from stresspanel.functions.dates import published_at
-from stresspanel.plans import state, views
+from stresspanel.plans import news, state, views
 from stresspanel.session import ensure_checkpoint_dir
 from stresspanel.sources.tables import HEADLINES_SCHEMA
 from stresspanel.streaming.headlines import daily_ticker_counts
@@ -70,3 +70,9 @@ def test_a_cluster_needs_shared_scratch_storage():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         ensure_checkpoint_dir(Session())
+
+
+def test_the_yearly_index_is_scored_once(spark, sf0001):
+    index = news.headline_sentiment_index(spark, sf0001)
+    assert not [x for x in index.inputFiles() if "headlines" in x]
+    assert index.columns == ["YEAR", "sent_mean", "sent_neg_share", "news_count"] and index.count() > 0
