@@ -11,14 +11,13 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stresspanel.llm.pieces import PieceTable, read_model, special_tokens
-from stresspanel.llm.spans import map_texts, text_slices
+from stresspanel.llm.spans import kept_for_run, map_texts, text_slices
 
 
 def byte_alphabet() -> list[str]:
@@ -88,7 +87,7 @@ class BytePairCoder:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
+@kept_for_run(2)
 def _coder(text: str, _digest: str) -> tuple[BytePairCoder, PieceTable]:
     coder = BytePairCoder(json.loads(text))
     return coder, PieceTable(coder.encode_pieces, coder.special)

@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from stresspanel.llm.spans import span_hashes
+from stresspanel.llm.spans import kept_for_run, span_hashes
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 # Unicode white space.
@@ -183,7 +183,7 @@ def safe_parts(text: str, limit: int = LONG_TEXT) -> Iterator[str]:
     yield text[start:]
 
 
-@lru_cache(maxsize=4)
+@kept_for_run(4)
 def _library_table(model: str, digest: str) -> PieceTable:
     from tokenizers import Tokenizer
 

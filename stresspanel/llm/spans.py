@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -123,9 +124,35 @@ class Words:
         return total, at
 
 
+_clear_kept: list[Callable[[], None]] = []
+_latest_run = ""
+
+
+def kept_for_run(size: int) -> Callable:
+    """``lru_cache`` for large tables of a worker, which go as soon as it works on another :func:`map_texts`."""
+    def wrap(function: Callable) -> Callable:
+        cached = lru_cache(maxsize=size)(function)
+        _clear_kept.append(cached.cache_clear)
+        return cached
+
+    return wrap
+
+
+def enter_run(name: str) -> None:
+    """Drop what this worker keeps for another run than ``name``."""
+    global _latest_run
+    if name != _latest_run:
+        for clear in _clear_kept:
+            clear()
+        _latest_run = name
+
+
 def released(run: Callable) -> Callable:
     """``run``, after which the worker gives its memory back: it waits for later tasks beside others that need it."""
+    name = uuid4().hex
+
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        enter_run(name)
         yield from run(batches)
         _powers.cache_clear()
         pa.default_memory_pool().release_unused()

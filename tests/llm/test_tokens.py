@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from stresspanel.llm import bpe, packing, pieces, token_counts
+from stresspanel.llm import bpe, packing, pieces, spans, token_counts
 from stresspanel.llm.pieces import library_table, read_model, safe_parts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -144,3 +144,13 @@ def test_every_character_is_cut_as_the_library_cuts_it():
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     expected = [start for _, (start, _) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
     assert pieces.piece_starts(codes, np.array([0, len(codes)])).tolist() == expected
+
+
+def test_tables_of_a_worker_last_for_one_run():
+    made = []
+    table = spans.kept_for_run(1)(lambda: made.append(1) or len(made))
+    found = []
+    for run in ("one", "one", "two", "one"):
+        spans.enter_run(run)
+        found.append(table())
+    assert found == [1, 1, 2, 3]
