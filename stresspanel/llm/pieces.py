@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -26,6 +27,7 @@ SAFE_CUT = re.compile(r"(?<=[^\s]) (?=[^\s])")
 SLOT_BITS = 22
 MAX_PIECES = 1_500_000
 LONG_TEXT = 1 << 21
+GROUP_TEXT = 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -125,8 +127,14 @@ class PieceTable:
         if len(texts) == 1 and len(texts[0]) > LONG_TEXT:
             rows = np.concatenate([self.look_up([part])[0] for part in safe_parts(texts[0])])
             return rows, np.array([0, len(rows)])
-        rows, _, first = self.look_up(texts)
-        return rows, first
+        # Looking up takes some 100 bytes for each character, so texts go in small groups.
+        found, first, done = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
+        for start, stop in text_groups(texts):
+            rows, _, before = self.look_up(texts[start:stop])
+            found.append(rows)
+            first.append(before[1:] + done)
+            done += len(rows)
+        return np.concatenate(found), np.concatenate(first)
 
     def make_room(self) -> None:
         """Empty the table if it is full; rows found before are void then."""
@@ -174,6 +182,18 @@ class PieceTable:
         return self.ids[np.repeat(self.offset[rows] - ends + size, size) + np.arange(ends[-1])]
 
 
+def text_groups(texts: list[str], limit: int = GROUP_TEXT) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with at most ``limit`` characters in all; a longer text stands alone."""
+    start, total = 0, 0
+    for number, text in enumerate(texts):
+        if number > start and total + len(text) > limit:
+            yield start, number
+            start, total = number, 0
+        total += len(text)
+    if texts:
+        yield start, len(texts)
+
+
 def safe_parts(text: str, limit: int = LONG_TEXT) -> Iterator[str]:
     """Parts of a long text whose pieces are those of the whole: cut before single blanks between other characters."""
     start = 0
@@ -187,6 +207,8 @@ def safe_parts(text: str, limit: int = LONG_TEXT) -> Iterator[str]:
 def _library_table(model: str, digest: str) -> PieceTable:
     from tokenizers import Tokenizer
 
+    # A task has one core; each further thread of the library would hold memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -7,6 +7,8 @@ place of a Python call per word.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from uuid import uuid4
@@ -138,12 +140,20 @@ def kept_for_run(size: int) -> Callable:
     return wrap
 
 
+def give_back_memory() -> None:
+    """Return free memory to the system; the C library of Linux keeps much of it otherwise."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def enter_run(name: str) -> None:
     """Drop what this worker keeps for another run than ``name``."""
     global _latest_run
     if name != _latest_run:
         for clear in _clear_kept:
             clear()
+        give_back_memory()
         _latest_run = name
 
 
@@ -155,7 +165,7 @@ def released(run: Callable) -> Callable:
         enter_run(name)
         yield from run(batches)
         _powers.cache_clear()
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
     return whole
 

@@ -85,6 +85,17 @@ def test_long_texts_are_cut_where_pieces_end(library):
     assert [x for part in parts for x in table.tokens(table.rows_of([part])[0]).tolist()] == ids_of(library, text)
 
 
+def test_many_texts_are_looked_up_in_small_groups(library, monkeypatch):
+    table, sizes = library_table(read_model(PATH)), []
+    look_up = table.look_up
+    monkeypatch.setattr(table, "look_up", lambda texts: sizes.append(sum(map(len, texts))) or look_up(texts))
+    texts = ["", *made_up_texts(200, 3000), "", "", "x " * pieces.GROUP_TEXT, ""]
+    rows, first = table.rows_of(texts)
+    assert len(sizes) > 2 and sorted(sizes)[-2] <= pieces.GROUP_TEXT
+    assert [table.tokens(rows[a:b]).tolist() for a, b in zip(first, first[1:])] == [ids_of(library, x) for x in texts]
+    assert [x.tolist() for x in table.rows_of([])] == [[], [0]]
+
+
 def test_packing_keeps_every_token_once(documents, rows, library):
     texts = {k: x for k, x, _ in rows}
     pieces, sequences = defaultdict(list), defaultdict(list)
