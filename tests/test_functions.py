@@ -1,5 +1,6 @@
 """Column expressions: dates, keywords, terms, encodings, white space."""
 
+from pyspark.sql import functions as F
 
 from stresspanel.functions.cleaning import strip_to_null, whole_number
 from stresspanel.functions.dates import published_at, utc_year
@@ -17,6 +18,21 @@ def test_dates_are_read_in_utc(spark):
     assert got == [y for _, y in cases]
 
 
+def test_dates_are_matched_once_for_each_row():
+    assert str(published_at("d")).count("(?:[ T](") == 1
+
+
+def test_dates_with_every_combination_of_parts(spark):
+    offsets = {"": 0, "Z": 0, "+05:30": -330, "-04:00": 240}
+    cases = {f"2020-03-01{clock}{offset}": minutes + late for clock, minutes in {"": 0, " 10:20:00": 620, "T10:20:00": 620}.items() for offset, late in offsets.items()}
+    df = spark.createDataFrame([(d,) for d in cases], "d string")
+    start = published_at(F.lit("2020-03-01"))
+    found = df.select("d", ((F.unix_seconds(published_at("d")) - F.unix_seconds(start)) / 60).cast("int")).collect()
+    assert {d: minutes for d, minutes in found} == cases
+    odd = spark.createDataFrame([(d,) for d in ("2020-03-01 10:20", "2020-03-01T", "2020-03-01 Z", "2020-03-01 10:20:00+5", "2020-03-01\n")], "d string")
+    assert odd.where(published_at("d").isNotNull()).count() == 0
+
+
 def test_year_is_zone_independent(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
