@@ -1,9 +1,12 @@
 """Main text of web pages.
 
 Markup shows most of what isn't the article: menus, footers, forms, adverts.
-Text that no markup explains is compared with all other pages of the host:
-passages are counted by their hashes, and blocks covered by passages that stand
-on several pages go.  Copies of a page count once, so they don't erase each other.
+The rest of every page is compared with all other pages of the host, and blocks
+covered by repeated passages go.  Inside an article these are passages that most
+pages of the host have, such as a call to subscribe: sorting the suffixes of the
+host's articles brings equal passages together.  Text that no markup explains
+goes if several pages have it.  Copies of a page count once, so they don't erase
+each other.
 """
 
 from __future__ import annotations
@@ -47,6 +50,10 @@ DEEPEST = 512  # elements nested deeper count as text of this level, as in brows
 
 LEVELS = 3  # passages have 2 ** LEVELS words
 COVERED = 0.8  # share of a block's words in repeated passages from which it goes
+MOST = 2 / 3  # share of a host's pages from which a passage inside articles belongs to the site
+FEWEST = 10  # different pages of a host from which that share tells anything
+PART_CHARS = 1 << 20  # articles of a host whose suffixes are sorted together
+PART_PAGES = 50  # pages that such a part has at least, on average
 BATCH_ROWS = 256
 
 
@@ -185,46 +192,53 @@ def covered_words(size: int, starts: np.ndarray) -> np.ndarray:
     return np.cumsum(marks)[:size] > 0
 
 
-def repeated_words(words: np.ndarray, page: np.ndarray, text: np.ndarray | None = None) -> np.ndarray:
-    """Which words lie in a passage of ``2 ** LEVELS`` words that stands on two or more pages.
+def sharing_pages(words: np.ndarray, page: np.ndarray, text: np.ndarray | None = None) -> np.ndarray:
+    """On how many pages the passage of ``2 ** LEVELS`` words that begins at each word stands; 0 if the page ends before.
 
     ``words`` are numbers and ``page`` is ascending; pages of one number in ``text``
     (for each word) are copies and count once.  Suffixes are sorted by
     doubling the compared length; passages don't run on into the next page.
     """
     size, length = len(words), 1 << LEVELS
+    counts = np.zeros(size, np.int64)
     if size < length:
-        return np.zeros(size, bool)
+        return counts
     rank = np.unique(words, return_inverse=True)[1].astype(np.int64) + 1
     for level in range(LEVELS):
         step = 1 << level
         beyond = np.zeros(size, np.int64)
         beyond[:-step] = np.where(page[step:] == page[:-step], rank[step:], 0)
         rank = np.unique(rank * (size + 2) + beyond, return_inverse=True)[1] + 1
-    whole = np.zeros(size, bool)
-    whole[:size - length + 1] = page[length - 1:] == page[:size - length + 1]
-    suffixes = np.flatnonzero(whole)
-    suffixes = suffixes[np.argsort(rank[suffixes], kind="stable")]
+    suffixes = np.flatnonzero(page[length - 1:] == page[:size - length + 1])
     if not len(suffixes):
-        return np.zeros(size, bool)
-    own, texts = rank[suffixes], (page if text is None else text)[suffixes]
-    first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-    several = np.minimum.reduceat(texts, first) != np.maximum.reduceat(texts, first)
-    return covered_words(size, suffixes[np.repeat(several, np.diff(np.append(first, len(own))))])
+        return counts
+    texts = (page if text is None else text)[suffixes]
+    order = np.lexsort((texts, rank[suffixes]))
+    suffixes, texts = suffixes[order], texts[order]
+    begins = np.append(True, rank[suffixes[1:]] != rank[suffixes[:-1]])
+    first = np.flatnonzero(begins)
+    different = np.add.reduceat((begins | np.append(True, texts[1:] != texts[:-1])).astype(np.int64), first)
+    counts[suffixes] = np.repeat(different, np.diff(np.append(first, len(suffixes))))
+    return counts
+
 
+def repeated_words(words: np.ndarray, page: np.ndarray, text: np.ndarray | None = None) -> np.ndarray:
+    """Which words lie in a passage that stands on two or more pages; see :func:`sharing_pages`."""
+    return covered_words(len(words), np.flatnonzero(sharing_pages(words, page, text) > 1))
 
-def page_parts(page: str | None) -> tuple[str | None, str, list[str], list[bool]]:
+
+def page_parts(page: str | None) -> tuple[list[str] | None, str, list[str], list[bool]]:
     """What is known of a page by itself.
 
-    Its main text, or None if the host's other pages decide; all its text but for
-    what stands beside the article, by which copies are known; the blocks in which
-    passages are counted; and which of these may belong to the main text.
+    The blocks of its article, or None if no markup shows one; all its text but for
+    what stands beside the article, by which copies are known; the other blocks in
+    which passages are counted; and which of these may belong to the main text.
     """
     blocks = blocks_of(page) if page else []
     whole = " ".join(text for state, text in blocks if state != BESIDE)
     if any(state == MAIN for state, _ in blocks):
-        return " ".join(text for state, text in blocks if state == MAIN), whole, [text for state, text in blocks if state == OPEN], []
-    return None if whole else "", whole, [text for _, text in blocks], [state == OPEN for state, _ in blocks]
+        return [text for state, text in blocks if state == MAIN], whole, [text for state, text in blocks if state == OPEN], []
+    return None if whole else [], whole, [text for _, text in blocks], [state == OPEN for state, _ in blocks]
 
 
 def own_blocks(blocks: list[str], wanted: list[bool], repeated: np.ndarray) -> str:
@@ -238,17 +252,42 @@ def own_blocks(blocks: list[str], wanted: list[bool], repeated: np.ndarray) -> s
     return " ".join(kept)
 
 
+def article_text(blocks: list[str], repeated: np.ndarray) -> str:
+    """An article without the blocks that repeated words cover; one that has no others is a version of other pages and stays whole."""
+    return own_blocks(blocks, [True] * len(blocks), repeated) or " ".join(blocks)
+
+
 def host_texts(pages: list[str | None]) -> list[str]:
     """Main text of each of all pages of one host, if they fit in memory."""
     parts = [page_parts(page) for page in pages]
-    numbers: dict[str, int] = {}
     copies: dict[str, int] = {}
-    words = [[numbers.setdefault(x, len(numbers)) for text in blocks for x in text.split(" ")] for _, _, blocks, _ in parts]
-    size = [len(x) for x in words]
-    text = np.array([copies.setdefault(whole, len(copies)) for _, whole, _, _ in parts], np.int64)
-    repeated = repeated_words(np.array([x for own in words for x in own], np.int64), np.repeat(np.arange(len(pages)), size), np.repeat(text, size))
-    return [own_blocks(blocks, wanted, part) if known is None else known
-            for (known, _, blocks, wanted), part in zip(parts, np.split(repeated, np.cumsum(size)[:-1]), strict=True)]
+    copy = np.array([copies.setdefault(whole, len(copies)) for _, whole, _, _ in parts], np.int64)
+
+    def sharing(texts: list[list[str]]) -> list[np.ndarray]:
+        numbers: dict[str, int] = {}
+        words = [[numbers.setdefault(x, len(numbers)) for text in blocks for x in text.split(" ")] for blocks in texts]
+        size = [len(x) for x in words]
+        counts = sharing_pages(np.array([x for own in words for x in own], np.int64), np.repeat(np.arange(len(texts)), size), np.repeat(copy, size))
+        return np.split(counts, np.cumsum(size)[:-1])
+
+    different = len({number for number, (article, _, _, _) in zip(copy.tolist(), parts, strict=True) if article})
+    least = MOST * different if different >= FEWEST else np.inf
+    return [own_blocks(blocks, wanted, covered_words(len(several), np.flatnonzero(several > 1))) if article is None
+            else article_text(article, covered_words(len(most), np.flatnonzero(most >= least)))
+            for (article, _, blocks, wanted), several, most in zip(
+                parts, sharing([blocks for _, _, blocks, _ in parts]), sharing([article or [] for article, _, _, _ in parts]), strict=True)]
+
+
+def block_words(blocks: pa.Array) -> Words:
+    return Words(pa.array([" ".join(x) for x in blocks.to_pylist()], pa.string()))
+
+
+def host_passages(words: Words, host: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every passage of some pages: its page, its first word, and a hash of host and words."""
+    grams, at = words.grams(1 << LEVELS)
+    data, offsets = text_bytes(host)
+    page = words.doc[at]
+    return page, at, mix(grams ^ span_hashes(data, offsets[:-1], offsets[1:])[page]).astype(np.int64)
 
 
 def count_passages(parsed: DataFrame) -> DataFrame:
@@ -257,45 +296,129 @@ def count_passages(parsed: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), BATCH_ROWS):
                 row, host, copy, blocks = batch.slice(start, BATCH_ROWS).columns
-                words = Words(pa.array([" ".join(x) for x in blocks.to_pylist()], pa.string()))
-                grams, at = words.grams(1 << LEVELS)
-                data, offsets = text_bytes(host)
-                page = words.doc[at]
-                passage = mix(grams ^ span_hashes(data, offsets[:-1], offsets[1:])[page]).astype(np.int64)
+                words = block_words(blocks)
+                page, at, passage = host_passages(words, host)
                 yield pa.RecordBatch.from_arrays([row.take(pa.array(page)), pa.array(at - words.first[page]), pa.array(passage), copy.take(pa.array(page))],
                                                  ["row", "place", "passage", "copy"])
 
     return parsed.select("row", "host", "copy", "blocks").mapInArrow(run, "row long, place long, passage long, copy long")
 
 
+def passage_marks(marks: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The passages that begin at ``at`` as numbers, made of one byte for each word."""
+    if not len(at):
+        return np.empty(0, np.int64)
+    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(marks, 1 << LEVELS)[at]).view(np.int64)[:, 0]
+
+
+def likely_site_passages(articles: DataFrame) -> DataFrame:
+    """Passages that may stand on most pages of their host: ``host``, ``least`` (pages they must stand on) and ``marks``.
+
+    The articles of a large host are dealt into parts, copies into the same one.  A
+    passage on most pages of the host is on most pages of at least one part, so
+    sorting the suffixes of each part misses none.  Words are single bytes here, which
+    can only add passages.
+    """
+    hosts = articles.where("host != '' AND size(article) > 0").groupBy("host").agg(
+        F.count_distinct("copy").alias("pages"), F.sum(F.length(F.array_join("article", " "))).alias("chars"))
+    parts = hosts.select("host", F.least(F.ceil(F.col("chars") / PART_CHARS), F.floor(F.col("pages") / PART_PAGES)).alias("parts")).where("parts > 1")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BATCH_ROWS):
+                host, copy, article = batch.slice(start, BATCH_ROWS).columns
+                words = block_words(article)
+                marks = pa.Array.from_buffers(pa.binary(), len(host), [None, pa.py_buffer(words.first.astype(np.int32)), pa.py_buffer(words.hashes.astype(np.uint8))])
+                yield pa.RecordBatch.from_arrays([host, copy, marks], ["host", "copy", "words"])
+
+    def search(key: tuple[pa.Scalar, ...], pages: pa.Table) -> pa.Table:
+        own = np.unique(pages["copy"].to_numpy(), return_index=True)[1]
+        found = np.empty(0, np.int64)
+        if len(own) >= FEWEST or key[1].as_py() > 1:
+            marks, offsets = text_bytes(pa.concat_arrays(pages["words"].take(pa.array(own)).chunks))
+            counts = sharing_pages(marks, np.repeat(np.arange(len(own)), np.diff(offsets)))
+            found = np.unique(passage_marks(marks, np.flatnonzero(counts >= MOST * len(own))))
+        return pa.table({"host": pa.array([key[0].as_py()] * len(found), pa.string()), "mark": found})
+
+    dealt = (articles.where("host != '' AND size(article) > 0").select("host", "copy", "article").mapInArrow(encode, "host string, copy long, words binary")
+             .join(F.broadcast(parts), "host", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("part", F.expr("pmod(copy, parts)")))
+    marks = dealt.groupBy("host", "parts", "part").applyInArrow(search, "host string, mark long").groupBy("host").agg(F.collect_set("mark").alias("marks"))
+    return marks.join(hosts.where(F.col("pages") >= FEWEST), "host").select("host", (MOST * F.col("pages")).alias("least"), "marks")
+
+
+def among(numbers: np.ndarray, page: np.ndarray, known: pa.Array) -> np.ndarray:
+    """Which ``numbers`` are in the list of their page."""
+    own = np.split(numbers, np.searchsorted(page, np.arange(1, len(known))))
+    return np.concatenate([np.isin(x, listed.values.to_numpy()) for x, listed in zip(own, known, strict=True)])
+
+
+def site_passages(articles: DataFrame, likely: DataFrame) -> DataFrame:
+    """Passages that stand on most pages of their host: ``host`` and ``passages``.
+
+    The ``likely`` ones are counted by their words over all pages of the host.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BATCH_ROWS):
+                host, copy, article, least, marks = batch.slice(start, BATCH_ROWS).columns
+                words = block_words(article)
+                page, at, passage = host_passages(words, host)
+                kept = among(passage_marks(words.hashes.astype(np.uint8), at), page, marks)
+                rows = pa.array(page[kept])
+                yield pa.RecordBatch.from_arrays([host.take(rows), pa.array(passage[kept]), copy.take(rows), least.take(rows)], ["host", "passage", "copy", "least"])
+
+    counted = articles.join(likely, "host").select("host", "copy", "article", "least", "marks").mapInArrow(run, "host string, passage long, copy long, least double")
+    common = counted.groupBy("host", "passage", "least").agg(F.count_distinct("copy").alias("pages")).where("pages >= least")
+    return common.groupBy("host").agg(F.collect_list("passage").alias("passages"))
+
+
+def without_site_passages(articles: DataFrame, site: DataFrame, schema: str) -> DataFrame:
+    """``key``, ``url`` and ``text`` of articles without the blocks that passages of their ``site`` cover."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BATCH_ROWS):
+                key, url, host, article, passages = batch.slice(start, BATCH_ROWS).columns
+                words = block_words(article)
+                page, at, passage = host_passages(words, host)
+                kept = among(passage, page, passages)
+                places = np.split((at - words.first[page])[kept], np.searchsorted(page[kept], np.arange(1, len(host))))
+                texts = [article_text(blocks, covered_words(size, own)) for blocks, size, own in zip(article.to_pylist(), np.diff(words.first), places, strict=True)]
+                yield pa.RecordBatch.from_arrays([key, url, pa.array(texts, pa.string())], ["key", "url", "text"])
+
+    known = F.coalesce("passages", F.array().cast("array<long>")).alias("passages")
+    return articles.join(site, "host", "left").select("key", "url", "host", "article", known).mapInArrow(run, schema)
+
+
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
                       folder: str | None = None) -> DataFrame:
     """Main text of every page: id, ``url``, ``text`` and ``n_chars``.
 
     If a page has an ``article`` or ``main`` element, its text is the main text, but
-    for menus, forms, adverts, notices and comments within.  Otherwise it is what
-    no markup sets apart and the host's other pages don't repeat.  A null or empty
-    page has an empty text.  Rows that repeat an id stay apart.
+    for menus, forms, adverts, notices and comments within, and for blocks that most
+    pages of the host have in their articles.  Otherwise it is what no markup sets
+    apart and the host's other pages don't repeat.  A null or empty page has an empty
+    text.  Rows that repeat an id stay apart.
 
     Passages are counted over all pages of a host, wherever these lie; a page's
-    copies count once.  ``folder`` holds the parsed pages: new, and on storage that
-    all workers share; by default a new one in the scratch folder.
+    copies count once.  ``folder`` holds the parsed pages and what they share: new,
+    and on storage that all workers share; by default a new one in the scratch folder.
     """
     spark = pages.sparkSession
     path = folder or scratch_path(spark, "main-text")
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("key"), F.col(url_column).alias("url"), host.alias("host"), F.col(html_column).alias("html"))
     kind = pages.schema[id_column].dataType.simpleString()
+    result = f"key {kind}, url string, text string"
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), BATCH_ROWS):
                 part = batch.slice(start, BATCH_ROWS)
-                text, whole, blocks, wanted = zip(*(page_parts(x.as_py()) for x in part.column(4)), strict=True)
+                article, whole, blocks, wanted = zip(*(page_parts(x.as_py()) for x in part.column(4)), strict=True)
                 data, offsets = text_bytes(pa.array(whole, pa.string()))
                 copy = span_hashes(data, offsets[:-1], offsets[1:]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([*part.columns[:4], pa.array(text, pa.string()), pa.array(copy), pa.array(blocks, pa.list_(pa.string())), pa.array(wanted, pa.list_(pa.bool_()))],
-                                                 ["row", "key", "url", "host", "text", "copy", "blocks", "wanted"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:4], pa.array(article, pa.list_(pa.string())), pa.array(copy), pa.array(blocks, pa.list_(pa.string())), pa.array(wanted, pa.list_(pa.bool_()))],
+                                                 ["row", "key", "url", "host", "article", "copy", "blocks", "wanted"])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -305,13 +428,20 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
                 texts.append(own_blocks(blocks, wanted, covered_words(size, np.array(places or [], np.int64))))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["key", "url", "text"])
 
-    rows.mapInArrow(parse, f"row long, key {kind}, url string, host string, text string, copy long, blocks array<string>, wanted array<boolean>").write.parquet(path)
-    parsed = spark.read.parquet(path)
-    unclear = parsed.where("text IS NULL")
-    found = parsed.where("text IS NOT NULL").select("key", "url", "text")
+    rows.mapInArrow(parse, f"row long, key {kind}, url string, host string, article array<string>, copy long, blocks array<string>, wanted array<boolean>").write.parquet(f"{path}/pages")
+    parsed = spark.read.parquet(f"{path}/pages")
+    unclear, articles = parsed.where("article IS NULL"), parsed.where("article IS NOT NULL")
+    likely_site_passages(articles).write.parquet(f"{path}/likely")
+    likely = spark.read.parquet(f"{path}/likely")
+    if likely.isEmpty():
+        found = articles.select("key", "url", F.array_join("article", " ").alias("text"))
+    else:
+        # Stored, so that Spark knows how small this table is and leaves the articles where they lie.
+        site_passages(articles, likely).write.parquet(f"{path}/site")
+        found = without_site_passages(articles, spark.read.parquet(f"{path}/site"), result)
     if not unclear.isEmpty():
         counts = count_passages(parsed).groupBy("passage").agg(F.min("copy").alias("first"), F.max("copy").alias("last"))
         repeated = count_passages(unclear).join(counts.where("first != last"), "passage", "left_semi").groupBy("row").agg(F.collect_list("place").alias("places"))
         compared = unclear.join(repeated, "row", "left").select("key", "url", "blocks", "wanted", "places")
-        found = found.unionByName(compared.mapInArrow(finish, f"key {kind}, url string, text string"))
+        found = found.unionByName(compared.mapInArrow(finish, result))
     return found.select(F.col("key").alias(id_column), "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -94,3 +94,53 @@ def test_passages_are_counted_over_all_pages_of_a_host(spark):
     rows = [(k, "http://one.example/", f"{shared if k in (0, 3) else ''}<div>Own words number {k}</div><!--{'x' * 3_000_000}-->") for k in range(4)]
     table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
     assert [x.text for x in sorted(main_text.extract_main_text(table).collect())] == [f"Own words number {k}" for k in range(4)]
+
+
+NOTICE = "Sign up for letters from the made up town and read more"
+QUOTE = "A line that some of the articles of this site quote"
+
+
+def test_passages_of_most_articles_of_a_host_are_not_main_text(spark):
+    def page(k, host):
+        return f"http://{host}.example/{k}", f"<article><p>{NOTICE}</p><p>Own words number {k}</p>{f'<p>{QUOTE}</p>' if k % 2 else ''}</article><div>Loose {k}</div>"
+
+    def text(k):
+        return f"Own words number {k}" + (f" {QUOTE}" if k % 2 else "")
+
+    rows = [(k, *page(k, "many")) for k in range(12)] + [(100 + k, *page(k, "few")) for k in range(9)] + [(200 + k, *page(0, "copies")) for k in range(12)]
+    rows += [(300 + k, f"http://versions.example/{k}", f"<article>{NOTICE}</article><div>Loose {k}</div>") for k in range(12)]
+    rows += [(400 + k, None, page(k, "none")[1]) for k in range(12)]
+    expected = [text(k) for k in range(12)] + [f"{NOTICE} {text(k)}" for k in range(9)] + [f"{NOTICE} {text(0)}"] * 12 + [NOTICE] * 12 + [f"{NOTICE} {text(k)}" for k in range(12)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    assert [x.text for x in sorted(main_text.extract_main_text(table).collect())] == expected
+    assert main_text.host_texts([x[2] for x in rows[:12]]) == expected[:12]
+
+
+def test_articles_of_a_large_host_match_a_plain_search(spark, monkeypatch):
+    # Small parts, so that no part alone can tell which passages most pages have.
+    monkeypatch.setattr(main_text, "PART_CHARS", 1000)
+    monkeypatch.setattr(main_text, "PART_PAGES", 6)
+    chance = np.random.default_rng(2)
+    common = [" ".join(f"w{x}" for x in chance.integers(0, 30, 12)) for _ in range(8)]
+    pages = [[x for x, share in zip(common, np.linspace(0.5, 0.85, 8), strict=True) if chance.random() < share] + [f"own {k}"] for k in range(60)]
+    passages = [{tuple(words[at:at + 8]) for words in [" ".join(blocks).split()] for at in range(len(words) - 7)} for blocks in pages]
+
+    def expected(blocks):
+        words = " ".join(blocks).split()
+        covered, at, kept = [False] * len(words), 0, []
+        for k in range(len(words) - 7):
+            if 3 * sum(tuple(words[k:k + 8]) in x for x in passages) >= 2 * len(pages):
+                covered[k:k + 8] = [True] * 8
+        for block in blocks:
+            size = len(block.split())
+            if sum(covered[at:at + size]) < 0.8 * size:
+                kept.append(block)
+            at += size
+        return " ".join(kept)
+
+    texts = [expected(blocks) for blocks in pages]
+    assert 0 < sum(x in text for x in common for text in texts) < sum(x in blocks for x in common for blocks in pages)
+    html = ["<main>" + "".join(f"<p>{x}</p>" for x in blocks) + "</main>" for blocks in pages]
+    table = spark.createDataFrame([(k, "http://one.example/", x) for k, x in enumerate(html)], "page_id long, url string, html string").repartition(3)
+    assert [x.text for x in sorted(main_text.extract_main_text(table).collect())] == texts
+    assert main_text.host_texts(html) == texts
